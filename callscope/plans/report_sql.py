@@ -81,11 +81,14 @@ parsed AS (
     CASE WHEN ends_with(t, '%') THEN '%' ELSE string_split_regex(t, '\\s+')[2] END AS unit0
   FROM (SELECT *, regexp_replace(raw, '^\\s+|\\s+$', '', 'g') AS t FROM valid_samples)
 ),
-reading_values AS (
+parsed_all AS (
   SELECT meeting_uuid, meeting_id, slot, metric_key, minute_no, raw,
          TRY_CAST(num AS DOUBLE) AS value, CASE WHEN num IS NOT NULL THEN unit0 END AS unit,
          TRY_CAST(num AS DECIMAL(20,6)) AS dec_value, num IS NOT NULL AS valid
   FROM parsed
+),
+reading_values AS (
+  SELECT * FROM parsed_all
   WHERE metric_key NOT IN ('cpu_usage_app_min_cpu_usage', 'cpu_usage_app_avg_cpu_usage',
                            'cpu_usage_app_max_cpu_usage', 'cpu_usage_system_max_cpu_usage')
     AND NOT contains(metric_key, 'resolution')
@@ -179,3 +182,152 @@ LEFT JOIN flags f ON f.meeting_uuid = m.uuid
 QOS_STATS = f"WITH {SAMPLES} SELECT * FROM qos_stats"
 
 QOS_QUARANTINE = f"WITH {SAMPLES} SELECT meeting_uuid, bad_readings::BIGINT AS bad_readings, example FROM quarantine"
+
+
+def _optional_scores(contains: str, bad_case: str, poor_cmp: str = ">") -> str:
+    return f"""
+WITH {SAMPLES},
+opt AS (
+  SELECT k.meeting_uuid, k.slot, k.metric_key,
+         count(r.value) AS n, min(r.value) AS vmin, max(r.value) AS vmax, sum(r.dec_value) AS vsum,
+         count(*) FILTER (WHERE {bad_case}) AS bad
+  FROM admitted k LEFT JOIN (SELECT * FROM parsed_all WHERE valid) r USING (meeting_uuid, slot, metric_key)
+  WHERE contains(k.metric_key, '{contains}') AND k.meeting_uuid NOT IN (SELECT meeting_uuid FROM quarantine)
+  GROUP BY ALL
+)
+SELECT meeting_uuid, slot, metric_key, n::BIGINT AS n,
+       CASE WHEN n > 0 THEN vmin END AS min,
+       CASE WHEN n > 0 THEN round_even(vsum::DOUBLE / n * 100, 0) / 100 END AS avg_performance,
+       CASE WHEN n > 0 THEN vmax END AS max,
+       CASE WHEN n > 0 THEN bad::BIGINT END AS bad_mins,
+       CASE WHEN n > 0 THEN round_even(bad / n * 100, 0) / 100 END AS bad_ratio,
+       CASE WHEN n > 0 THEN (round_even(bad / n * 100, 0) / 100 {poor_cmp} 0.4)::INTEGER END AS poor_meeting
+FROM opt
+"""
+
+
+_SAMPLE_COLS = "meeting_uuid, meeting_id, slot, metric_key, minute_no, sample_time, raw"
+
+QOS_SAMPLES = f"WITH {SAMPLES} SELECT {_SAMPLE_COLS} FROM samples"
+
+QOS_VALID_SAMPLES = f"WITH {SAMPLES} SELECT {_SAMPLE_COLS} FROM valid_samples"
+
+QOS_WITHOUT_CPU = f"""WITH {SAMPLES} SELECT {_SAMPLE_COLS} FROM valid_samples
+WHERE metric_key NOT IN ('cpu_usage_app_min_cpu_usage', 'cpu_usage_app_avg_cpu_usage',
+                         'cpu_usage_app_max_cpu_usage', 'cpu_usage_system_max_cpu_usage')"""
+
+READING_VALUES = f"""WITH {SAMPLES}
+SELECT meeting_uuid, slot, metric_key, minute_no, raw, value, unit, valid FROM reading_values"""
+
+QOS_SERIES = f"""WITH {SAMPLES}
+SELECT a.meeting_uuid, (SELECT max(meeting_id) FROM samples s WHERE s.meeting_uuid = a.meeting_uuid) AS meeting_id,
+       a.slot, a.metric_key,
+       coalesce((SELECT list(raw ORDER BY minute_no) FROM samples s
+                 WHERE s.meeting_uuid = a.meeting_uuid AND s.slot = a.slot AND s.metric_key = a.metric_key
+                   AND s.raw <> ''), []) AS readings
+FROM admitted a"""
+
+QOS_RESOLUTION = f"""WITH {SAMPLES}
+SELECT a.meeting_uuid, a.slot, a.metric_key,
+       (SELECT arg_min(raw, minute_no) FROM samples s
+        WHERE s.meeting_uuid = a.meeting_uuid AND s.slot = a.slot AND s.metric_key = a.metric_key
+          AND s.raw <> '') AS resolution
+FROM admitted a
+WHERE contains(a.metric_key, 'resolution') AND a.meeting_uuid NOT IN (SELECT meeting_uuid FROM quarantine)"""
+
+QOS_STATS_WITH_UNITS = f"""WITH {SAMPLES},
+first_unit AS (
+  SELECT meeting_uuid, slot, metric_key, arg_min(unit, minute_no) AS u FROM reading_values WHERE valid GROUP BY ALL
+),
+q AS (
+  SELECT s.*, CASE WHEN contains(s.metric_key, '_loss') THEN '%' ELSE f.u END AS unit
+  FROM qos_stats s LEFT JOIN first_unit f USING (meeting_uuid, slot, metric_key) WHERE s.n > 0
+)
+SELECT meeting_uuid, slot, metric_key,
+       CASE WHEN unit = '%' THEN min::VARCHAR ELSE min::BIGINT::VARCHAR END || unit AS min_text,
+       avg_performance::VARCHAR || unit AS avg_text,
+       CASE WHEN unit = '%' THEN max::VARCHAR ELSE max::BIGINT::VARCHAR END || unit AS max_text
+FROM q"""
+
+CPU_USAGE_SCORES = _optional_scores(
+    "cpu",
+    "CASE WHEN contains(k.metric_key, 'max') THEN r.value > 70 ELSE r.value > 25 END",
+)
+
+FRAMERATE_SCORES = _optional_scores("frame_rate", "r.value < 18")
+
+SCREEN_SHARE_SCORES = f"""WITH {SAMPLES}
+SELECT meeting_uuid, count(*) AS share_series, count(*) FILTER (WHERE n > 0) AS scored_series,
+       count(*) FILTER (WHERE poor_meeting = 1) AS poor_series
+FROM qos_stats WHERE media = 'as' GROUP BY meeting_uuid"""
+
+QOS_WITH_DURATION = f"""WITH {LATEST_LISTING}, {SAMPLES}
+SELECT q.meeting_uuid, q.slot, q.metric_key, q.n, l.duration
+FROM qos_stats q LEFT JOIN latest l ON l.uuid = q.meeting_uuid"""
+
+PARTICIPANTS_WITH_QOS = f"""WITH {LATEST_LISTING}, {SIGNINS}, {SAMPLES}
+SELECT coalesce(h.meeting_uuid, s.meeting_uuid) AS meeting_uuid, coalesce(h.slot, s.slot) AS slot, h.id,
+       h.meeting_uuid IS NOT NULL AS has_signin, s.meeting_uuid IS NOT NULL AS has_series,
+       coalesce(h.is_host, 'No') AS is_host
+FROM signin_hosts h FULL JOIN series_slots s ON s.meeting_uuid = h.meeting_uuid AND s.slot = h.slot"""
+
+SLOT_MATCH_AUDIT = f"""WITH {LATEST_LISTING}, {SIGNINS}, {SAMPLES},
+series_ids AS (
+  SELECT ss.meeting_uuid, ss.slot, q.participant_id
+  FROM qm q JOIN series_slots ss USING (meeting_uuid, page_no, page_pos)
+),
+mismatch AS (
+  SELECT s.meeting_uuid, s.slot
+  FROM signins s JOIN series_ids i ON i.meeting_uuid = s.meeting_uuid AND i.slot = s.slot
+  WHERE i.participant_id IS DISTINCT FROM s.id
+  GROUP BY ALL
+),
+keys AS (SELECT meeting_uuid FROM signins UNION SELECT meeting_uuid FROM series_slots)
+SELECT k.meeting_uuid,
+       (SELECT count(*) FROM signins s WHERE s.meeting_uuid = k.meeting_uuid) AS signins,
+       (SELECT count(*) FROM series_slots s WHERE s.meeting_uuid = k.meeting_uuid) AS series,
+       (SELECT count(*) FROM mismatch m WHERE m.meeting_uuid = k.meeting_uuid) AS id_mismatches
+FROM keys k"""
+
+MEETINGS_WITH_QOS = f"""WITH {LATEST_LISTING}, {SAMPLES}
+SELECT m.uuid, m.meeting_id, q.slot, q.metric_key, q.n, q.poor_meeting
+FROM meetings m LEFT JOIN qos_stats q ON q.meeting_uuid = m.uuid"""
+
+CONNECTION_FAILURES = f"""WITH {LATEST_LISTING}, {SIGNINS}
+SELECT meeting_uuid, slot, leave_reason, connection_failure FROM signins"""
+
+HOST_FLAGS = f"""WITH {LATEST_LISTING}, {SIGNINS}
+SELECT meeting_uuid, slot, id, is_host FROM signin_hosts"""
+
+_OCCURRENCES = f"WITH {LATEST_LISTING}, {SIGNINS}, {SAMPLES}, {OCCURRENCE_FLAGS}"
+
+DISCONNECTIONS = f"""{_OCCURRENCES}
+SELECT l.uuid, coalesce(d.disconnections, 0)::BIGINT AS disconnections
+FROM latest l LEFT JOIN disc d ON d.meeting_uuid = l.uuid"""
+
+MEDIA_ISSUES = f"""{_OCCURRENCES}
+SELECT l.uuid, coalesce(f.audio_poor, 0)::BIGINT AS audio_poor, coalesce(f.video_poor, 0)::BIGINT AS video_poor,
+       {_YES.format(c="f.audio_poor >= 2")} AS audio_issues, {_YES.format(c="f.video_poor >= 2")} AS video_issues
+FROM latest l LEFT JOIN flags f ON f.meeting_uuid = l.uuid"""
+
+SEVERE_MEDIA_ISSUES = f"""{_OCCURRENCES}
+SELECT l.uuid, {_YES.format(c="f.audio_poor >= 5")} AS severe_audio_issues,
+       {_YES.format(c="f.video_poor >= 5")} AS severe_video_issues
+FROM latest l LEFT JOIN flags f ON f.meeting_uuid = l.uuid"""
+
+
+def _side(flag: str, name: str) -> str:
+    return f"""{_OCCURRENCES}
+SELECT l.uuid, {_YES.format(c="f." + flag)} AS {name}
+FROM latest l LEFT JOIN flags f ON f.meeting_uuid = l.uuid"""
+
+
+HOST_AUDIO_ISSUES = _side("host_audio", "host_audio_issues")
+HOST_VIDEO_ISSUES = _side("host_video", "host_video_issues")
+ATTENDEE_AUDIO_ISSUES = _side("attendee_audio", "attendee_audio_issues")
+ATTENDEE_VIDEO_ISSUES = _side("attendee_video", "attendee_video_issues")
+
+MEETINGS_WITH_PARTICIPANTS = f"""WITH {LATEST_LISTING}, {SIGNINS}
+SELECT m.uuid, m.meeting_id, m.host_id, m.visit_id, h.slot, h.id, h.device, h.version,
+       h.connection_failure, h.is_host
+FROM meetings m LEFT JOIN signin_hosts h ON h.meeting_uuid = m.uuid"""

@@ -67,10 +67,33 @@ class MeetingData:
     def series_summary(self) -> DataFrame:
         """Per (series, metric key) summary with ``slot``."""
         raw = self.save(Q.summarize_series(self.table(T.QOS_MINUTES)), "series_summary")
-        slots = number_by_position(
-            raw.select(*Q.SERIES).distinct(), "meeting_uuid", "page_no", "page_pos"
-        )
-        return raw.join(slots, Q.SERIES)
+        return raw.join(self.series_slots, Q.SERIES)
+
+    @cached_property
+    def series_slots(self) -> DataFrame:
+        """(meeting_uuid, page_no, page_pos) of every quality series with its ``slot``.
+
+        Built from a scan of the three key columns only, one row per series.
+        """
+        keys = self.table(T.QOS_MINUTES).select(*Q.SERIES).distinct()
+        numbered = number_by_position(keys, "meeting_uuid", "page_no", "page_pos")
+        return self.save(numbered, "series_slots")
+
+    @cached_property
+    def admitted_keys(self) -> DataFrame:
+        """(series, metric key) pairs reported in the series' first minute, with ``slot``."""
+        return self.series_summary.filter("admitted").select(*Q.SERIES_KEY, "slot")
+
+    def samples(self, keep: list[str] | None = None) -> DataFrame:
+        """Flattened readings (blank ones included) with ``slot``; exact repeats once."""
+        keep = keep or Q.SERIES + ["meeting_id", "minute_no", "date_time"]
+        flat = Q.flatten(Q.distinct_minutes(self.table(T.QOS_MINUTES)), keep)
+        return flat.join(self.series_slots, Q.SERIES)
+
+    def valid_samples(self) -> DataFrame:
+        """Non-blank readings of admitted keys."""
+        flat = self.samples().filter("raw <> ''").drop("slot")
+        return flat.join(self.admitted_keys, Q.SERIES_KEY)
 
     @cached_property
     def quarantine(self) -> DataFrame:
