@@ -14,23 +14,24 @@ from pyspark.sql import functions as F
 
 
 def number_by_position(
-    rows: DataFrame, group: str, page: str, pos: str, out: str = "slot"
+    rows: DataFrame, group: str | list[str], page: str, pos: str, out: str = "slot"
 ) -> DataFrame:
-    """Add ``out``: 0-based rank of (``page``, ``pos``) within ``group``.
+    """Add ``out``: 0-based rank of (``page``, ``pos``) within ``group`` (one or more columns).
 
     ``rows`` must hold each (group, page, pos) once.
     """
-    in_page = Window.partitionBy(group, page).orderBy(pos)
+    group = [group] if isinstance(group, str) else list(group)
+    in_page = Window.partitionBy(*group, page).orderBy(pos)
     ranked = rows.withColumn("_in_page", F.row_number().over(in_page) - F.lit(1))
-    before = Window.partitionBy(group).orderBy(page).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*group).orderBy(page).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        rows.groupBy(group, page)
+        rows.groupBy(*group, page)
         .agg(F.count(F.lit(1)).alias("_on_page"))
         .withColumn("_offset", F.coalesce(F.sum("_on_page").over(before), F.lit(0)))
-        .select(group, page, "_offset")
+        .select(*group, page, "_offset")
     )
     return (
-        ranked.join(offsets, [group, page])
+        ranked.join(offsets, [*group, page])
         .withColumn(out, (F.col("_offset") + F.col("_in_page")).cast("int"))
         .drop("_in_page", "_offset")
     )
