@@ -137,3 +137,16 @@ def reading_value(number_text: Column) -> Column:
 def reading_decimal(number_text: Column) -> Column:
     """Numeric value of validated number text, as an exact decimal for order-free sums."""
     return number_text.try_cast("decimal(20,6)")
+
+
+def first_rule(key: str, rules=SERIES_RULES) -> Rule | None:
+    """The first rule matching a metric key known when the plan is built (for fixed column sets)."""
+    for rule in rules:
+        if all(part in key for part in rule.contains):
+            return rule
+    return None
+
+
+def is_default_scored_key(key: str) -> bool:
+    """Whether the default rules score this key (processor keys and resolutions excluded)."""
+    return key not in SKIPPED_CPU_KEYS and "resolution" not in key and first_rule(key) is not None

@@ -55,19 +55,15 @@ def flatten(minutes: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return minutes.select(*keep, F.inline(F.array(*entries))).filter(F.col("raw").isNotNull())
 
 
-def summarize_series(qos_minutes: DataFrame) -> DataFrame:
-    """One row per (series, metric key) with numeric aggregates of its readings.
+def summarize_samples(samples: DataFrame, series: list[str]) -> DataFrame:
+    """Numeric aggregates per (``series`` columns, metric key) of flattened readings.
 
-    ``first_minute`` is the key's earliest minute (blank or not); ``admitted`` tells whether the
-    key was reported in the series' first minute. ``n`` counts non-blank readings, ``n_valid``
-    parseable ones; ``vmin``/``vmax``/``vsum`` are over parseable values (``vsum`` exact
-    decimal); ``bad_*`` count parseable readings breaking the default, processor-usage and
-    frame-rate rules.
+    ``samples`` holds ``metric_key``, ``raw`` (null or '' for blanks), ``minute_no`` and
+    ``meeting_id``. Only numeric buffers are used, so the aggregate stays a hash aggregate.
     """
-    samples = flatten(distinct_minutes(qos_minutes))
     key, raw = F.col("metric_key"), F.col("raw")
     parts = R.reading_parts(raw)
-    nonblank = raw != F.lit("")
+    nonblank = F.coalesce(raw != F.lit(""), F.lit(False))
     valid = nonblank & parts["valid"]
     value = F.when(valid, R.reading_value(parts["number"]))
     exact = F.when(valid, R.reading_decimal(parts["number"]))
@@ -75,7 +71,7 @@ def summarize_series(qos_minutes: DataFrame) -> DataFrame:
     def bad(rules):
         return F.count_if(valid & F.coalesce(R.is_bad_reading(key, value, rules), F.lit(False)))
 
-    summary = samples.groupBy(*SERIES_KEY).agg(
+    return samples.groupBy(*series, "metric_key").agg(
         F.max("meeting_id").alias("meeting_id"),
         F.min("minute_no").alias("first_minute"),
         F.count_if(nonblank).alias("n"),
@@ -88,12 +84,36 @@ def summarize_series(qos_minutes: DataFrame) -> DataFrame:
         bad(R.CPU_RULES).alias("bad_cpu"),
         bad(R.FRAME_RATE_RULES).alias("bad_frame"),
     )
+
+
+def summarize_series(qos_minutes: DataFrame) -> DataFrame:
+    """One row per (series, metric key) with numeric aggregates of its readings.
+
+    ``first_minute`` is the key's earliest minute (blank or not); ``admitted`` tells whether the
+    key was reported in the series' first minute. ``n`` counts non-blank readings, ``n_valid``
+    parseable ones; ``vmin``/``vmax``/``vsum`` are over parseable values (``vsum`` exact
+    decimal); ``bad_*`` count parseable readings breaking the default, processor-usage and
+    frame-rate rules.
+    """
+    summary = summarize_samples(flatten(distinct_minutes(qos_minutes)), SERIES)
     series = Window.partitionBy(*SERIES)
     return summary.withColumn(
         "admitted", F.col("first_minute") == F.min("first_minute").over(series)
     )
 
 
+def summarize_archived(series_readings: DataFrame) -> DataFrame:
+    """Summary rows from stored reading series (meeting_uuid, meeting_id, slot, metric_key, readings).
+
+    Archived keys were admitted when stored; a series stored with [] still yields its row.
+    """
+    samples = series_readings.select(
+        "meeting_uuid", "meeting_id", "slot", "metric_key",
+        F.posexplode_outer("readings").alias("minute_no", "raw"),
+    )
+    return summarize_samples(samples, ["meeting_uuid", "slot"]).withColumn("admitted", F.lit(True))
+
+
 def is_parsed_key(key) -> object:
     """Keys whose readings are parsed as numbers: all but the skipped processor keys and resolutions."""
     return (~key.isin(*R.SKIPPED_CPU_KEYS)) & (~key.contains("resolution"))
