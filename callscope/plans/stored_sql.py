@@ -31,3 +31,14 @@ stored AS (
 )
 SELECT run_date, meeting_uuid, count(DISTINCT slot) AS series, sum(readings)::BIGINT AS readings
 FROM stored GROUP BY run_date, meeting_uuid"""
+
+_REPORT_COLS = """uuid, meeting_id, host_id, start_time, visit_id, disconnections, audio_issues,
+       severe_audio_issues, host_audio_issues, attendee_audio_issues, video_issues,
+       severe_video_issues, host_video_issues, attendee_video_issues"""
+
+INCREMENTAL_REPORT = f"""WITH rep AS ({MEETING_REPORT}),
+lat AS (SELECT uuid, max(run_date) AS report_date FROM past_meetings GROUP BY uuid)
+SELECT report_date, {_REPORT_COLS} FROM rep JOIN lat USING (uuid)"""
+
+STREAM_QOS_FLAGS = f"""WITH {SAMPLES}
+SELECT meeting_uuid, slot, metric_key, n, bad_mins, bad_ratio FROM qos_stats WHERE poor_meeting = 1"""

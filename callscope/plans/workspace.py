@@ -10,6 +10,7 @@ twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +27,22 @@ from callscope.sources import tables as T
 class MeetingData:
     """Lazily built, materialized intermediates for one data folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, job: str = "run", run_dir: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        job: str = "run",
+        run_dir: str | None = None,
+        restrict: Callable[[str, DataFrame], DataFrame] | None = None,
+        reader: Callable[[str], DataFrame] | None = None,
+    ):
+        """``restrict(name, df)`` narrows each landed table (for example to a landing window);
+        ``reader(name)`` replaces the Parquet reader (for example to read a landed store)."""
         self.spark = spark
         self.data_dir = data_dir
         self.run_dir = run_dir or new_run_dir(spark, job)
+        self.restrict = restrict
+        self.reader = reader
 
     def path(self, name: str) -> str:
         return f"{self.run_dir}/{name}"
@@ -39,7 +52,8 @@ class MeetingData:
         return self.spark.read.parquet(self.path(name))
 
     def table(self, name: str) -> DataFrame:
-        return T.read_table(self.spark, self.data_dir, name)
+        df = self.reader(name) if self.reader else T.read_table(self.spark, self.data_dir, name)
+        return self.restrict(name, df) if self.restrict else df
 
     # -- meetings ---------------------------------------------------------------------------
 
