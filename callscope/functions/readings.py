@@ -79,17 +79,6 @@ def rule_index(key: Column, rules=SERIES_RULES) -> Column:
     return expr.otherwise(F.lit(None).cast("int"))
 
 
-def is_bad_reading(key: Column, value: Column, rules=SERIES_RULES) -> Column:
-    """True when ``value`` breaks the first rule matching ``key``; null when no rule matches."""
-    expr = None
-    for rule in rules:
-        cond = rule.matches(key)
-        expr = F.when(cond, rule.is_bad(value)) if expr is None else expr.when(
-            cond, rule.is_bad(value)
-        )
-    return expr
-
-
 def poor_inclusive(key: Column, rules=SERIES_RULES) -> Column:
     """Whether the matched rule calls a series poor at exactly the cut-off ratio."""
     expr = None
@@ -150,3 +139,45 @@ def first_rule(key: str, rules=SERIES_RULES) -> Rule | None:
 def is_default_scored_key(key: str) -> bool:
     """Whether the default rules score this key (processor keys and resolutions excluded)."""
     return key not in SKIPPED_CPU_KEYS and "resolution" not in key and first_rule(key) is not None
+
+
+RULE_SETS = {"default": SERIES_RULES, "cpu": CPU_RULES, "frame": FRAME_RATE_RULES}
+
+
+def key_bounds(key: str, rules=SERIES_RULES) -> tuple[float | None, float | None]:
+    """(lower, upper) bound of the first rule matching ``key``: bad below lower or above upper."""
+    rule = first_rule(key, rules)
+    if rule is None:
+        return None, None
+    return (rule.threshold, None) if rule.op == "<" else (None, rule.threshold)
+
+
+def bound_literals(key: str) -> list:
+    """Bounds of every rule set for a key known when the plan is built, as literal columns."""
+    cols = []
+    for name, rules in RULE_SETS.items():
+        lo, hi = key_bounds(key, rules)
+        cols.append(F.lit(lo).cast("double").alias(f"lo_{name}"))
+        cols.append(F.lit(hi).cast("double").alias(f"hi_{name}"))
+    return cols
+
+
+def bound_columns(key: Column) -> list:
+    """Bounds of every rule set for keys known only at run time, as column expressions."""
+    cols = []
+    for name, rules in RULE_SETS.items():
+        lo = hi = None
+        for rule in rules:
+            cond = rule.matches(key)
+            lo_val = F.lit(rule.threshold if rule.op == "<" else None).cast("double")
+            hi_val = F.lit(rule.threshold if rule.op == ">" else None).cast("double")
+            lo = F.when(cond, lo_val) if lo is None else lo.when(cond, lo_val)
+            hi = F.when(cond, hi_val) if hi is None else hi.when(cond, hi_val)
+        cols.append(lo.alias(f"lo_{name}"))
+        cols.append(hi.alias(f"hi_{name}"))
+    return cols
+
+
+def breaks_bounds(value: Column, lo: Column, hi: Column) -> Column:
+    """True when ``value`` is below ``lo`` or above ``hi`` (a null bound never breaks)."""
+    return F.coalesce(value < lo, F.lit(False)) | F.coalesce(value > hi, F.lit(False))

@@ -28,7 +28,11 @@ def group_columns(qos_minutes: DataFrame) -> list[str]:
 
 
 def metric_entries(qos_minutes: DataFrame, groups: list[str] | None = None) -> list:
-    """One (metric_key, raw) struct per field of every group, key ``{group}_{field}``."""
+    """One (metric_key, raw, rule bounds) struct per field of every group, key ``{group}_{field}``.
+
+    The keys are known from the schema when the plan is built, so each key's rule bounds are
+    literals here and scoring costs two numeric comparisons per reading.
+    """
     schema = qos_minutes.schema
     groups = group_columns(qos_minutes) if groups is None else groups
     entries = []
@@ -38,6 +42,7 @@ def metric_entries(qos_minutes: DataFrame, groups: list[str] | None = None) -> l
                 F.struct(
                     F.lit(f"{g}_{field.name}").alias("metric_key"),
                     F.col(g).getField(field.name).cast("string").alias("raw"),
+                    *R.bound_literals(f"{g}_{field.name}"),
                 )
             )
     return entries
@@ -59,17 +64,21 @@ def summarize_samples(samples: DataFrame, series: list[str]) -> DataFrame:
     """Numeric aggregates per (``series`` columns, metric key) of flattened readings.
 
     ``samples`` holds ``metric_key``, ``raw`` (null or '' for blanks), ``minute_no`` and
-    ``meeting_id``. Only numeric buffers are used, so the aggregate stays a hash aggregate.
+    ``meeting_id``, and optionally the rule bounds (``lo_*``/``hi_*``, see
+    :func:`metric_entries`); without them the bounds are derived from the key. Only numeric
+    buffers are used, so the aggregate stays a hash aggregate.
     """
-    key, raw = F.col("metric_key"), F.col("raw")
+    if "lo_default" not in samples.columns:
+        samples = samples.select("*", *R.bound_columns(F.col("metric_key")))
+    raw = F.col("raw")
     parts = R.reading_parts(raw)
     nonblank = F.coalesce(raw != F.lit(""), F.lit(False))
     valid = nonblank & parts["valid"]
     value = F.when(valid, R.reading_value(parts["number"]))
     exact = F.when(valid, R.reading_decimal(parts["number"]))
 
-    def bad(rules):
-        return F.count_if(valid & F.coalesce(R.is_bad_reading(key, value, rules), F.lit(False)))
+    def bad(name):
+        return F.count_if(valid & R.breaks_bounds(value, F.col(f"lo_{name}"), F.col(f"hi_{name}")))
 
     return samples.groupBy(*series, "metric_key").agg(
         F.max("meeting_id").alias("meeting_id"),
@@ -80,9 +89,9 @@ def summarize_samples(samples: DataFrame, series: list[str]) -> DataFrame:
         F.min(value).alias("vmin"),
         F.max(value).alias("vmax"),
         F.sum(exact).alias("vsum"),
-        bad(R.SERIES_RULES).alias("bad_default"),
-        bad(R.CPU_RULES).alias("bad_cpu"),
-        bad(R.FRAME_RATE_RULES).alias("bad_frame"),
+        bad("default").alias("bad_default"),
+        bad("cpu").alias("bad_cpu"),
+        bad("frame").alias("bad_frame"),
     )
 
 

@@ -42,3 +42,29 @@ SELECT report_date, {_REPORT_COLS} FROM rep JOIN lat USING (uuid)"""
 
 STREAM_QOS_FLAGS = f"""WITH {SAMPLES}
 SELECT meeting_uuid, slot, metric_key, n, bad_mins, bad_ratio FROM qos_stats WHERE poor_meeting = 1"""
+
+_MEDIAN_DAY = (
+    "(SELECT percentile_disc(0.5) WITHIN GROUP (ORDER BY d) FROM (SELECT DISTINCT run_date AS d FROM past_meetings))"
+)
+
+
+def _report_upto(op: str) -> str:
+    """The meeting report over rows whose run_date compares by ``op`` with the median listing day."""
+    body = (
+        MEETING_REPORT.replace("FROM past_meetings", "FROM pm_cut")
+        .replace("FROM attendees", "FROM att_cut")
+        .replace("FROM qos_minutes", "FROM qos_cut")
+        .replace("WITH ", ", ", 1)
+    )
+    return f"""WITH day AS (SELECT {_MEDIAN_DAY} AS d),
+pm_cut AS (SELECT * FROM past_meetings WHERE run_date {op} (SELECT d FROM day)),
+att_cut AS (SELECT * FROM attendees WHERE run_date {op} (SELECT d FROM day)),
+qos_cut AS (SELECT * FROM qos_minutes WHERE run_date {op} (SELECT d FROM day)){body}"""
+
+
+DAILY_REPORT_RUN = f"""WITH rep AS ({_report_upto("<=")}),
+lat AS (SELECT uuid, max(run_date) AS m FROM past_meetings
+        WHERE run_date <= {_MEDIAN_DAY} GROUP BY uuid)
+SELECT m AS report_date, {_REPORT_COLS} FROM rep JOIN lat USING (uuid) WHERE m = {_MEDIAN_DAY}"""
+
+REPORT_UPSERT = f"SELECT {_REPORT_COLS} FROM ({_report_upto('<=')})"
