@@ -27,7 +27,7 @@ def group_columns(qos_minutes: DataFrame) -> list[str]:
     return [f.name for f in qos_minutes.schema.fields if isinstance(f.dataType, StructType)]
 
 
-def metric_entries(qos_minutes: DataFrame, groups: list[str] | None = None) -> list:
+def metric_entries(qos_minutes: DataFrame, groups: list[str] | None = None, keys=None) -> list:
     """One (metric_key, raw, rule bounds) struct per field of every group, key ``{group}_{field}``.
 
     The keys are known from the schema when the plan is built, so each key's rule bounds are
@@ -38,6 +38,8 @@ def metric_entries(qos_minutes: DataFrame, groups: list[str] | None = None) -> l
     entries = []
     for g in groups:
         for field in schema[g].dataType.fields:
+            if keys is not None and not keys(f"{g}_{field.name}"):
+                continue
             entries.append(
                 F.struct(
                     F.lit(f"{g}_{field.name}").alias("metric_key"),
@@ -53,13 +55,35 @@ def distinct_minutes(qos_minutes: DataFrame) -> DataFrame:
     return qos_minutes.repartition(*SERIES).distinct()
 
 
-def flatten(minutes: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per minute, group and field with a non-null value: ``metric_key`` and ``raw``."""
+def flatten(minutes: DataFrame, keep: list[str] | None = None, keys=None) -> DataFrame:
+    """One row per minute, group and field with a non-null value: ``metric_key`` and ``raw``.
+
+    ``keys`` (a predicate on metric keys) limits the flattened fields.
+    """
     keep = keep or SERIES + ["meeting_id", "minute_no"]
-    entries = metric_entries(minutes)
+    entries = metric_entries(minutes, keys=keys)
     return minutes.select(*keep, F.inline(F.array(*entries))).filter(F.col("raw").isNotNull())
 
 
+def flatten_some(qos_minutes: DataFrame, keys, keep: list[str] | None = None) -> DataFrame:
+    """Flattened readings of the metric keys accepted by ``keys`` only, exact repeats once.
+
+    Only the needed group fields are projected before de-duplication, so the Parquet scan
+    reads just those nested columns. Rows equal in (series, minute) are exact copies, so
+    de-duplicating the projection is the same as de-duplicating whole rows.
+    """
+    keep = keep or SERIES + ["meeting_id", "minute_no"]
+    schema = qos_minutes.schema
+    groups = []
+    for g in group_columns(qos_minutes):
+        fields = [f.name for f in schema[g].dataType.fields if keys(f"{g}_{f.name}")]
+        if fields:
+            groups.append(F.struct(*[F.col(g).getField(f).alias(f) for f in fields]).alias(g))
+    needed = list(dict.fromkeys(keep + SERIES + ["minute_no"]))
+    projected = qos_minutes.select(*needed, *groups)
+    return flatten(distinct_minutes(projected), keep)
+
+
 def summarize_samples(samples: DataFrame, series: list[str]) -> DataFrame:
     """Numeric aggregates per (``series`` columns, metric key) of flattened readings.
 

@@ -13,6 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callscope import __version__
 from callscope.context import checkpoint_root, new_run_dir
 from callscope.operators import meetings as M
 from callscope.plans.stored import archive_series
@@ -30,8 +31,12 @@ _OCCURRENCE_KEY = {T.PAST_MEETINGS: "uuid", T.ATTENDEES: "meeting_uuid", T.QOS_M
 
 
 def stable_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """A folder for tables that persist across runs of ``job`` over the same input folder."""
-    tag = hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:12]
+    """A folder for tables that persist across runs of ``job`` over the same input folder.
+
+    The package version is part of the name, so a new release never resumes state written by
+    an older one.
+    """
+    tag = hashlib.sha1(f"{__version__}|{data_dir}".encode("utf-8")).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/callscope/{job}-{tag}"
 
 

@@ -72,9 +72,10 @@ def qos_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _series_readings(d: MeetingData, key_filter=None) -> DataFrame:
     """Admitted (series, key) rows with their non-blank readings in minute order."""
-    flat = Q.flatten(Q.distinct_minutes(d.table(T.QOS_MINUTES)))
-    if key_filter is not None:
-        flat = flat.filter(key_filter)
+    if key_filter is None:
+        flat = Q.flatten(Q.distinct_minutes(d.table(T.QOS_MINUTES)))
+    else:
+        flat = Q.flatten_some(d.table(T.QOS_MINUTES), key_filter)
     blank = F.col("raw") == F.lit("")
     grouped = flat.groupBy(*Q.SERIES_KEY).agg(
         F.max("meeting_id").alias("meeting_id"),
@@ -117,7 +118,7 @@ def qos_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def qos_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """First usable resolution of each video series (null when all blank)."""
     d = MeetingData(spark, data_dir, "qos_resolution")
-    rows = _series_readings(d, F.col("metric_key").contains("resolution"))
+    rows = _series_readings(d, lambda key: "resolution" in key)
     return rows.join(d.quarantine.select("meeting_uuid"), "meeting_uuid", "left_anti").select(
         "meeting_uuid", "slot", "metric_key", F.get("readings", 0).alias("resolution")
     )

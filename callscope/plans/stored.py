@@ -184,7 +184,7 @@ def build_report_wide(d: MeetingData) -> DataFrame:
     signins = _signin_wide(d, WIDE_SLOTS, attrs, rename)
     scored, resolutions = _quality_keys(d)
     quality = W.spread_series(d.stats, scored, WIDE_SLOTS).withColumnRenamed("meeting_uuid", "uuid")
-    res_rows = _series_readings(d, F.col("metric_key").contains("resolution")).select(
+    res_rows = _series_readings(d, lambda key: "resolution" in key).select(
         F.col("meeting_uuid").alias("uuid"), "slot", "metric_key", F.get("readings", 0).alias("resolution")
     )
     res_rows = res_rows.join(d.quarantine.select(F.col("meeting_uuid").alias("uuid")), "uuid", "left_anti")

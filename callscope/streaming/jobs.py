@@ -13,6 +13,13 @@ from callscope.sources import pages as P
 from callscope.sources import tables as T
 from callscope.streaming import landing as L
 
+REPORT_SCHEMA = (
+    "report_date date, uuid string, meeting_id bigint, host_id string, start_time timestamp_ntz, "
+    "visit_id bigint, disconnections bigint, audio_issues string, severe_audio_issues string, "
+    "host_audio_issues string, attendee_audio_issues string, video_issues string, "
+    "severe_video_issues string, host_video_issues string, attendee_video_issues string"
+)
+
 _REPORT_KEYS = {T.PAST_MEETINGS: "uuid", T.ATTENDEES: "meeting_uuid", T.QOS_MINUTES: "meeting_uuid"}
 
 
@@ -49,35 +56,33 @@ def incremental_report(
     store, table = f"{out}/landed", f"{out}/report"
     schemas = {n: L.landed_schema(spark, data_dir, n) for n in _REPORT_KEYS}
 
-    def handle(name: str):
-        def on_batch(batch: DataFrame, batch_id: int) -> None:
-            L.land(batch, f"{store}/{name}", batch_id)
-            work = new_run_dir(spark, "incremental_report_batch")
-            changed = T.materialize(
-                spark, batch.select(F.col(_REPORT_KEYS[name]).alias("uuid")).distinct(), f"{work}/changed"
-            )
-            reader = _store_reader(spark, store, schemas)
-            listings = M.latest_listing(reader(T.PAST_MEETINGS).select("uuid", "run_date"))
-            new_dates = listings.join(changed, "uuid", "left_semi").select(F.col("run_date").alias("d"))
-            dates = new_dates
-            if L._is_dir(spark, table):
-                old = spark.read.parquet(table).join(changed, "uuid", "left_semi")
-                dates = dates.unionByName(old.select(F.col("report_date").alias("d")))
-            touched = sorted({r[0] for r in dates.distinct().collect()})
-            if not touched:
-                return
-            scope = listings.filter(F.col("run_date").isin(*touched)).select("uuid")
-            scope = T.materialize(spark, scope, f"{work}/scope")
-            d = MeetingData(spark, data_dir, run_dir=f"{work}/report", restrict=_occurrence_filter(scope), reader=reader)
-            report_date = listings.select("uuid", F.col("run_date").alias("report_date"))
-            rows = d.report.join(report_date, "uuid").select("report_date", *REPORT_COLUMNS)
-            L.replace_partitions(spark, rows, table, "report_date", touched, f"{work}/staged")
-
-        return on_batch
-
-    for name in (T.PAST_MEETINGS, T.ATTENDEES, T.QOS_MINUTES):
-        stream = L.file_stream(spark, source, name, schemas[name], files_per_batch)
-        L.run_available(stream, handle(name), f"{out}/checkpoints/{name}")
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        parts = {name: L.split_source(batch, name, schemas[name]) for name in _REPORT_KEYS}
+        for name, rows in parts.items():
+            L.land(rows, f"{store}/{name}", batch_id)
+        work = new_run_dir(spark, "incremental_report_batch")
+        keys = [rows.select(F.col(_REPORT_KEYS[name]).alias("uuid")) for name, rows in parts.items()]
+        changed = T.materialize(spark, keys[0].unionByName(keys[1]).unionByName(keys[2]).distinct(), f"{work}/changed")
+        reader = _store_reader(spark, store, schemas)
+        listings = M.latest_listing(reader(T.PAST_MEETINGS).select("uuid", "run_date"))
+        listings = T.materialize(spark, listings, f"{work}/listings")
+        dates = listings.join(changed, "uuid", "left_semi").select(F.col("run_date").alias("d"))
+        if L._is_dir(spark, table):
+            old = spark.read.parquet(table).join(changed, "uuid", "left_semi")
+            dates = dates.unionByName(old.select(F.col("report_date").alias("d")))
+        touched = sorted({r[0] for r in dates.distinct().collect()})
+        if not touched:
+            return
+        scope = T.materialize(spark, listings.filter(F.col("run_date").isin(*touched)).select("uuid"), f"{work}/scope")
+        d = MeetingData(spark, data_dir, run_dir=f"{work}/report", restrict=_occurrence_filter(scope), reader=reader)
+        report_date = listings.select("uuid", F.col("run_date").alias("report_date"))
+        rows = d.report.join(report_date, "uuid").select("report_date", *REPORT_COLUMNS)
+        L.replace_partitions(spark, rows, table, "report_date", touched, f"{work}/staged")
+
+    streams = {name: L.file_stream(spark, source, name, schemas[name], files_per_batch) for name in _REPORT_KEYS}
+    L.run_available(L.union_sources(streams), on_batch, f"{out}/checkpoint")
+    if not L._is_dir(spark, table):
+        return spark.createDataFrame([], REPORT_SCHEMA)
     return spark.read.parquet(table).select("report_date", *REPORT_COLUMNS)
 
 

@@ -87,3 +87,25 @@ def replace_partitions(
     for value in touched:
         if value not in present:
             empty.write.mode("overwrite").parquet(f"{table}/{column}={value}")
+
+
+def prefixed(df: DataFrame, source: str) -> DataFrame:
+    """Columns of one landed table renamed ``{source}__{column}``, with a ``_source`` tag."""
+    return df.select(F.lit(source).alias("_source"), *[F.col(c).alias(f"{source}__{c}") for c in df.columns])
+
+
+def union_sources(frames: dict[str, DataFrame]) -> DataFrame:
+    """One stream over several landed tables: prefixed columns, absent ones null."""
+    merged = None
+    for source, df in frames.items():
+        tagged = prefixed(df, source)
+        merged = tagged if merged is None else merged.unionByName(tagged, allowMissingColumns=True)
+    return merged
+
+
+def split_source(batch: DataFrame, source: str, schema: StructType) -> DataFrame:
+    """The rows of ``source`` from a micro-batch of :func:`union_sources`, with their own columns."""
+    return batch.filter(F.col("_source") == F.lit(source)).select(
+        *[F.col(f"{source}__{c}").alias(c) for c in schema.fieldNames()]
+    )
+
