@@ -48,3 +48,13 @@ def flag_text(flag: Column) -> Column:
 def month_start(ts: Column) -> Column:
     """First day of the calendar month of a timestamp, as a date."""
     return F.trunc(F.to_date(ts), "month")
+
+
+def decimal_text(x: Column) -> Column:
+    """A double as plain decimal text with at least one digit after the point (``45.0``, ``53.25``).
+
+    Rendered through a decimal with 10 places, so no scientific notation appears; trailing
+    zeros are removed down to one digit after the point.
+    """
+    text = F.regexp_replace(x.cast("decimal(38,10)").cast("string"), "0+$", "")
+    return F.when(text.endswith("."), F.concat(text, F.lit("0"))).otherwise(text)

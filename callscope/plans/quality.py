@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callscope.functions import readings as R
+from callscope.functions import text as X
 from callscope.operators import quality as Q
 from callscope.plans.workspace import MeetingData
 from callscope.sources import tables as T
@@ -136,7 +137,7 @@ def qos_stats_with_units(spark: SparkSession, data_dir: str) -> DataFrame:
     pct = unit == F.lit("%")
 
     def decimal_text(c):
-        return F.col(c).cast("string")
+        return X.decimal_text(F.col(c))
 
     def whole_text(c):
         return F.col(c).cast("long").cast("string")

@@ -226,3 +226,9 @@ def test_device_and_version_shares_sum_to_one(spark):
     for job in (analytics.device_share_by_slot, analytics.known_device_share, analytics.version_share_by_slot):
         sums = job(spark, data_dir("odd")).groupBy("slot").agg(F.sum("share").alias("s")).collect()
         assert all(abs(r.s - 1.0) < 1e-9 for r in sums)
+
+
+def test_decimal_text(spark):
+    values = [45.0, 53.25, 0.3, 0.0001, 1234567890.5, 4.5]
+    got = [_one(spark, X.decimal_text, v, "double") for v in values]
+    assert got == ["45.0", "53.25", "0.3", "0.0001", "1234567890.5", "4.5"]
