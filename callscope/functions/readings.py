@@ -99,11 +99,12 @@ def trim_space(text: Column) -> Column:
     return F.regexp_replace(text, _EDGE_SPACE, "")
 
 
-def reading_parts(raw: Column) -> dict[str, Column]:
+def reading_parts(raw: Column, lenient: bool = False) -> dict[str, Column]:
     """Parse a reading into ``number`` text, ``unit`` and ``valid``.
 
     Percent readings end with ``%`` and hold a decimal number; other readings are a whole
     number, white space, then the unit. Anything else is invalid (``27.5 kbps``, ``abc``).
+    With ``lenient`` the unit readings may hold a decimal number too (``27.5 kbps``).
     """
     text = trim_space(raw)
     is_pct = text.endswith("%")
@@ -111,7 +112,7 @@ def reading_parts(raw: Column) -> dict[str, Column]:
     first = F.get(parts, 0)
     pct_number = F.regexp_replace(text, "%$", "")
     pct_ok = is_pct & pct_number.rlike(_PERCENT_NUMBER)
-    unit_ok = (~is_pct) & first.rlike(_WHOLE_NUMBER)
+    unit_ok = (~is_pct) & first.rlike(_PERCENT_NUMBER if lenient else _WHOLE_NUMBER)
     valid = F.coalesce(pct_ok | unit_ok, F.lit(False))
     number = F.when(pct_ok, pct_number).when(unit_ok, first)
     unit = F.when(pct_ok, F.lit("%")).when(unit_ok, F.get(parts, 1))

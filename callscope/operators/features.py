@@ -69,28 +69,37 @@ def side_flags(stats: DataFrame, host_slots: DataFrame) -> DataFrame:
     )
 
 
-def issue_flags(counts: DataFrame) -> dict[str, F.Column]:
+def issue_flags(
+    counts: DataFrame, issue_min: int = ISSUE_MIN_SERIES, severe_min: int = SEVERE_MIN_SERIES
+) -> dict[str, F.Column]:
     """Issue and severe-issue flag texts from the poor counts (missing counts are 0)."""
     a = F.coalesce(F.col("audio_poor"), F.lit(0))
     v = F.coalesce(F.col("video_poor"), F.lit(0))
     return {
-        "audio_issues": flag_text(a >= ISSUE_MIN_SERIES),
-        "severe_audio_issues": flag_text(a >= SEVERE_MIN_SERIES),
-        "video_issues": flag_text(v >= ISSUE_MIN_SERIES),
-        "severe_video_issues": flag_text(v >= SEVERE_MIN_SERIES),
+        "audio_issues": flag_text(a >= issue_min),
+        "severe_audio_issues": flag_text(a >= severe_min),
+        "video_issues": flag_text(v >= issue_min),
+        "severe_video_issues": flag_text(v >= severe_min),
     }
 
 
-def build_report(meetings: DataFrame, disconnections: DataFrame, flags: DataFrame) -> DataFrame:
+def build_report(
+    meetings: DataFrame,
+    disconnections: DataFrame,
+    flags: DataFrame,
+    issue_min: int = ISSUE_MIN_SERIES,
+    severe_min: int = SEVERE_MIN_SERIES,
+) -> DataFrame:
     """One row per occurrence: report constants, disconnections and the eight Yes/No features.
 
     ``meetings`` is the cleaned latest listing; occurrences without sign-ins or statistics
-    get 0 disconnections and 'No' everywhere.
+    get 0 disconnections and 'No' everywhere. ``issue_min`` and ``severe_min`` are the poor
+    series of one medium needed for an issue and a severe issue.
     """
     disc = disconnections.withColumnRenamed("meeting_uuid", "uuid")
     fl = flags.withColumnRenamed("meeting_uuid", "uuid")
     joined = meetings.join(disc, "uuid", "left").join(fl, "uuid", "left")
-    issues = issue_flags(joined)
+    issues = issue_flags(joined, issue_min, severe_min)
     return joined.select(
         *REPORT_CONSTANTS,
         F.coalesce(F.col("disconnections"), F.lit(0)).cast("long").alias("disconnections"),

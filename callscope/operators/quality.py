@@ -84,18 +84,19 @@ def flatten_some(qos_minutes: DataFrame, keys, keep: list[str] | None = None) ->
     return flatten(distinct_minutes(projected), keep)
 
 
-def summarize_samples(samples: DataFrame, series: list[str]) -> DataFrame:
+def summarize_samples(samples: DataFrame, series: list[str], lenient: bool = False) -> DataFrame:
     """Numeric aggregates per (``series`` columns, metric key) of flattened readings.
 
     ``samples`` holds ``metric_key``, ``raw`` (null or '' for blanks), ``minute_no`` and
     ``meeting_id``, and optionally the rule bounds (``lo_*``/``hi_*``, see
     :func:`metric_entries`); without them the bounds are derived from the key. Only numeric
-    buffers are used, so the aggregate stays a hash aggregate.
+    buffers are used, so the aggregate stays a hash aggregate. ``lenient`` accepts decimal
+    numbers in unit readings.
     """
     if "lo_default" not in samples.columns:
         samples = samples.select("*", *R.bound_columns(F.col("metric_key")))
     raw = F.col("raw")
-    parts = R.reading_parts(raw)
+    parts = R.reading_parts(raw, lenient)
     nonblank = F.coalesce(raw != F.lit(""), F.lit(False))
     valid = nonblank & parts["valid"]
     value = F.when(valid, R.reading_value(parts["number"]))
@@ -119,16 +120,18 @@ def summarize_samples(samples: DataFrame, series: list[str]) -> DataFrame:
     )
 
 
-def summarize_series(qos_minutes: DataFrame) -> DataFrame:
+def summarize_series(qos_minutes: DataFrame, admit_all: bool = False, lenient: bool = False) -> DataFrame:
     """One row per (series, metric key) with numeric aggregates of its readings.
 
     ``first_minute`` is the key's earliest minute (blank or not); ``admitted`` tells whether the
     key was reported in the series' first minute. ``n`` counts non-blank readings, ``n_valid``
     parseable ones; ``vmin``/``vmax``/``vsum`` are over parseable values (``vsum`` exact
     decimal); ``bad_*`` count parseable readings breaking the default, processor-usage and
-    frame-rate rules.
+    frame-rate rules. ``admit_all`` admits every key, also those first seen in a later minute.
     """
-    summary = summarize_samples(flatten(distinct_minutes(qos_minutes)), SERIES)
+    summary = summarize_samples(flatten(distinct_minutes(qos_minutes)), SERIES, lenient)
+    if admit_all:
+        return summary.withColumn("admitted", F.lit(True))
     series = Window.partitionBy(*SERIES)
     return summary.withColumn(
         "admitted", F.col("first_minute") == F.min("first_minute").over(series)
@@ -152,9 +155,14 @@ def is_parsed_key(key) -> object:
     return (~key.isin(*R.SKIPPED_CPU_KEYS)) & (~key.contains("resolution"))
 
 
-def quarantined(summary: DataFrame) -> DataFrame:
-    """Occurrences with any unparseable admitted reading: ``meeting_uuid``, ``bad_readings``."""
+def quarantined(summary: DataFrame, lenient: bool = False) -> DataFrame:
+    """Occurrences with any unparseable admitted reading: ``meeting_uuid``, ``bad_readings``.
+
+    With ``lenient`` nothing is quarantined: unparseable readings are only left out.
+    """
     key = F.col("metric_key")
+    if lenient:
+        return summary.filter(F.lit(False)).select("meeting_uuid", F.col("n_invalid").alias("bad_readings"))
     return (
         summary.filter(F.col("admitted") & is_parsed_key(key))
         .groupBy("meeting_uuid")

@@ -154,12 +154,35 @@ def _quality_keys(d: MeetingData) -> tuple[list[str], list[str]]:
     return scored, resolutions
 
 
+def _resolutions(d: MeetingData) -> DataFrame:
+    """Per occurrence: map of ``slot|key`` to the series' first usable resolution."""
+    rows = _series_readings(d, lambda key: "resolution" in key).select(
+        F.col("meeting_uuid").alias("uuid"), "slot", "metric_key", F.get("readings", 0).alias("resolution")
+    )
+    rows = rows.join(d.quarantine.select(F.col("meeting_uuid").alias("uuid")), "uuid", "left_anti")
+    return rows.groupBy("uuid").agg(
+        F.map_from_entries(
+            F.collect_list(F.struct(F.concat_ws("|", F.col("slot").cast("string"), "metric_key"), "resolution"))
+        ).alias("_res")
+    )
+
+
+def _quality_columns(scored: list[str], resolutions: list[str]) -> list:
+    cols = []
+    for s in WIDE_SLOTS:
+        cols += [f"{k}_{stat}_{s}" for k in scored for stat in W.STAT_NAMES]
+        cols += [F.col("_res")[f"{s}|{k}"].alias(f"{k}_{s}") for k in resolutions]
+    return cols
+
+
 def qos_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each occurrence's series statistics for slots 0 to 2 as ``{key}_{stat}_{slot}`` columns."""
+    """Each occurrence's series statistics for slots 0 to 2: ``{key}_{stat}_{slot}`` columns, and
+    the first resolution of each video series as ``{key}_{slot}``."""
     d = MeetingData(spark, data_dir, "qos_wide")
-    scored, _ = _quality_keys(d)
+    scored, resolutions = _quality_keys(d)
     wide = W.spread_series(d.stats, scored, WIDE_SLOTS).withColumnRenamed("meeting_uuid", "uuid")
-    return d.meetings.select("uuid", "meeting_id").join(wide, "uuid", "left")
+    joined = d.meetings.select("uuid", "meeting_id").join(wide, "uuid", "left").join(_resolutions(d), "uuid", "left")
+    return joined.select("uuid", "meeting_id", *_quality_columns(scored, resolutions))
 
 
 def _signin_columns(slot: int) -> list[str]:
@@ -184,20 +207,8 @@ def build_report_wide(d: MeetingData) -> DataFrame:
     signins = _signin_wide(d, WIDE_SLOTS, attrs, rename)
     scored, resolutions = _quality_keys(d)
     quality = W.spread_series(d.stats, scored, WIDE_SLOTS).withColumnRenamed("meeting_uuid", "uuid")
-    res_rows = _series_readings(d, lambda key: "resolution" in key).select(
-        F.col("meeting_uuid").alias("uuid"), "slot", "metric_key", F.get("readings", 0).alias("resolution")
-    )
-    res_rows = res_rows.join(d.quarantine.select(F.col("meeting_uuid").alias("uuid")), "uuid", "left_anti")
-    res = res_rows.groupBy("uuid").agg(
-        F.map_from_entries(
-            F.collect_list(F.struct(F.concat_ws("|", F.col("slot").cast("string"), "metric_key"), "resolution"))
-        ).alias("_res")
-    )
-    wide = d.report.join(signins, "uuid", "left").join(quality, "uuid", "left").join(res, "uuid", "left")
-    quality_cols = []
-    for s in WIDE_SLOTS:
-        quality_cols += [f"{k}_{stat}_{s}" for k in scored for stat in W.STAT_NAMES]
-        quality_cols += [F.col("_res")[f"{s}|{k}"].alias(f"{k}_{s}") for k in resolutions]
+    wide = d.report.join(signins, "uuid", "left").join(quality, "uuid", "left").join(_resolutions(d), "uuid", "left")
+    quality_cols = _quality_columns(scored, resolutions)
     signin_cols = [c for s in WIDE_SLOTS for c in _signin_columns(s)]
     return wide.select(*REPORT_CONSTANTS, *FT.FEATURES, *signin_cols, *quality_cols)
 

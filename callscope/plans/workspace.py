@@ -35,14 +35,21 @@ class MeetingData:
         run_dir: str | None = None,
         restrict: Callable[[str, DataFrame], DataFrame] | None = None,
         reader: Callable[[str], DataFrame] | None = None,
+        admit_all: bool = False,
+        lenient: bool = False,
     ):
         """``restrict(name, df)`` narrows each landed table (for example to a landing window);
-        ``reader(name)`` replaces the Parquet reader (for example to read a landed store)."""
+        ``reader(name)`` replaces the Parquet reader (for example to read a landed store).
+        ``admit_all`` scores metric keys first seen after a series' first minute too;
+        ``lenient`` accepts decimal unit readings and drops unparseable readings instead of
+        quarantining their occurrence."""
         self.spark = spark
         self.data_dir = data_dir
         self.run_dir = run_dir or new_run_dir(spark, job)
         self.restrict = restrict
         self.reader = reader
+        self.admit_all = admit_all
+        self.lenient = lenient
 
     def path(self, name: str) -> str:
         return f"{self.run_dir}/{name}"
@@ -80,7 +87,8 @@ class MeetingData:
     @cached_property
     def series_summary(self) -> DataFrame:
         """Per (series, metric key) summary with ``slot``."""
-        raw = self.save(Q.summarize_series(self.table(T.QOS_MINUTES)), "series_summary")
+        summary = Q.summarize_series(self.table(T.QOS_MINUTES), self.admit_all, self.lenient)
+        raw = self.save(summary, "series_summary")
         return raw.join(self.series_slots, Q.SERIES)
 
     @cached_property
@@ -112,7 +120,7 @@ class MeetingData:
     @cached_property
     def quarantine(self) -> DataFrame:
         """Rejects: occurrences with unparseable readings (``meeting_uuid``, ``bad_readings``)."""
-        return self.save(Q.quarantined(self.series_summary), "qos_rejects")
+        return self.save(Q.quarantined(self.series_summary, self.lenient), "qos_rejects")
 
     @cached_property
     def stats(self) -> DataFrame:

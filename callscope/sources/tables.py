@@ -7,6 +7,7 @@ scan; column pruning and filter push-down happen when callers select and filter.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callscope.context import table_path
 
@@ -54,3 +55,19 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and read it back, cutting the lineage at a shared table."""
     write_table(df, path)
     return spark.read.parquet(path)
+
+
+def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """Files below ``folder`` (recursively) as (path, length, modificationTime), contents unread."""
+    return (
+        spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true").load(folder)
+        .select("path", "length", "modificationTime")
+    )
+
+
+def first_file_containing(spark: SparkSession, folder: str, text: str) -> str | None:
+    """The first path (in path order) below ``folder`` whose file name contains ``text``."""
+    name = F.regexp_extract("path", r"([^/]*)$", 1)
+    row = list_files(spark, folder).filter(name.contains(text)).agg(F.min("path")).first()
+    return row[0] if row else None

@@ -232,3 +232,45 @@ def test_decimal_text(spark):
     values = [45.0, 53.25, 0.3, 0.0001, 1234567890.5, 4.5]
     got = [_one(spark, X.decimal_text, v, "double") for v in values]
     assert got == ["45.0", "53.25", "0.3", "0.0001", "1234567890.5", "4.5"]
+
+
+def test_lenient_and_admit_all_options(spark, scratch):
+    from callscope.plans.workspace import MeetingData
+
+    rows = series("m6", 0, "audio_input", "bitrate", ["50 kbps", "27.5 kbps", "30 kbps"]) + [
+        minute("m7", 0, 0, audio_input={"bitrate": "50 kbps"}),
+        minute("m7", 0, 1, audio_input={"bitrate": "50 kbps", "latency": "500 ms"}),
+    ]
+    folder = write_tables(spark, scratch, {"qos_minutes": rows})
+    strict = {(r.meeting_uuid, r.metric_key): r for r in MeetingData(spark, folder, "strict").stats.collect()}
+    assert ("m6", "audio_input_bitrate") not in strict and ("m7", "audio_input_latency") not in strict
+    loose = {(r.meeting_uuid, r.metric_key): r for r in MeetingData(spark, folder, "loose", lenient=True, admit_all=True).stats.collect()}
+    m6 = loose[("m6", "audio_input_bitrate")]
+    assert (m6.n, m6.min, m6.max, m6.bad_mins) == (3, 27.5, 50.0, 2)
+    assert loose[("m7", "audio_input_latency")].bad_mins == 1
+
+
+def test_issue_thresholds_are_parameters(spark):
+    from callscope.operators import features as FT
+
+    counts = spark.createDataFrame([(1, 0), (2, 5), (4, 4)], "audio_poor long, video_poor long")
+    default = [tuple(r) for r in counts.select(*FT.issue_flags(counts).values()).collect()]
+    assert default == [("No", "No", "No", "No"), ("Yes", "No", "Yes", "Yes"), ("Yes", "No", "Yes", "No")]
+    strict = [tuple(r) for r in counts.select(*FT.issue_flags(counts, 1, 4).values()).collect()]
+    assert strict == [("Yes", "No", "No", "No"), ("Yes", "No", "Yes", "Yes"), ("Yes", "Yes", "Yes", "Yes")]
+
+
+def test_wide_slot_trim_and_file_lookup(spark, scratch):
+    import os
+
+    from callscope.operators import reshape as W
+    from callscope.sources import tables as TB
+
+    wide = spark.createDataFrame([("u", "a", "b", "c", "d", "yes")], "uuid string, id_0 string, id_3 string, id_30 string, device_3 string, id_3_is_host string")
+    assert W.drop_wide_slots(wide, 3, 4).columns == ["uuid", "id_0", "id_30"]
+    assert W.drop_wide_slots(wide, 3).columns == ["uuid", "id_0"]
+    for name in ("b_qos.json", "a_participants.json", "c_qos.json"):
+        with open(os.path.join(scratch, name), "w") as fh:
+            fh.write("{}")
+    assert TB.first_file_containing(spark, scratch, "qos").endswith("b_qos.json")
+    assert TB.first_file_containing(spark, scratch, "nothing") is None
