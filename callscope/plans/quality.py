@@ -242,3 +242,39 @@ def meetings_with_qos(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("meeting_uuid").alias("uuid"), "slot", "metric_key", "n", "poor_meeting"
     )
     return d.meetings.select("uuid", "meeting_id").join(stats, "uuid", "left")
+
+
+def bad_minute_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per scored series: bad readings, runs of consecutive bad readings and the longest run.
+
+    Usable readings of the default-scored keys are taken in minute order (blanks skipped);
+    runs are found with two row numbers per series (gaps and islands), so every window stays
+    within one series.
+    """
+    d = MeetingData(spark, data_dir, "bad_minute_streaks")
+    flat = Q.flatten_some(d.table(T.QOS_MINUTES), R.is_default_scored_key).filter("raw <> ''")
+    rows = (
+        flat.join(d.admitted_keys, Q.SERIES_KEY)
+        .join(d.quarantine.select("meeting_uuid"), "meeting_uuid", "left_anti")
+    )
+    parts = R.reading_parts(F.col("raw"))
+    value = R.reading_value(parts["number"])
+    rows = rows.filter(parts["valid"]).select(
+        "meeting_uuid",
+        "slot",
+        "metric_key",
+        "minute_no",
+        R.breaks_bounds(value, F.col("lo_default"), F.col("hi_default")).alias("bad"),
+    )
+    series = ["meeting_uuid", "slot", "metric_key"]
+    in_series = Window.partitionBy(*series).orderBy("minute_no")
+    in_kind = Window.partitionBy(*series, "bad").orderBy("minute_no")
+    islands = rows.withColumn("_run", F.row_number().over(in_series) - F.row_number().over(in_kind))
+    runs = islands.groupBy(*series, "bad", "_run").agg(F.count(F.lit(1)).alias("_len"))
+    per_series = runs.groupBy(*series).agg(
+        F.sum("_len").cast("long").alias("readings"),
+        F.coalesce(F.sum(F.when(F.col("bad"), F.col("_len"))), F.lit(0)).cast("long").alias("bad_minutes"),
+        F.count_if(F.col("bad")).alias("bad_runs"),
+        F.coalesce(F.max(F.when(F.col("bad"), F.col("_len"))), F.lit(0)).cast("long").alias("longest_bad_run"),
+    )
+    return per_series

@@ -331,3 +331,24 @@ MEETINGS_WITH_PARTICIPANTS = f"""WITH {LATEST_LISTING}, {SIGNINS}
 SELECT m.uuid, m.meeting_id, m.host_id, m.visit_id, h.slot, h.id, h.device, h.version,
        h.connection_failure, h.is_host
 FROM meetings m LEFT JOIN signin_hosts h ON h.meeting_uuid = m.uuid"""
+
+BAD_MINUTE_STREAKS = f"""WITH {SAMPLES},
+scored AS (
+  SELECT r.meeting_uuid, r.slot, r.metric_key, r.minute_no,
+         CASE q.rule WHEN 'loss' THEN r.value > 4.0 WHEN 'audio_bitrate' THEN r.value < 40
+              WHEN 'video_bitrate' THEN r.value < 400 WHEN 'latency' THEN r.value > 100
+              WHEN 'jitter' THEN r.value > 60 WHEN 'framerate' THEN r.value < 18 END AS bad
+  FROM reading_values r JOIN scored_keys q USING (meeting_uuid, slot, metric_key)
+  WHERE r.valid AND q.rule IS NOT NULL
+),
+islands AS (
+  SELECT *, row_number() OVER (PARTITION BY meeting_uuid, slot, metric_key ORDER BY minute_no)
+          - row_number() OVER (PARTITION BY meeting_uuid, slot, metric_key, bad ORDER BY minute_no) AS run
+  FROM scored
+),
+runs AS (SELECT meeting_uuid, slot, metric_key, bad, run, count(*) AS len FROM islands GROUP BY ALL)
+SELECT meeting_uuid, slot, metric_key, sum(len)::BIGINT AS readings,
+       coalesce(sum(len) FILTER (WHERE bad), 0)::BIGINT AS bad_minutes,
+       count(*) FILTER (WHERE bad) AS bad_runs,
+       coalesce(max(len) FILTER (WHERE bad), 0)::BIGINT AS longest_bad_run
+FROM runs GROUP BY ALL"""

@@ -274,3 +274,10 @@ def test_wide_slot_trim_and_file_lookup(spark, scratch):
             fh.write("{}")
     assert TB.first_file_containing(spark, scratch, "qos").endswith("b_qos.json")
     assert TB.first_file_containing(spark, scratch, "nothing") is None
+
+
+def test_bad_minute_streaks_by_hand(spark, scratch):
+    readings = ["110 ms", "120 ms", "", "20 ms", "130 ms", "140 ms", "150 ms", "10 ms"]
+    folder = write_tables(spark, scratch, {"qos_minutes": series("m8", 0, "audio_input", "latency", readings)})
+    row = quality.bad_minute_streaks(spark, folder).first()
+    assert (row.readings, row.bad_minutes, row.bad_runs, row.longest_bad_run) == (7, 5, 2, 3)
