@@ -14,4 +14,4 @@ Layout:
 * ``streaming``  Structured Streaming jobs for incremental landing
 """
 
-__version__ = "0.1.1"
+__version__ = "0.1.2"

@@ -23,8 +23,9 @@ REPORT_SCHEMA = (
 _REPORT_KEYS = {T.PAST_MEETINGS: "uuid", T.ATTENDEES: "meeting_uuid", T.QOS_MINUTES: "meeting_uuid"}
 
 
-def _store_reader(spark: SparkSession, store: str, schemas: dict):
-    return lambda name: L.read_store(spark, f"{store}/{name}", schemas[name])
+def _store_reader(spark: SparkSession, store: str, schemas: dict, buckets: list[int] | None = None):
+    where = F.col("bucket").isin(*buckets) if buckets is not None else None
+    return lambda name: L.read_store(spark, f"{store}/{name}", schemas[name], where)
 
 
 def _occurrence_filter(occurrences: DataFrame):
@@ -47,9 +48,10 @@ def incremental_report(
     """Stream landed listings, sign-ins and samples into a report partitioned by report date.
 
     ``report_date`` is the occurrence's latest listing run date. Whenever any row of an
-    occurrence lands, the report partitions of its old and new report date are rebuilt from
-    everything landed so far. Reading resumes from the checkpoint, so a restart or a repeated
-    run leaves the stored report unchanged.
+    occurrence lands, its report row is recomputed from everything landed for it so far (the
+    landed store is bucketed by occurrence, so only the touched buckets are read) and merged
+    into the partitions of its old and new report date. Reading resumes from the checkpoint,
+    so a restart or a repeated run leaves the stored report unchanged.
     """
     source = landing_dir or data_dir
     out = out_dir or stable_dir(spark, "incremental_report", source)
@@ -59,24 +61,32 @@ def incremental_report(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         parts = {name: L.split_source(batch, name, schemas[name]) for name in _REPORT_KEYS}
         for name, rows in parts.items():
-            L.land(rows, f"{store}/{name}", batch_id)
+            L.land(rows, f"{store}/{name}", batch_id, key=_REPORT_KEYS[name])
         work = new_run_dir(spark, "incremental_report_batch")
         keys = [rows.select(F.col(_REPORT_KEYS[name]).alias("uuid")) for name, rows in parts.items()]
         changed = T.materialize(spark, keys[0].unionByName(keys[1]).unionByName(keys[2]).distinct(), f"{work}/changed")
-        reader = _store_reader(spark, store, schemas)
-        listings = M.latest_listing(reader(T.PAST_MEETINGS).select("uuid", "run_date"))
-        listings = T.materialize(spark, listings, f"{work}/listings")
-        dates = listings.join(changed, "uuid", "left_semi").select(F.col("run_date").alias("d"))
+        reader = _store_reader(spark, store, schemas, L.buckets_of(changed, "uuid"))
+        scoped = _occurrence_filter(changed)
+        listings = M.latest_listing(scoped(T.PAST_MEETINGS, reader(T.PAST_MEETINGS)).select("uuid", "run_date"))
+        report_date = T.materialize(spark, listings.withColumnRenamed("run_date", "report_date"), f"{work}/dates")
+        d = MeetingData(spark, data_dir, run_dir=f"{work}/report", restrict=scoped, reader=reader)
+        fresh = d.report.join(report_date, "uuid").select("report_date", *REPORT_COLUMNS)
+        dates = report_date.select(F.col("report_date").alias("d"))
+        kept = None
         if L._is_dir(spark, table):
-            old = spark.read.parquet(table).join(changed, "uuid", "left_semi")
-            dates = dates.unionByName(old.select(F.col("report_date").alias("d")))
-        touched = sorted({r[0] for r in dates.distinct().collect()})
+            current = spark.read.parquet(table)
+            dates = dates.unionByName(current.join(changed, "uuid", "left_semi").select(F.col("report_date").alias("d")))
+            touched = sorted({r[0] for r in dates.distinct().collect()})
+            kept = (
+                current.filter(F.col("report_date").isin(*touched))
+                .join(changed, "uuid", "left_anti")
+                .select("report_date", *REPORT_COLUMNS)
+            )
+        else:
+            touched = sorted({r[0] for r in dates.distinct().collect()})
         if not touched:
             return
-        scope = T.materialize(spark, listings.filter(F.col("run_date").isin(*touched)).select("uuid"), f"{work}/scope")
-        d = MeetingData(spark, data_dir, run_dir=f"{work}/report", restrict=_occurrence_filter(scope), reader=reader)
-        report_date = listings.select("uuid", F.col("run_date").alias("report_date"))
-        rows = d.report.join(report_date, "uuid").select("report_date", *REPORT_COLUMNS)
+        rows = fresh if kept is None else kept.unionByName(fresh)
         L.replace_partitions(spark, rows, table, "report_date", touched, f"{work}/staged")
 
     streams = {name: L.file_stream(spark, source, name, schemas[name], files_per_batch) for name in _REPORT_KEYS}
@@ -104,13 +114,13 @@ def stream_ingest_pages(
     schema = L.landed_schema(spark, data_dir, T.RESPONSE_PAGES)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        L.land(batch, store, batch_id)
+        L.land(batch, store, batch_id, by="run_date")
         touched = sorted(
             {r[0] for r in batch.filter(F.col("endpoint") == "qos").select("run_date").distinct().collect()}
         )
         if not touched:
             return
-        pages = L.read_store(spark, store, schema).filter(F.col("run_date").isin(*touched))
+        pages = L.read_store(spark, store, schema, F.col("run_date").isin(*touched))
         work = new_run_dir(spark, "stream_ingest_pages_batch")
         L.replace_partitions(spark, P.scan_qos(pages), table, "run_date", touched, f"{work}/staged")
 
@@ -145,15 +155,16 @@ def stream_qos_flags(
     bucket = F.pmod(F.xxhash64("meeting_uuid"), F.lit(buckets)).cast("int")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        L.land(batch, store, batch_id)
+        L.land(batch, store, batch_id, key="meeting_uuid")
         work = new_run_dir(spark, "stream_qos_flags_batch")
         changed = T.materialize(
             spark, batch.select("meeting_uuid").distinct().withColumn("bucket", bucket), f"{work}/changed"
         )
         scope = changed.select(F.col("meeting_uuid").alias("uuid"))
+        in_buckets = F.col("bucket").isin(*L.buckets_of(changed, "meeting_uuid"))
         d = MeetingData(
             spark, data_dir, run_dir=f"{work}/stats", restrict=_occurrence_filter(scope),
-            reader=lambda name: L.read_store(spark, store, schema),
+            reader=lambda name: L.read_store(spark, store, schema, in_buckets),
         )
         fresh = d.stats.filter(F.col("poor_meeting") == 1).select(*ALERT_COLUMNS)
         touched = sorted({r[0] for r in changed.select("bucket").distinct().collect()})

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -48,16 +49,52 @@ def landed_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
     return spark.read.parquet(table_path(data_dir, name)).schema
 
 
-def land(batch: DataFrame, store: str, batch_id: int) -> None:
-    """Write one micro-batch into the landed store; a replayed batch replaces its own copy."""
-    batch.write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
+STORE_BUCKETS = 64
 
 
-def read_store(spark: SparkSession, store: str, schema: StructType) -> DataFrame:
-    """All landed rows so far (batch folders), exact repeats left for the jobs to remove."""
+def bucket_of(key: str, buckets: int = STORE_BUCKETS) -> F.Column:
+    """Hash bucket of a key column, used to lay out landed stores and keyed tables."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def land(batch: DataFrame, store: str, batch_id: int, key: str | None = None, by: str | None = None) -> None:
+    """Write one micro-batch into the landed store; a replayed batch replaces its own copy.
+
+    Rows are laid out by the hash bucket of ``key`` (or by the column ``by``), so a later
+    recompute for a few keys reads only their buckets.
+    """
+    rows = batch
+    part = by
+    if key is not None:
+        rows = batch.withColumn("bucket", bucket_of(key))
+        part = "bucket"
+    if part is not None:
+        rows = rows.repartition(part)
+    writer = rows.write.mode("overwrite")
+    if part is not None:
+        writer = writer.partitionBy(part)
+    writer.parquet(f"{store}/batch={batch_id}")
+
+
+def read_store(
+    spark: SparkSession, store: str, schema: StructType, where: F.Column | None = None
+) -> DataFrame:
+    """Landed rows so far (exact repeats left for the jobs to remove), optionally pruned by ``where``
+    on the layout columns (``bucket`` or the ``by`` column of :func:`land`)."""
     if not _is_dir(spark, store):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(store).select(*schema.fieldNames())
+    try:
+        rows = spark.read.option("basePath", store).parquet(store)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    if where is not None:
+        rows = rows.filter(where)
+    return rows.select(*schema.fieldNames())
+
+
+def buckets_of(keys: DataFrame, key: str) -> list[int]:
+    """The distinct store buckets of a (small) key table."""
+    return sorted(r[0] for r in keys.select(bucket_of(key).alias("b")).distinct().collect())
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
