@@ -116,3 +116,27 @@ def recurring_rooms(report: DataFrame, min_occurrences: int = 2) -> DataFrame:
         )
         .filter(F.col("occurrences") >= F.lit(min_occurrences))
     )
+
+
+def weekly_host_quality(report: DataFrame) -> DataFrame:
+    """Per host and week of the occurrence start (weeks begin on Monday): occurrences, those
+    with audio, video or any issues, and the share with any issue.
+
+    A plain grouped count with map-side partial aggregation, so a host holding a large share
+    of all occurrences is combined within each task before the shuffle.
+    """
+
+    def yes(c: str) -> F.Column:
+        return F.col(c) == F.lit("Yes")
+
+    week = F.to_date(F.date_trunc("week", F.col("start_time")))
+    return (
+        report.groupBy("host_id", week.alias("week"))
+        .agg(
+            F.count(F.lit(1)).alias("occurrences"),
+            F.count_if(yes("audio_issues")).alias("audio_issue_occurrences"),
+            F.count_if(yes("video_issues")).alias("video_issue_occurrences"),
+            F.count_if(yes("audio_issues") | yes("video_issues")).alias("issue_occurrences"),
+        )
+        .withColumn("issue_share", F.col("issue_occurrences") / F.col("occurrences"))
+    )

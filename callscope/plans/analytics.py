@@ -147,6 +147,12 @@ def recurring_room_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.recurring_rooms(MeetingData(spark, data_dir, "recurring_room_quality").report)
 
 
+def weekly_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host and week: occurrences and how many had audio or video issues, to watch a
+    host's quality over time."""
+    return P.weekly_host_quality(MeetingData(spark, data_dir, "weekly_quality_trend").report)
+
+
 def landing_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days between landing and meeting start, for listings and quality series pages."""
     d = MeetingData(spark, data_dir, "landing_lag_profile")

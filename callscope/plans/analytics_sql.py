@@ -95,6 +95,14 @@ SELECT meeting_id, count(*) AS occurrences,
        sum(disconnections)::BIGINT AS disconnections, min(start_time) AS first_start, max(start_time) AS last_start
 FROM report GROUP BY meeting_id HAVING count(*) >= 2"""
 
+WEEKLY_QUALITY_TREND = f"""WITH report AS ({MEETING_REPORT})
+SELECT host_id, CAST(date_trunc('week', start_time) AS DATE) AS week, count(*) AS occurrences,
+       count(*) FILTER (WHERE audio_issues = 'Yes') AS audio_issue_occurrences,
+       count(*) FILTER (WHERE video_issues = 'Yes') AS video_issue_occurrences,
+       count(*) FILTER (WHERE audio_issues = 'Yes' OR video_issues = 'Yes') AS issue_occurrences,
+       count(*) FILTER (WHERE audio_issues = 'Yes' OR video_issues = 'Yes') / count(*) AS issue_share
+FROM report GROUP BY 1, 2"""
+
 LANDING_LAG_PROFILE = f"""WITH {LATEST_LISTING},
 recs AS (
   SELECT 'meetings' AS source, date_diff('day', CAST(l.start_time AS DATE), r.run_date) AS lag_days

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from callscope.functions import readings as R
 from callscope.functions import text as X
+from callscope.operators.profiles import weekly_host_quality
 from callscope.plans import analytics, ingest, quality, report, listings
 from tables import DAY, meeting, minute, series, signin, write_tables
 
@@ -281,3 +282,19 @@ def test_bad_minute_streaks_by_hand(spark, scratch):
     folder = write_tables(spark, scratch, {"qos_minutes": series("m8", 0, "audio_input", "latency", readings)})
     row = quality.bad_minute_streaks(spark, folder).first()
     assert (row.readings, row.bad_minutes, row.bad_runs, row.longest_bad_run) == (7, 5, 2, 3)
+
+
+def test_weekly_host_quality_weeks_start_on_monday(spark):
+    rows = [
+        ("h1", dt.datetime(2021, 7, 4, 23, 0), "Yes", "No"),  # a Sunday
+        ("h1", dt.datetime(2021, 7, 5, 0, 30), "No", "Yes"),  # the next Monday
+        ("h1", dt.datetime(2021, 7, 11, 10, 0), "No", "No"),  # Sunday of that week
+        ("h2", dt.datetime(2021, 7, 5, 9, 0), None, None),
+    ]
+    report = spark.createDataFrame(rows, "host_id string, start_time timestamp, audio_issues string, video_issues string")
+    got = {(r.host_id, r.week.isoformat()): tuple(r)[2:] for r in weekly_host_quality(report).collect()}
+    assert got == {
+        ("h1", "2021-06-28"): (1, 1, 0, 1, 1.0),
+        ("h1", "2021-07-05"): (2, 0, 1, 1, 0.5),
+        ("h2", "2021-07-05"): (1, 0, 0, 0, 0.0),
+    }
