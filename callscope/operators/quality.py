@@ -129,7 +129,10 @@ def summarize_series(qos_minutes: DataFrame, admit_all: bool = False, lenient: b
     decimal); ``bad_*`` count parseable readings breaking the default, processor-usage and
     frame-rate rules. ``admit_all`` admits every key, also those first seen in a later minute.
     """
-    summary = summarize_samples(flatten(distinct_minutes(qos_minutes)), SERIES, lenient)
+    # Rows equal in (series, minute) are exact copies, so de-duplicating the needed columns
+    # is the same as de-duplicating whole rows and shuffles fewer bytes.
+    needed = qos_minutes.select(*SERIES, "meeting_id", "minute_no", *group_columns(qos_minutes))
+    summary = summarize_samples(flatten(distinct_minutes(needed)), SERIES, lenient)
     if admit_all:
         return summary.withColumn("admitted", F.lit(True))
     series = Window.partitionBy(*SERIES)
