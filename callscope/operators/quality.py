@@ -99,13 +99,24 @@ def summarize_samples(samples: DataFrame, series: list[str], lenient: bool = Fal
     parts = R.reading_parts(raw, lenient)
     nonblank = F.coalesce(raw != F.lit(""), F.lit(False))
     valid = nonblank & parts["valid"]
-    value = F.when(valid, R.reading_value(parts["number"]))
-    exact = F.when(valid, R.reading_decimal(parts["number"]))
+    bounds = [f"{side}_{name}" for name in R.RULE_SETS for side in ("lo", "hi")]
+    # Parse every reading once in a projection; the aggregate then reads plain columns
+    # instead of re-evaluating the parse for each of its buffers.
+    parsed = samples.select(
+        *series, "metric_key", "meeting_id", "minute_no", *bounds,
+        nonblank.alias("nonblank"), valid.alias("valid"),
+        F.when(valid, parts["number"]).alias("number"),
+    ).select(
+        "*",
+        R.reading_value(F.col("number")).alias("value"),
+        R.reading_decimal(F.col("number")).alias("exact"),
+    )
+    nonblank, valid, value = F.col("nonblank"), F.col("valid"), F.col("value")
 
     def bad(name):
         return F.count_if(valid & R.breaks_bounds(value, F.col(f"lo_{name}"), F.col(f"hi_{name}")))
 
-    return samples.groupBy(*series, "metric_key").agg(
+    return parsed.groupBy(*series, "metric_key").agg(
         F.max("meeting_id").alias("meeting_id"),
         F.min("minute_no").alias("first_minute"),
         F.count_if(nonblank).alias("n"),
@@ -113,7 +124,7 @@ def summarize_samples(samples: DataFrame, series: list[str], lenient: bool = Fal
         F.count_if(nonblank & ~valid).alias("n_invalid"),
         F.min(value).alias("vmin"),
         F.max(value).alias("vmax"),
-        F.sum(exact).alias("vsum"),
+        F.sum("exact").alias("vsum"),
         bad("default").alias("bad_default"),
         bad("cpu").alias("bad_cpu"),
         bad("frame").alias("bad_frame"),
