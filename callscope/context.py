@@ -8,7 +8,6 @@ folder is configured, is a temporary folder created and registered.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -35,11 +34,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` below the shared checkpoint folder."""
-    path = f"{checkpoint_root(spark)}/callscope/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A fresh folder for one run of ``job`` below the shared folder; its writers create it."""
+    return f"{checkpoint_root(spark)}/callscope/{job}-{uuid.uuid4().hex[:12]}"
 
 
 def table_path(data_dir: str, name: str) -> str:

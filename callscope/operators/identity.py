@@ -2,11 +2,8 @@
 
 Two sign-ins are linked when they share a non-null account id, or a non-null hardware address
 compared case-insensitively after trimming. Groups are the connected components of the
-bipartite graph sign-in <-> key. Labels propagate as minimums through the keys until nothing
-changes: each round is two grouped minimums (map-side partial aggregation, so a key shared by
-a huge number of sign-ins is reduced before its shuffle) and two equi-joins. Every round's
-labels are written to the run folder, so lineage stays one round long and a lost executor
-only repeats the current round.
+bipartite graph sign-in <-> key, found in a number of rounds that grows with the logarithm of
+the longest chain of sign-ins.
 """
 
 from __future__ import annotations
@@ -15,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.functions.readings import trim_space
+from callscope.operators.components import connected_components
 
 
 def signin_keys(signins: DataFrame) -> DataFrame:
@@ -28,34 +26,18 @@ def signin_keys(signins: DataFrame) -> DataFrame:
     return signins.select(node.alias("node"), F.explode(F.array_compact(keys)).alias("key"))
 
 
-def identity_groups(spark: SparkSession, signins: DataFrame, work_dir: str) -> DataFrame:
+def identity_groups(spark: SparkSession, signins: DataFrame) -> DataFrame:
     """Per sign-in: ``person_key``, the smallest ``meeting_uuid#slot`` text in its group."""
-    nodes = signins.select(
-        "meeting_uuid",
-        "slot",
-        F.concat_ws("#", F.col("meeting_uuid"), F.col("slot").cast("string")).alias("node"),
+    node = F.concat_ws("#", F.col("meeting_uuid"), F.col("slot").cast("string"))
+    nodes = signins.select("meeting_uuid", "slot", node.alias("node"))
+    edges = signin_keys(signins).select(
+        F.concat(F.lit("s:"), "node").alias("node"), F.concat(F.lit("k:"), "key").alias("key")
+    )
+    members = connected_components(spark, edges, "node", "key").filter(F.col("node").startswith("s:"))
+    named = members.groupBy("component").agg(F.min("node").alias("first"))
+    person = members.join(named, "component").select(
+        F.substring("node", 3, 1 << 30).alias("node"), F.substring("first", 3, 1 << 30).alias("first")
     )
-    edges = signin_keys(signins)
-    edges.write.mode("overwrite").parquet(f"{work_dir}/edges")
-    edges = spark.read.parquet(f"{work_dir}/edges")
-
-    labels = edges.select("node").distinct().withColumn("label", F.col("node"))
-    round_no = 0
-    while True:
-        key_label = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
-        proposed = edges.join(key_label, "key").groupBy("node").agg(F.min("klabel").alias("new"))
-        step = labels.join(proposed, "node", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce("new", "label")).alias("label"),
-            (F.coalesce(F.col("new"), F.col("label")) < F.col("label")).alias("changed"),
-        )
-        path = f"{work_dir}/labels_{round_no}"
-        step.write.mode("overwrite").parquet(path)
-        written = spark.read.parquet(path)
-        labels = written.select("node", "label")
-        round_no += 1
-        if written.filter("changed").limit(1).count() == 0:
-            break
-    return nodes.join(labels, "node", "left").select(
-        "meeting_uuid", "slot", F.coalesce("label", "node").alias("person_key")
+    return nodes.join(person, "node", "left").select(
+        "meeting_uuid", "slot", F.coalesce("first", "node").alias("person_key")
     )

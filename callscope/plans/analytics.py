@@ -222,4 +222,4 @@ def approx_monthly_participants(spark: SparkSession, data_dir: str, lg_k: int =
 def participant_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sign-ins grouped into likely persons by shared account id or hardware address."""
     d = MeetingData(spark, data_dir, "participant_identity_groups")
-    return I.identity_groups(spark, d.signins, d.path("identity"))
+    return I.identity_groups(spark, d.signins)
