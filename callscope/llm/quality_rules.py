@@ -136,11 +136,10 @@ def first_failure(text: Column, words: Column, order: list[str]) -> Column:
 def keep_good(spark: SparkSession, docs: DataFrame, text: str = "text") -> DataFrame:
     """The documents that no rule rejects, with their columns. Null and empty texts are rejected."""
     order = cascade_order(spark, docs, text)
-    whole = docs.select(F.struct(*docs.columns).alias("doc"))
-    return (
-        _with_words(whole, f"doc.`{text}`").filter(first_failure(F.col("_text"), F.col("_words"), order).isNull())
-        .select("doc.*")
-    )
+    value = F.coalesce(F.col(text), F.lit(""))
+    # The words are bound inside the filter: as a column, the optimizer would move their
+    # expression into the rules and split the text again for every word.
+    return docs.filter(bind(words_of(value), lambda words: first_failure(value, words, order)).isNull())
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
