@@ -109,11 +109,12 @@ def _with_words(docs: DataFrame, text: str) -> DataFrame:
 def cascade_order(spark: SparkSession, docs: DataFrame, text: str = "text", sample_rows: int = SAMPLE_ROWS) -> list[str]:
     """Rule names by falling rejections per second, measured on at most ``sample_rows`` documents.
 
-    The sample holds the texts with the smallest hashes. It is written once, then every rule
-    runs alone over it.
+    Documents are picked by hash. The sample is written once, then every rule runs alone over it.
     """
     path = f"{new_run_dir(spark, 'quality_rules')}/sample"
-    picked = docs.select(F.col(text).alias("text")).orderBy(F.xxhash64("text")).limit(sample_rows)
+    share = sample_rows / max(docs.count(), 1)
+    draw = F.pmod(F.xxhash64(*docs.columns), F.lit(1 << 30)) / float(1 << 30)
+    picked = docs.filter(draw < share).select(F.col(text).alias("text")).limit(sample_rows)
     picked.write.parquet(path)
     sample = _with_words(spark.read.parquet(path), "text")
     worth = {}
