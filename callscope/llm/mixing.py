@@ -56,7 +56,7 @@ def fill(blocks: pd.DataFrame, seed: int = SEED) -> pd.DataFrame:
     """How often to take each block of one source (at most ``BLOCKS`` rows) to come near its target.
 
     Whole passes take all blocks. What remains is filled in random order with every block that
-    still fits, and with one more if that comes nearer.
+    still fits. Then one more block is taken, or one exchanged for another, if that comes nearer.
     """
     blocks = blocks.sort_values("block").reset_index(drop=True)
     words, target = blocks["words"].to_numpy(), float(blocks["target"].iloc[0])
@@ -68,9 +68,18 @@ def fill(blocks: pd.DataFrame, seed: int = SEED) -> pd.DataFrame:
             if words[i] <= rest:
                 copies[i] += 1
                 rest -= words[i]
-        left = np.flatnonzero(copies == passes)
-        if len(left) and words[left].min() < 2 * rest:
-            copies[left[words[left].argmin()]] += 1
+        out = np.flatnonzero(copies == passes)
+        out = out[np.argsort(words[out])]
+        taken = np.append(np.flatnonzero(copies > passes), -1)
+        if len(out):
+            given = np.append(words[taken[:-1]], 0)
+            above = np.minimum(np.searchsorted(words[out], given + rest), len(out) - 1)
+            pairs = [(abs(given[i] + rest - words[out[j]]), taken[i], out[j])
+                     for i in range(len(taken)) for j in {above[i], max(above[i] - 1, 0)}]
+            off, old, new = min(pairs)
+            if off < rest:
+                copies[new] += 1
+                copies[old] -= old >= 0
     return pd.DataFrame({"source": blocks["source"], "block": blocks["block"], "copies": copies})
 
 
