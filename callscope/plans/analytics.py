@@ -26,7 +26,7 @@ def _with_participants(d: MeetingData) -> DataFrame:
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, distinct meeting numbers, first and last meeting date of the final report."""
-    report = MeetingData(spark, data_dir, "table_profile").report
+    report = MeetingData(spark, data_dir, "table_profile").meetings
     day = F.to_date("start_time")
     return report.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -223,3 +223,53 @@ def participant_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame
     """Sign-ins grouped into likely persons by shared account id or hardware address."""
     d = MeetingData(spark, data_dir, "participant_identity_groups")
     return I.identity_groups(spark, d.signins)
+
+
+def slot_value_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device and client-version shares in slots 0 to 2 over all occurrences, absent sign-ins as null."""
+    d = MeetingData(spark, data_dir, "slot_value_shares")
+    every = d.listings.select("uuid", F.explode(F.array(*map(F.lit, range(3)))).alias("slot"))
+    signins = d.signins.select(
+        F.col("meeting_uuid").alias("uuid"), "slot", "device", version_major_minor(F.col("version")).alias("version")
+    )
+    values = F.array(*(F.struct(F.lit(c).alias("attribute"), F.col(c).alias("value")) for c in ("device", "version")))
+    counted = every.join(signins, ["uuid", "slot"], "left").select("slot", F.inline(values)).groupBy(
+        "attribute", "slot", "value"
+    ).agg(F.count(F.lit(1)).alias("occurrences"))
+    share = F.col("occurrences") / F.lit(d.listings.count())
+    return counted.select("attribute", "slot", "value", "occurrences", share.alias("share"))
+
+
+def attendee_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per occurrence with an attendee: how long the first one waited for the host to join."""
+    d = MeetingData(spark, data_dir, "attendee_waits")
+    host = F.col("is_host") == "Yes"
+    joins = d.signins.groupBy(F.col("meeting_uuid").alias("uuid")).agg(
+        F.count_if(~host).alias("attendees"),
+        F.min(F.when(~host, F.col("join_time"))).alias("first_attendee"),
+        F.min(F.when(host, F.col("join_time"))).alias("host_joined"),
+    ).filter("attendees > 0")
+    wait = F.floor((F.unix_micros(F.col("host_joined").cast("timestamp")) - F.unix_micros(F.col("first_attendee").cast("timestamp"))) / 1_000_000)
+    return d.listings.select("uuid", "host_id").join(joins, "uuid").select(
+        "uuid", "host_id", "first_attendee", "host_joined",
+        F.when(wait.isNotNull(), F.greatest(wait, F.lit(0))).cast("long").alias("wait_seconds"),
+    )
+
+
+#: Calendar months that the meeting service keeps records for.
+SERVICE_MONTHS = 6
+
+
+def refetch_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences whose sign-ins or quality data never landed, with the last day to ask for them."""
+    d = MeetingData(spark, data_dir, "refetch_worklist")
+    listed = d.listings.select(
+        "uuid", F.col("id").alias("meeting_id"), "host_id", "start_time",
+        F.add_months(F.to_date("start_time"), SERVICE_MONTHS).alias("last_date"),
+    )
+    missing = [
+        listed.join(d.table(table).select(F.col("meeting_uuid").alias("uuid")), "uuid", "left_anti")
+        .withColumn("endpoint", F.lit(endpoint))
+        for endpoint, table in (("participants", T.ATTENDEES), ("qos", T.QOS_MINUTES))
+    ]
+    return missing[0].union(missing[1]).select("uuid", "endpoint", "meeting_id", "host_id", "start_time", "last_date")

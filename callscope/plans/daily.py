@@ -20,6 +20,7 @@ from callscope.plans.stored import archive_series
 from callscope.plans.workspace import MeetingData
 from callscope.sources import archive as A
 from callscope.sources import tables as T
+from callscope.sources.tables import is_folder
 
 REPORT_COLUMNS = [
     "uuid", "meeting_id", "host_id", "start_time", "visit_id", "disconnections",
@@ -47,13 +48,11 @@ def median_run_date(spark: SparkSession, data_dir: str) -> dt.date:
     return dt.date(1970, 1, 1) + dt.timedelta(days=int(row["m"]))
 
 
-def narrowed(occurrences: DataFrame, upto: dt.date, after: dt.date | None = None):
-    """A table filter: landing dates in (after, upto] and only the given occurrences."""
+def narrowed(occurrences: DataFrame, upto: dt.date):
+    """A table filter: landing dates up to ``upto`` and only the given occurrences."""
 
     def restrict(name: str, df: DataFrame) -> DataFrame:
         cond = F.col("run_date") <= F.lit(upto)
-        if after is not None:
-            cond = cond & (F.col("run_date") > F.lit(after))
         df = df.filter(cond)
         key = _OCCURRENCE_KEY.get(name)
         if key is None:
@@ -69,11 +68,9 @@ def report_for(
     occurrences: DataFrame,
     upto: dt.date,
     run_dir: str,
-    lookback_days: int | None = None,
 ) -> DataFrame:
     """The meeting report of ``occurrences`` over rows landed up to ``upto``."""
-    after = upto - dt.timedelta(days=lookback_days) if lookback_days is not None else None
-    d = MeetingData(spark, data_dir, run_dir=run_dir, restrict=narrowed(occurrences, upto, after))
+    d = MeetingData(spark, data_dir, run_dir=run_dir, restrict=narrowed(occurrences, upto))
     return d.report
 
 
@@ -82,7 +79,6 @@ def daily_report_run(
     data_dir: str,
     run_date: dt.date | None = None,
     out_dir: str | None = None,
-    lookback_days: int | None = None,
 ) -> DataFrame:
     """Report partition for landing day D (default: the median listing run date).
 
@@ -101,9 +97,14 @@ def daily_report_run(
         spark, data_dir, run_dir=f"{run_dir}/archive_day",
         restrict=lambda name, df: df.filter(F.col("run_date") == F.lit(day)),
     )
+    # Slots count all series landed so far, so one that lands late keeps its place.
+    day_only.series_slots = MeetingData(
+        spark, data_dir, run_dir=f"{run_dir}/archive_slots",
+        restrict=lambda name, df: df.filter(F.col("run_date") <= F.lit(day)),
+    ).series_slots
     A.write_archive(A.archive_records(archive_series(day_only)), f"{out}/qos_archive")
 
-    report = report_for(spark, data_dir, todays, day, f"{run_dir}/work", lookback_days)
+    report = report_for(spark, data_dir, todays, day, f"{run_dir}/work")
     rows = report.select(F.lit(day).alias("report_date"), *REPORT_COLUMNS)
     T.write_table(rows, f"{out}/report", ["report_date"])
     return (
@@ -126,7 +127,7 @@ def report_upsert(
 ) -> DataFrame:
     """Merge landing day D into a report table keyed by occurrence.
 
-    The existing table (the report over rows landed before D) is stored hash-bucketed by
+    The existing table is built once, from the rows landed before D, and kept in ``out_dir``. It is stored hash-bucketed by
     ``uuid``. Occurrences with any row landed on D are recomputed from all their rows up to D;
     only the buckets holding them are rewritten (dynamic partition overwrite), so other
     buckets' files stay untouched. Returns the merged table.
@@ -136,11 +137,12 @@ def report_upsert(
     table = f"{out}/report"
     work = new_run_dir(spark, "report_upsert_work")
 
-    before = MeetingData(
-        spark, data_dir, run_dir=f"{work}/before",
-        restrict=lambda name, df: df.filter(F.col("run_date") < F.lit(day)),
-    ).report
-    T.write_table(before.select(*REPORT_COLUMNS).withColumn("bucket", _bucket("uuid", buckets)), table, ["bucket"])
+    if not is_folder(spark, table):
+        before = MeetingData(
+            spark, data_dir, run_dir=f"{work}/before",
+            restrict=lambda name, df: df.filter(F.col("run_date") < F.lit(day)),
+        ).report
+        T.write_table(before.select(*REPORT_COLUMNS).withColumn("bucket", _bucket("uuid", buckets)), table, ["bucket"])
 
     landed = [
         T.read_table(spark, data_dir, name).filter(F.col("run_date") == F.lit(day)).select(F.col(key).alias("uuid"))

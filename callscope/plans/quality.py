@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from callscope.functions import readings as R
 from callscope.functions import text as X
+from callscope.operators import features as FT
 from callscope.operators import quality as Q
 from callscope.plans.workspace import MeetingData
 from callscope.sources import tables as T
@@ -191,7 +192,7 @@ def participants_with_qos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sign-ins paired by position with quality series, unpaired ones kept on either side."""
     d = MeetingData(spark, data_dir, "participants_with_qos")
     signins = d.signins.select("meeting_uuid", "slot", "id", "is_host", F.lit(True).alias("has_signin"))
-    series = d.series_slots.select("meeting_uuid", "slot", F.lit(True).alias("has_series"))
+    series = d.reporting_slots.withColumn("has_series", F.lit(True))
     return signins.join(series, ["meeting_uuid", "slot"], "full").select(
         "meeting_uuid",
         "slot",
@@ -213,6 +214,7 @@ def slot_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             F.bool_or(F.col("participant_id").isNull()).alias("_has_null"),
         )
         .join(d.series_slots, Q.SERIES)
+        .join(d.reporting_slots, ["meeting_uuid", "slot"], "left_semi")
         .select("meeting_uuid", "slot", "_ids", "_has_null")
     )
     signins = d.signins.select("meeting_uuid", "slot", "id")
@@ -278,3 +280,47 @@ def bad_minute_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.max(F.when(F.col("bad"), F.col("_len"))), F.lit(0)).cast("long").alias("longest_bad_run"),
     )
     return per_series
+
+
+def screen_share_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per occurrence: poor screen-share series, and whether the host or an attendee had trouble.
+
+    The limits are those of the audio and video flags in the meeting report.
+    """
+    d = MeetingData(spark, data_dir, "screen_share_flags")
+    poor = d.stats.filter((F.col("media") == "as") & (F.col("poor_meeting") == 1))
+    slots = poor.groupBy("meeting_uuid", "slot").agg(
+        F.count(F.lit(1)).alias("poor"), F.bool_or(F.col("direction") == "input").alias("input")
+    )
+    host = F.coalesce(F.col("is_host") == "Yes", F.lit(False))
+    counts = (
+        slots.join(d.signins.select("meeting_uuid", "slot", "is_host"), ["meeting_uuid", "slot"], "left")
+        .groupBy(F.col("meeting_uuid").alias("uuid")).agg(
+            F.sum("poor").alias("poor"), F.bool_or(host & F.col("input")).alias("host"),
+            F.bool_or(~host & F.col("input")).alias("attendee"),
+        )
+    )
+    share_poor = F.coalesce("poor", F.lit(0)).cast("long")
+    return d.listings.select("uuid").join(counts, "uuid", "left").select(
+        "uuid", share_poor.alias("share_poor"),
+        X.flag_text(share_poor >= FT.ISSUE_MIN_SERIES).alias("share_issues"),
+        X.flag_text(share_poor >= FT.SEVERE_MIN_SERIES).alias("severe_share_issues"),
+        X.flag_text(F.col("host")).alias("host_share_issues"),
+        X.flag_text(F.col("attendee")).alias("attendee_share_issues"),
+    )
+
+
+def qos_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per metric key: the series that never report it, the evidence for dropping empty columns."""
+    minutes = T.qos_minutes(spark, data_dir)
+    groups = [f for f in minutes.schema.fields if f.dataType.typeName() == "struct"]
+    keys = {f"{g.name}_{x}": F.col(f"{g.name}.{x}") for g in groups for x in g.dataType.names}
+    filled = minutes.groupBy(*Q.SERIES).agg(*(
+        F.coalesce(F.bool_or(value != ""), F.lit(False)).alias(key) for key, value in keys.items()
+    ))
+    counts = filled.agg(F.count(F.lit(1)).alias("series"), *(F.count_if(F.col(key)).alias(key) for key in keys))
+    rows = F.array(*(F.struct(F.lit(key).alias("metric_key"), F.col(key).alias("filled")) for key in keys))
+    return counts.select("series", F.inline(rows)).select(
+        "metric_key", "series", "filled", (F.col("series") - F.col("filled")).alias("nulls"),
+        F.try_divide(F.col("series") - F.col("filled"), F.col("series")).cast("double").alias("null_share"),
+    )

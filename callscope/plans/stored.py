@@ -48,17 +48,20 @@ def archive_series(d: MeetingData) -> DataFrame:
     return _series_readings(d).join(latest, ["meeting_uuid", "slot"])
 
 
-def build_archive(d: MeetingData) -> str:
-    """Write the JSON Lines archive into the run folder; returns its path."""
-    path = d.path("qos_archive")
+def build_archive(d: MeetingData, out_dir: str | None = None) -> str:
+    """Write the JSON Lines archive below ``out_dir`` (default: the run folder); returns its path."""
+    path = f"{out_dir or d.run_dir}/qos_archive"
     A.write_archive(A.archive_records(archive_series(d)), path)
     return path
 
 
-def write_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store raw quality series as JSON records per occurrence and landing day; read back counts."""
+def write_raw_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store raw quality series as JSON records per occurrence and landing day; read back counts.
+
+    A rerun with the same ``out_dir`` replaces the landing days that it writes.
+    """
     d = MeetingData(spark, data_dir, "write_raw_archive")
-    records = A.read_archive(spark, build_archive(d))
+    records = A.read_archive(spark, build_archive(d, out_dir))
     sizes = F.aggregate(
         F.map_values("series"),
         F.lit(0).cast("long"),
@@ -111,23 +114,30 @@ def replay_qos_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- CSV exports -------------------------------------------------------------------------------
 
 
-def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the meeting report as CSV for analysts and read it back with the report's schema."""
+def export_report_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the meeting report as CSV for analysts and read it back with the report's schema.
+
+    A rerun with the same ``out_dir`` replaces the previous export.
+    """
     d = MeetingData(spark, data_dir, "export_report_csv")
     report = d.report
-    path = d.path("meeting_report_csv")
+    path = f"{out_dir or d.run_dir}/meeting_report_csv"
     C.write_csv(report, path)
     return C.read_csv(spark, path, report.schema)
 
 
-def write_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the pruned sign-in table as CSV per landing day and read it back without loss."""
+def write_report_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the pruned sign-in table as CSV per landing day and read it back without loss.
+
+    The files hold all columns; the folders repeat the landing day as ``day``. A rerun with the
+    same ``out_dir`` replaces the days that it writes.
+    """
     from callscope.plans.listings import PRUNED_SIGNIN_FIELDS
 
     d = MeetingData(spark, data_dir, "write_report_csv")
     pruned = d.table(TB.ATTENDEES).drop(*PRUNED_SIGNIN_FIELDS).distinct()
-    path = d.path("signins_csv")
-    C.write_csv(pruned, path, ["run_date"])
+    path = f"{out_dir or d.run_dir}/signins_csv"
+    C.write_csv(pruned.withColumn("day", F.col("run_date")), path, ["day"])
     return C.read_csv(spark, path, pruned.schema).select(*pruned.columns)
 
 

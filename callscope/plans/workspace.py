@@ -14,6 +14,7 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callscope.context import new_run_dir
 from callscope.operators import features as FT
@@ -101,6 +102,15 @@ class MeetingData:
         numbered = number_by_position(keys, "meeting_uuid", "page_no", "page_pos")
         return self.save(numbered, "series_slots")
 
+    @cached_property
+    def reporting_slots(self) -> DataFrame:
+        """(meeting_uuid, slot) of the series that report anything at all, blank readings included."""
+        minutes = self.table(T.QOS_MINUTES)
+        groups = [f for f in minutes.schema.fields if f.dataType.typeName() == "struct"]
+        fields = [F.col(f"{g.name}.{x}") for g in groups for x in g.dataType.names]
+        series = minutes.filter(F.coalesce(*fields).isNotNull()).select(*Q.SERIES).distinct()
+        return series.join(self.series_slots, Q.SERIES).select("meeting_uuid", "slot")
+
     @cached_property
     def admitted_keys(self) -> DataFrame:
         """(series, metric key) pairs reported in the series' first minute, with ``slot``."""

@@ -43,6 +43,14 @@ def response_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, RESPONSE_PAGES)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists, in any file system that Spark knows."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a table as Parquet, replacing what is there (dynamic partition overwrite)."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -51,6 +59,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def overwrite_partitions(rows: DataFrame, path: str, column: str, values: list) -> None:
+    """Replace the partitions ``values`` of the table at ``path`` by ``rows``, also where none are left."""
+    write_table(rows, path, [column])
+    present = {str(r[0]) for r in rows.select(column).distinct().collect()}
+    empty = rows.drop(column).filter(F.lit(False))
+    for value in values:
+        if str(value) not in present:
+            empty.write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+
 def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and read it back, cutting the lineage at a shared table."""
     write_table(df, path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from callscope.context import new_run_dir
 from callscope.operators import meetings as M
-from callscope.plans.daily import REPORT_COLUMNS, stable_dir
+from callscope.plans.daily import REPORT_COLUMNS
 from callscope.plans.workspace import MeetingData
 from callscope.sources import pages as P
 from callscope.sources import tables as T
@@ -51,10 +51,11 @@ def incremental_report(
     occurrence lands, its report row is recomputed from everything landed for it so far (the
     landed store is bucketed by occurrence, so only the touched buckets are read) and merged
     into the partitions of its old and new report date. Reading resumes from the checkpoint,
-    so a restart or a repeated run leaves the stored report unchanged.
+    so a restart or a repeated run with the same ``out_dir`` leaves the stored report
+    unchanged. Without ``out_dir`` the job starts afresh.
     """
     source = landing_dir or data_dir
-    out = out_dir or stable_dir(spark, "incremental_report", source)
+    out = out_dir or new_run_dir(spark, "incremental_report")
     store, table = f"{out}/landed", f"{out}/report"
     schemas = {n: L.landed_schema(spark, data_dir, n) for n in _REPORT_KEYS}
 
@@ -73,7 +74,7 @@ def incremental_report(
         fresh = d.report.join(report_date, "uuid").select("report_date", *REPORT_COLUMNS)
         dates = report_date.select(F.col("report_date").alias("d"))
         kept = None
-        if L._is_dir(spark, table):
+        if T.is_folder(spark, table):
             current = spark.read.parquet(table)
             dates = dates.unionByName(current.join(changed, "uuid", "left_semi").select(F.col("report_date").alias("d")))
             touched = sorted({r[0] for r in dates.distinct().collect()})
@@ -87,11 +88,11 @@ def incremental_report(
         if not touched:
             return
         rows = fresh if kept is None else kept.unionByName(fresh)
-        L.replace_partitions(spark, rows, table, "report_date", touched, f"{work}/staged")
+        L.replace_partitions(spark, rows, table, "report_date", touched, f"{out}/staged/{batch_id}")
 
     streams = {name: L.file_stream(spark, source, name, schemas[name], files_per_batch) for name in _REPORT_KEYS}
     L.run_available(L.union_sources(streams), on_batch, f"{out}/checkpoint")
-    if not L._is_dir(spark, table):
+    if not T.is_folder(spark, table):
         return spark.createDataFrame([], REPORT_SCHEMA)
     return spark.read.parquet(table).select("report_date", *REPORT_COLUMNS)
 
@@ -109,7 +110,7 @@ def stream_ingest_pages(
     from all their landed pages (exact repeats once, chain ends applied across batches).
     """
     source = landing_dir or data_dir
-    out = out_dir or stable_dir(spark, "stream_ingest_pages", source)
+    out = out_dir or new_run_dir(spark, "stream_ingest_pages")
     store, table = f"{out}/landed_pages", f"{out}/qos_series"
     schema = L.landed_schema(spark, data_dir, T.RESPONSE_PAGES)
 
@@ -122,14 +123,15 @@ def stream_ingest_pages(
             return
         pages = L.read_store(spark, store, schema, F.col("run_date").isin(*touched))
         work = new_run_dir(spark, "stream_ingest_pages_batch")
-        L.replace_partitions(spark, P.scan_qos(pages), table, "run_date", touched, f"{work}/staged")
+        L.replace_partitions(spark, P.scan_qos(pages), table, "run_date", touched, f"{out}/staged/{batch_id}")
 
     L.run_available(L.file_stream(spark, source, T.RESPONSE_PAGES, schema, files_per_batch), on_batch, f"{out}/checkpoint")
-    if not L._is_dir(spark, table):
+    if not T.is_folder(spark, table):
         return P.scan_qos(spark.createDataFrame([], schema))
     return spark.read.parquet(table).select("run_date", "meeting_uuid", "slot", "participant_id", "minutes")
 
 
+ALERT_SCHEMA = "meeting_uuid string, slot int, metric_key string, n bigint, bad_mins bigint, bad_ratio double"
 ALERT_COLUMNS = ["meeting_uuid", "slot", "metric_key", "n", "bad_mins", "bad_ratio"]
 
 
@@ -149,7 +151,7 @@ def stream_qos_flags(
     poor, and occurrences that become quarantined all end up right.
     """
     source = landing_dir or data_dir
-    out = out_dir or stable_dir(spark, "stream_qos_flags", source)
+    out = out_dir or new_run_dir(spark, "stream_qos_flags")
     store, table = f"{out}/landed_minutes", f"{out}/alerts"
     schema = L.landed_schema(spark, data_dir, T.QOS_MINUTES)
     bucket = F.pmod(F.xxhash64("meeting_uuid"), F.lit(buckets)).cast("int")
@@ -169,14 +171,16 @@ def stream_qos_flags(
         fresh = d.stats.filter(F.col("poor_meeting") == 1).select(*ALERT_COLUMNS)
         touched = sorted({r[0] for r in changed.select("bucket").distinct().collect()})
         rows = fresh
-        if L._is_dir(spark, table):
+        if T.is_folder(spark, table):
             kept = (
                 spark.read.parquet(table).filter(F.col("bucket").isin(*touched))
                 .join(changed.select("meeting_uuid"), "meeting_uuid", "left_anti")
                 .select(*ALERT_COLUMNS)
             )
             rows = kept.unionByName(fresh)
-        L.replace_partitions(spark, rows.withColumn("bucket", bucket), table, "bucket", touched, f"{work}/staged")
+        L.replace_partitions(spark, rows.withColumn("bucket", bucket), table, "bucket", touched, f"{out}/staged/{batch_id}")
 
     L.run_available(L.file_stream(spark, source, T.QOS_MINUTES, schema, files_per_batch), on_batch, f"{out}/checkpoint")
+    if not T.is_folder(spark, table):
+        return spark.createDataFrame([], ALERT_SCHEMA)
     return spark.read.parquet(table).select(*ALERT_COLUMNS)

@@ -18,31 +18,28 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from callscope.context import table_path
+from callscope.sources.tables import is_folder, overwrite_partitions
+
+
+#: Files may carry timestamps this much older than the newest one and still be read: a backfill
+#: keeps its old timestamps. Spark would skip files more than a week behind without an error.
+MAX_FILE_AGE = "36500d"
 
 
 def file_stream(spark: SparkSession, folder: str, name: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the files of table ``name`` landed in ``folder`` (``{name}.parquet`` or ``{name}/``)."""
-    reader = spark.readStream.schema(schema)
+    """Stream the files of table ``name`` landed in ``folder`` (in a folder ``{name}`` or ``{name}.parquet``, or as one file)."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true").parquet(
-        f"{folder.rstrip('/')}/{name}"
-    ) if _is_dir(spark, f"{folder.rstrip('/')}/{name}") else reader.option(
-        "pathGlobFilter", f"{name}.parquet"
-    ).parquet(folder)
-
-
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+    for landed in (f"{folder.rstrip('/')}/{name}", table_path(folder, name)):
+        if is_folder(spark, landed):
+            return reader.option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true").parquet(landed)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def landed_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
@@ -81,12 +78,11 @@ def read_store(
 ) -> DataFrame:
     """Landed rows so far (exact repeats left for the jobs to remove), optionally pruned by ``where``
     on the layout columns (``bucket`` or the ``by`` column of :func:`land`)."""
-    if not _is_dir(spark, store):
-        return spark.createDataFrame([], schema)
-    try:
-        rows = spark.read.option("basePath", store).parquet(store)
-    except AnalysisException:
+    if not is_folder(spark, store):
         return spark.createDataFrame([], schema)
+    # Named here, since a store into which only empty batches have landed has no bucket folders.
+    laid_out = StructType([*schema.fields, StructField("bucket", IntegerType())])
+    rows = spark.read.schema(laid_out).option("basePath", store).parquet(store)
     if where is not None:
         rows = rows.filter(where)
     return rows.select(*schema.fieldNames())
@@ -113,17 +109,16 @@ def replace_partitions(
 ) -> None:
     """Replace the partitions ``touched`` of ``table`` (partitioned by ``column``) with ``rows``.
 
-    ``rows`` is staged first, so the table can be read while computing it. Touched partitions
-    that end up without rows are overwritten with an empty file set.
+    The new partitions are staged first, in a folder that belongs to the batch. If a run breaks
+    off while the table is being replaced, the batch comes again and finishes from the staged
+    copy: by then the table itself may lack rows that it would be computed from.
     """
-    rows.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(table)
-    present = {r[0] for r in staged.select(column).distinct().collect()}
-    empty = staged.drop(column).filter(F.lit(False))
-    for value in touched:
-        if value not in present:
-            empty.write.mode("overwrite").parquet(f"{table}/{column}={value}")
+    if not is_folder(spark, f"{staging}/done"):
+        rows.write.mode("overwrite").parquet(f"{staging}/rows")
+        days = spark.createDataFrame([(str(v),) for v in touched], "value string")
+        days.coalesce(1).write.mode("overwrite").parquet(f"{staging}/done")
+    staged = spark.read.parquet(f"{staging}/rows")
+    overwrite_partitions(staged, table, column, [r.value for r in spark.read.parquet(f"{staging}/done").collect()])
 
 
 def prefixed(df: DataFrame, source: str) -> DataFrame:
