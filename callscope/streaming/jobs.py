@@ -75,7 +75,7 @@ def incremental_report(
         dates = report_date.select(F.col("report_date").alias("d"))
         kept = None
         if T.is_folder(spark, table):
-            current = spark.read.parquet(table)
+            current = spark.read.schema(REPORT_SCHEMA).parquet(table)
             dates = dates.unionByName(current.join(changed, "uuid", "left_semi").select(F.col("report_date").alias("d")))
             touched = sorted({r[0] for r in dates.distinct().collect()})
             kept = (
@@ -94,7 +94,7 @@ def incremental_report(
     L.run_available(L.union_sources(streams), on_batch, f"{out}/checkpoint")
     if not T.is_folder(spark, table):
         return spark.createDataFrame([], REPORT_SCHEMA)
-    return spark.read.parquet(table).select("report_date", *REPORT_COLUMNS)
+    return spark.read.schema(REPORT_SCHEMA).parquet(table).select("report_date", *REPORT_COLUMNS)
 
 
 def stream_ingest_pages(
@@ -126,9 +126,10 @@ def stream_ingest_pages(
         L.replace_partitions(spark, P.scan_qos(pages), table, "run_date", touched, f"{out}/staged/{batch_id}")
 
     L.run_available(L.file_stream(spark, source, T.RESPONSE_PAGES, schema, files_per_batch), on_batch, f"{out}/checkpoint")
+    nothing = P.scan_qos(spark.createDataFrame([], schema))
     if not T.is_folder(spark, table):
-        return P.scan_qos(spark.createDataFrame([], schema))
-    return spark.read.parquet(table).select("run_date", "meeting_uuid", "slot", "participant_id", "minutes")
+        return nothing
+    return spark.read.schema(nothing.schema).parquet(table).select("run_date", "meeting_uuid", "slot", "participant_id", "minutes")
 
 
 ALERT_SCHEMA = "meeting_uuid string, slot int, metric_key string, n bigint, bad_mins bigint, bad_ratio double"
@@ -173,7 +174,7 @@ def stream_qos_flags(
         rows = fresh
         if T.is_folder(spark, table):
             kept = (
-                spark.read.parquet(table).filter(F.col("bucket").isin(*touched))
+                spark.read.schema(f"{ALERT_SCHEMA}, bucket int").parquet(table).filter(F.col("bucket").isin(*touched))
                 .join(changed.select("meeting_uuid"), "meeting_uuid", "left_anti")
                 .select(*ALERT_COLUMNS)
             )
@@ -183,4 +184,4 @@ def stream_qos_flags(
     L.run_available(L.file_stream(spark, source, T.QOS_MINUTES, schema, files_per_batch), on_batch, f"{out}/checkpoint")
     if not T.is_folder(spark, table):
         return spark.createDataFrame([], ALERT_SCHEMA)
-    return spark.read.parquet(table).select(*ALERT_COLUMNS)
+    return spark.read.schema(f"{ALERT_SCHEMA}, bucket int").parquet(table).select(*ALERT_COLUMNS)

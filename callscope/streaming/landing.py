@@ -117,7 +117,7 @@ def replace_partitions(
         rows.write.mode("overwrite").parquet(f"{staging}/rows")
         days = spark.createDataFrame([(str(v),) for v in touched], "value string")
         days.coalesce(1).write.mode("overwrite").parquet(f"{staging}/done")
-    staged = spark.read.parquet(f"{staging}/rows")
+    staged = spark.read.schema(rows.schema).parquet(f"{staging}/rows")
     overwrite_partitions(staged, table, column, [r.value for r in spark.read.parquet(f"{staging}/done").collect()])
 
 
