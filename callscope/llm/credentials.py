@@ -37,7 +37,11 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 IDENTIFIER = re.compile(
     r"""(?ai:(?:user(?:_?name|_?id)?|login|account|client_?id|access_?key_?id))["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}"""
 )
-ENDPOINT = re.compile(r"[a-z]{2,10}://[A-Za-z0-9][^\s\"'<>]+|[a-z0-9][a-z0-9-]*(?:\.[a-z0-9-]+)+:[0-9]{2,5}")
+#: A host is only looked for where a dotted name begins, which keeps very long words cheap.
+ENDPOINT = re.compile(
+    r"""[a-z]{2,10}://[A-Za-z0-9][^\s"'<>]+"""
+    r"""|(?<![A-Za-z0-9-])(?<![A-Za-z0-9-]\.)[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+:[0-9]{2,5}"""
+)
 TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}")
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"

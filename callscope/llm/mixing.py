@@ -24,8 +24,10 @@ from callscope.sources.tables import materialize, read_table
 WEIGHTS = (5, 2, 1)
 #: A document is taken at most so many times.
 MOST_COPIES = 3
-#: Blocks per source; small enough to fill a target closely.
+#: Blocks per source, at least; small enough to fill a target closely.
 BLOCKS = 1024
+#: Documents for which a corpus gets one more block per source, so blocks don't grow with it.
+BLOCK_DOCUMENTS = 20_000
 SEED = 7
 
 
@@ -53,7 +55,7 @@ def targets(sizes: dict[str | None, int], weights: tuple[int, ...] = WEIGHTS, mo
 
 
 def fill(blocks: pd.DataFrame, seed: int = SEED) -> pd.DataFrame:
-    """How often to take each block of one source (at most ``BLOCKS`` rows) to come near its target.
+    """How often to take each block of one source to come near its target.
 
     Whole passes take all blocks. What remains is filled in random order with every block that
     still fits. Then one more block is taken, or one exchanged for another, if that comes nearer.
@@ -141,8 +143,12 @@ def plan_mix(spark: SparkSession, sized: DataFrame, shards: int, seed: int = SEE
     return sources, copies.alias("c").join(dealt.alias("d"), same).select("c.source", "block", "shard")
 
 
-def _block(doc_id: Column, text: Column, seed: int = SEED) -> Column:
-    return F.pmod(F.xxhash64(doc_id, text, F.lit(seed)), F.lit(BLOCKS)).cast("int")
+def _blocks(docs: DataFrame) -> int:
+    return max(BLOCKS, docs.count() // BLOCK_DOCUMENTS)
+
+
+def _block(doc_id: Column, text: Column, blocks: int, seed: int = SEED) -> Column:
+    return F.pmod(F.xxhash64(doc_id, text, F.lit(seed)), F.lit(blocks)).cast("int")
 
 
 def _shards(spark: SparkSession) -> int:
@@ -156,7 +162,7 @@ def mix(spark: SparkSession, docs: DataFrame) -> DataFrame:
     rows and null ids, texts and sources are treated like any others.
     """
     whole = docs.select(F.struct(*docs.columns).alias("doc"))
-    key = {"source": F.col("doc.source"), "block": _block(F.col("doc.doc_id"), F.col("doc.text"))}
+    key = {"source": F.col("doc.source"), "block": _block(F.col("doc.doc_id"), F.col("doc.text"), _blocks(docs))}
     sized = whole.select(*(c.alias(n) for n, c in key.items()), word_count(F.col("doc.text")).alias("size"))
     _, dealt = plan_mix(spark, sized, _shards(spark))
     dealt = dealt.withColumnsRenamed({"source": "_source", "block": "_block"})
@@ -171,9 +177,8 @@ def mix(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, its source's words and target, and the words that the mix takes."""
     docs = read_table(spark, data_dir, "documents")
-    sized = docs.select(
-        "doc_id", "source", _block(F.col("doc_id"), F.col("text")).alias("block"), word_count(F.col("text")).alias("size")
-    )
+    block = _block(F.col("doc_id"), F.col("text"), _blocks(docs))
+    sized = docs.select("doc_id", "source", block.alias("block"), word_count(F.col("text")).alias("size"))
     sized = materialize(spark, sized, f"{new_run_dir(spark, 'mixing')}/sized")
     sources, dealt = plan_mix(spark, sized, _shards(spark))
     copies = dealt.groupBy("source", "block").agg(F.count("*").alias("copies"))

@@ -90,7 +90,8 @@ def rules(text: Column, words: Column) -> dict[str, Column]:
     """Name -> expression that is true for a document to reject."""
     n = F.size(words)
     shouted = F.length(F.regexp_replace(text, r"[^\p{Lu}]+", ""))
-    letters = F.length(F.regexp_replace(text, r"[^\p{L}]+", ""))
+    # Vowel signs are marks: in some scripts these are as frequent as letters.
+    letters = F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", ""))
     return {
         "too_few_words": n < MIN_WORDS,
         "repeated_words": 100 * repeated_words(words) > MAX_REPEATED_PERCENT * n,

@@ -15,6 +15,7 @@ import hashlib
 import io
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -96,9 +97,8 @@ def write_archives(spark: SparkSession, pages: DataFrame, folder: str, min_bytes
     )
 
 
-def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """Headers and block of every record of an uncompressed archive."""
-    stream = io.BytesIO(data)
     while stream.readline():
         header = {}
         while (line := stream.readline().rstrip(b"\r\n")):
@@ -119,7 +119,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     def rows(contents: Iterator[tuple[bytes]]) -> Iterator[tuple]:
         for (content,) in contents:
-            for header, block in parse_records(gzip.decompress(content)):
+            for header, block in parse_records(gzip.open(io.BytesIO(content))):
                 http, _, payload = block.partition(b"\r\n\r\n")
                 revisit = header["WARC-Type"] == "revisit"
                 yield (

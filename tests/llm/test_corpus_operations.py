@@ -202,3 +202,16 @@ def test_language_model_on_held_out_texts():
     model = language_id.train([text(s) for s in labels], labels)
     assert all(model.predict(text(s))[0] == s for s in labels)
     assert model.predict(None) == model.predict("12 !") == ("und", 0.0, False)
+
+
+def test_endpoints_in_very_long_words():
+    hosts = lambda text: [m[0] for m in credentials.ENDPOINT.finditer(text)]
+    assert hosts("at db.example.org:5432, see...Cache.local:6379 or a.b") == ["db.example.org:5432", "Cache.local:6379"]
+    assert hosts("ab" * 500_000) == hosts("a." * 500_000) == []
+
+
+def test_quality_keeps_scripts_with_vowel_signs(spark):
+    syllables = [a + b for a in "कखगघचछजझटठ" for b in ("ि्", "ी", "ु", "ें", "ो", "ां")]
+    text = " ".join(a + b for a, b in zip(syllables, syllables[7:] + syllables[:7]))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert quality_rules.keep_good(spark, docs).count() == 1
