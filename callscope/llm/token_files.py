@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -36,12 +37,14 @@ MAX_BITS = 20
 SEGMENT_IDS = 1 << 18
 #: Ids between bit offsets.
 STRETCH = 256
-#: Words whose ids each task remembers.
-CACHE_WORDS = 1_000_000
+#: Pieces of words whose ids each task remembers.
+CACHE_PIECES = 1_000_000
 
-PRINTABLE = re.compile(rb"[!-~]+")
-#: The tokenizer's own split pattern for lower-case printable ASCII.
-ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+#: Texts of these characters only (ASCII and Western European letters) are split here; the
+#: tokenizer's own steps would change nothing in them but capital letters.
+WESTERN = re.compile(r"[\x00-\x7FÀ-ÖØ-öø-ÿ]*")
+#: The tokenizer's own split pattern for such texts in lower case.
+PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\x09-\x0D\x20a-z0-9ß-öø-ÿ]+")
 
 
 def read_tokenizer(folder: str | None = None) -> str:
@@ -50,42 +53,47 @@ def read_tokenizer(folder: str | None = None) -> str:
         return file.read()
 
 
-class WordEncoder:
-    """Encodes texts word by word: this tokenizer drops white space and never joins words.
+class PieceIds(dict):
+    """Ids of each piece of a word in lower case, looked up by the tokenizer's model once."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenize = tokenizer.model.tokenize
+        shown = ((c, tokenizer.pre_tokenizer.pre_tokenize_str(chr(c))) for c in range(256))
+        self.as_bytes = {c: parts[0][0] for c, parts in shown if parts}
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= CACHE_PIECES:
+            self.clear()
+        found = self.tokenize(piece.translate(self.as_bytes))
+        self[piece] = ids = array("I", [token.id for token in found]).tobytes()
+        return ids
 
-    Every distinct word is encoded once by the tokenizer's parts and then remembered.
-    """
+
+class TextEncoder:
+    """Encodes texts piece by piece: this tokenizer drops white space and never joins pieces."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.model = self.tokenizer.model
-        self.words: dict[bytes, bytes] = {}
-
-    def _ids(self, word: bytes) -> list[int]:
-        text = word.decode()
-        if "<|" in text:  # may hold a special token, which is found before anything else
-            return self.tokenizer.encode(text, add_special_tokens=False).ids
-        if PRINTABLE.fullmatch(word):
-            pieces = ASCII_PIECES.findall(text.lower())
-        else:
-            plain = self.tokenizer.normalizer.normalize_str(text)
-            pieces = [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain)]
-        return [token.id for piece in pieces for token in self.model.tokenize(piece)]
-
-    def encode(self, text: bytes) -> np.ndarray:
-        words = text.split()
-        try:
-            found = b"".join(map(self.words.__getitem__, words))
-        except KeyError:
-            if len(self.words) > CACHE_WORDS:
-                self.words.clear()
-            for word in set(words).difference(self.words):
-                self.words[word] = np.array(self._ids(word), "<u4").tobytes()
-            found = b"".join(map(self.words.__getitem__, words))
-        return np.frombuffer(found, "<u4")
-
-
-word_encoder = lru_cache(1)(WordEncoder)
+        self.pieces = PieceIds(self.tokenizer)
+
+    def _ids(self, text: str) -> bytes | None:
+        """None if the text has other characters or may hold a special token, found before all else."""
+        if "<|" in text or not (text.isascii() or WESTERN.fullmatch(text)):
+            return None
+        return b"".join(map(self.pieces.__getitem__, PIECES.findall(text.lower())))
+
+    def _word(self, word: str) -> bytes:
+        ids = self._ids(word)
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes() if ids is None else ids
+
+    def encode(self, raw: bytes) -> np.ndarray:
+        ids = self._ids(raw.decode())
+        if ids is None:
+            ids = b"".join(self._word(word.decode()) for word in raw.split())
+        return np.frombuffer(ids, "<u4")
+
+
+text_encoder = lru_cache(1)(TextEncoder)
 
 
 def code_lengths(counts: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
@@ -159,7 +167,7 @@ class HuffmanCode:
 
 def tokenise(rows: Iterator[tuple], definition: str) -> Iterator[tuple]:
     """Segments ``(block, first, doc_ids, lengths, ids)`` of sorted ``(block, doc_id, packed)`` rows."""
-    encoder = word_encoder(definition)
+    encoder = text_encoder(definition)
     pack = zstandard.ZstdCompressor(level=1).compress
     first, size, held, block = 0, 0, [], None
     end = np.array([END_ID], "<u4")

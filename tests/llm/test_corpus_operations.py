@@ -215,3 +215,12 @@ def test_quality_keeps_scripts_with_vowel_signs(spark):
     text = " ".join(a + b for a, b in zip(syllables, syllables[7:] + syllables[:7]))
     docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
     assert quality_rules.keep_good(spark, docs).count() == 1
+
+
+@pytest.mark.parametrize("text", [
+    "It's Été, naïve ÿŸ ß'LL x7 ...'re", "a\x1cb\x00 \x7f \x85c d", "İx é ½ µ ’s 你好", "a<|endoftext|>b <| c",
+])
+def test_token_ids_of_odd_characters(text):
+    definition = token_files.read_tokenizer()
+    want = Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+    assert token_files.TextEncoder(definition).encode(text.encode()).tolist() == want
