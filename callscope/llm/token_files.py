@@ -15,7 +15,7 @@ import os
 import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -37,14 +37,14 @@ MAX_BITS = 20
 SEGMENT_IDS = 1 << 18
 #: Ids between bit offsets.
 STRETCH = 256
-#: Pieces of words whose ids each task remembers.
-CACHE_PIECES = 1_000_000
+#: Words, and pieces of words, whose ids each task remembers.
+CACHE_SIZE = 1_000_000
 
-#: Texts of these characters only (ASCII and Western European letters) are split here; the
+#: Words of these characters only (ASCII and Western European letters) are split here; the
 #: tokenizer's own steps would change nothing in them but capital letters.
 WESTERN = re.compile(r"[\x00-\x7FÀ-ÖØ-öø-ÿ]*")
-#: The tokenizer's own split pattern for such texts in lower case.
-PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\x09-\x0D\x20a-z0-9ß-öø-ÿ]+")
+#: The tokenizer's own split pattern for such words in lower case.
+PIECES = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|'s|'t|'re|'ve|'m|'ll|'d|[^a-z0-9ß-öø-ÿ]+")
 
 
 def read_tokenizer(folder: str | None = None) -> str:
@@ -53,47 +53,47 @@ def read_tokenizer(folder: str | None = None) -> str:
         return file.read()
 
 
-class PieceIds(dict):
-    """Ids of each piece of a word in lower case, looked up by the tokenizer's model once."""
+class Remembered(dict):
+    """What ``find`` returned for each key; starts anew when full."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenize = tokenizer.model.tokenize
-        shown = ((c, tokenizer.pre_tokenizer.pre_tokenize_str(chr(c))) for c in range(256))
-        self.as_bytes = {c: parts[0][0] for c, parts in shown if parts}
+    def __init__(self, find: Callable):
+        self.find = find
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= CACHE_PIECES:
+    def __missing__(self, key):
+        if len(self) >= CACHE_SIZE:
             self.clear()
-        found = self.tokenize(piece.translate(self.as_bytes))
-        self[piece] = ids = array("I", [token.id for token in found]).tobytes()
-        return ids
+        self[key] = found = self.find(key)
+        return found
+
 
+class WordEncoder:
+    """Encodes texts word by word: this tokenizer drops white space and never joins words.
 
-class TextEncoder:
-    """Encodes texts piece by piece: this tokenizer drops white space and never joins pieces."""
+    Most new words are known pieces in a new combination, so pieces are remembered too.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.pieces = PieceIds(self.tokenizer)
+        self.tokenize = self.tokenizer.model.tokenize
+        shown = ((c, self.tokenizer.pre_tokenizer.pre_tokenize_str(chr(c))) for c in range(256))
+        self.as_bytes = {c: parts[0][0] for c, parts in shown if parts}
+        self.pieces, self.words = Remembered(self._piece), Remembered(self._word)
 
-    def _ids(self, text: str) -> bytes | None:
-        """None if the text has other characters or may hold a special token, found before all else."""
-        if "<|" in text or not (text.isascii() or WESTERN.fullmatch(text)):
-            return None
-        return b"".join(map(self.pieces.__getitem__, PIECES.findall(text.lower())))
+    def _piece(self, piece: str) -> bytes:
+        return array("I", [token.id for token in self.tokenize(piece.translate(self.as_bytes))]).tobytes()
 
-    def _word(self, word: str) -> bytes:
-        ids = self._ids(word)
-        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes() if ids is None else ids
+    def _word(self, word: bytes) -> bytes:
+        text = word.decode()
+        if b"<|" in word or not (text.isascii() or WESTERN.fullmatch(text)):
+            # "<|" may open a special token, which is found before anything else.
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return b"".join(map(self.pieces.__getitem__, PIECES.findall(text.lower())))
 
-    def encode(self, raw: bytes) -> np.ndarray:
-        ids = self._ids(raw.decode())
-        if ids is None:
-            ids = b"".join(self._word(word.decode()) for word in raw.split())
-        return np.frombuffer(ids, "<u4")
+    def encode(self, text: bytes) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.words.__getitem__, text.split())), "<u4")
 
 
-text_encoder = lru_cache(1)(TextEncoder)
+word_encoder = lru_cache(1)(WordEncoder)
 
 
 def code_lengths(counts: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
@@ -167,7 +167,7 @@ class HuffmanCode:
 
 def tokenise(rows: Iterator[tuple], definition: str) -> Iterator[tuple]:
     """Segments ``(block, first, doc_ids, lengths, ids)`` of sorted ``(block, doc_id, packed)`` rows."""
-    encoder = text_encoder(definition)
+    encoder = word_encoder(definition)
     pack = zstandard.ZstdCompressor(level=1).compress
     first, size, held, block = 0, 0, [], None
     end = np.array([END_ID], "<u4")

@@ -223,4 +223,4 @@ def test_quality_keeps_scripts_with_vowel_signs(spark):
 def test_token_ids_of_odd_characters(text):
     definition = token_files.read_tokenizer()
     want = Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
-    assert token_files.TextEncoder(definition).encode(text.encode()).tolist() == want
+    assert token_files.WordEncoder(definition).encode(text.encode()).tolist() == want
