@@ -68,6 +68,17 @@ CPU_RULES = (
 # Optional frame-rate rule for the spelling ``frame_rate`` used by the landed data.
 FRAME_RATE_RULES = (Rule("frame_rate", ("frame_rate",), "<", 18),)
 
+# The service's recommended ranges, for comparison with the thresholds in use: packet loss over 5%, audio
+# bitrate under 60 kbps, video bitrate under 600 kbps, latency over 150 ms, jitter over 40 ms.
+RECOMMENDED_RULES = (
+    Rule("loss", ("_loss",), ">", 5.0),
+    Rule("audio_bitrate", ("audio", "bitrate"), "<", 60),
+    Rule("video_bitrate", ("video", "bitrate"), "<", 600),
+    Rule("latency", ("latency",), ">", 150),
+    Rule("jitter", ("jitter",), ">", 40, inclusive_poor=True),
+    Rule("framerate", ("framerate",), "<", 18),
+)
+
 
 def rule_index(key: Column, rules=SERIES_RULES) -> Column:
     """0-based index of the first rule matching ``key``; null when none matches."""
@@ -153,20 +164,20 @@ def key_bounds(key: str, rules=SERIES_RULES) -> tuple[float | None, float | None
     return (rule.threshold, None) if rule.op == "<" else (None, rule.threshold)
 
 
-def bound_literals(key: str) -> list:
+def bound_literals(key: str, rule_sets=RULE_SETS) -> list:
     """Bounds of every rule set for a key known when the plan is built, as literal columns."""
     cols = []
-    for name, rules in RULE_SETS.items():
+    for name, rules in rule_sets.items():
         lo, hi = key_bounds(key, rules)
         cols.append(F.lit(lo).cast("double").alias(f"lo_{name}"))
         cols.append(F.lit(hi).cast("double").alias(f"hi_{name}"))
     return cols
 
 
-def bound_columns(key: Column) -> list:
+def bound_columns(key: Column, rule_sets=RULE_SETS) -> list:
     """Bounds of every rule set for keys known only at run time, as column expressions."""
     cols = []
-    for name, rules in RULE_SETS.items():
+    for name, rules in rule_sets.items():
         lo = hi = None
         for rule in rules:
             cond = rule.matches(key)

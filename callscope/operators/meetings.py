@@ -38,6 +38,13 @@ def latest_listing(past_meetings: DataFrame) -> DataFrame:
     )
 
 
+def latest_record(records: DataFrame) -> DataFrame:
+    """One row per non-null ``uuid`` of decoded meeting records: the first one of its latest ``run_date``."""
+    order = F.struct(-F.unix_date("run_date"), "request_user", "page_no", "page_pos")
+    rows = records.filter("uuid IS NOT NULL").groupBy("uuid")
+    return rows.agg(F.min_by(F.struct(*records.columns), order).alias("_row")).select("_row.*")
+
+
 def clean_meetings(listings: DataFrame) -> DataFrame:
     """Report shape: ``id`` as ``meeting_id``, the visit number from ``custom_keys``, no extras."""
     return listings.select(

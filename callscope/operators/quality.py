@@ -12,7 +12,7 @@ aggregate with numeric buffers only into one row per (series, metric key). Every
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,7 +27,9 @@ def group_columns(qos_minutes: DataFrame) -> list[str]:
     return [f.name for f in qos_minutes.schema.fields if isinstance(f.dataType, StructType)]
 
 
-def metric_entries(qos_minutes: DataFrame, groups: list[str] | None = None, keys=None) -> list:
+def metric_entries(
+    qos_minutes: DataFrame, groups: list[str] | None = None, keys=None, rule_sets=R.RULE_SETS
+) -> list:
     """One (metric_key, raw, rule bounds) struct per field of every group, key ``{group}_{field}``.
 
     The keys are known from the schema when the plan is built, so each key's rule bounds are
@@ -44,7 +46,7 @@ def metric_entries(qos_minutes: DataFrame, groups: list[str] | None = None, keys
                 F.struct(
                     F.lit(f"{g}_{field.name}").alias("metric_key"),
                     F.col(g).getField(field.name).cast("string").alias("raw"),
-                    *R.bound_literals(f"{g}_{field.name}"),
+                    *R.bound_literals(f"{g}_{field.name}", rule_sets),
                 )
             )
     return entries
@@ -55,13 +57,13 @@ def distinct_minutes(qos_minutes: DataFrame) -> DataFrame:
     return qos_minutes.repartition(*SERIES).distinct()
 
 
-def flatten(minutes: DataFrame, keep: list[str] | None = None, keys=None) -> DataFrame:
+def flatten(minutes: DataFrame, keep: list[str] | None = None, keys=None, rule_sets=R.RULE_SETS) -> DataFrame:
     """One row per minute, group and field with a non-null value: ``metric_key`` and ``raw``.
 
     ``keys`` (a predicate on metric keys) limits the flattened fields.
     """
     keep = keep or SERIES + ["meeting_id", "minute_no"]
-    entries = metric_entries(minutes, keys=keys)
+    entries = metric_entries(minutes, keys=keys, rule_sets=rule_sets)
     return minutes.select(*keep, F.inline(F.array(*entries))).filter(F.col("raw").isNotNull())
 
 
@@ -84,22 +86,24 @@ def flatten_some(qos_minutes: DataFrame, keys, keep: list[str] | None = None) ->
     return flatten(distinct_minutes(projected), keep)
 
 
-def summarize_samples(samples: DataFrame, series: list[str], lenient: bool = False) -> DataFrame:
+def summarize_samples(
+    samples: DataFrame, series: list[str], lenient: bool = False, rule_sets=R.RULE_SETS
+) -> DataFrame:
     """Numeric aggregates per (``series`` columns, metric key) of flattened readings.
 
     ``samples`` holds ``metric_key``, ``raw`` (null or '' for blanks), ``minute_no`` and
     ``meeting_id``, and optionally the rule bounds (``lo_*``/``hi_*``, see
     :func:`metric_entries`); without them the bounds are derived from the key. Only numeric
     buffers are used, so the aggregate stays a hash aggregate. ``lenient`` accepts decimal
-    numbers in unit readings.
+    numbers in unit readings. Each of ``rule_sets`` gives a count ``bad_{name}``.
     """
     if "lo_default" not in samples.columns:
-        samples = samples.select("*", *R.bound_columns(F.col("metric_key")))
+        samples = samples.select("*", *R.bound_columns(F.col("metric_key"), rule_sets))
     raw = F.col("raw")
     parts = R.reading_parts(raw, lenient)
     nonblank = F.coalesce(raw != F.lit(""), F.lit(False))
     valid = nonblank & parts["valid"]
-    bounds = [f"{side}_{name}" for name in R.RULE_SETS for side in ("lo", "hi")]
+    bounds = [f"{side}_{name}" for name in rule_sets for side in ("lo", "hi")]
     # Parse every reading once in a projection; the aggregate then reads plain columns
     # instead of re-evaluating the parse for each of its buffers.
     parsed = samples.select(
@@ -125,13 +129,13 @@ def summarize_samples(samples: DataFrame, series: list[str], lenient: bool = Fal
         F.min(value).alias("vmin"),
         F.max(value).alias("vmax"),
         F.sum("exact").alias("vsum"),
-        bad("default").alias("bad_default"),
-        bad("cpu").alias("bad_cpu"),
-        bad("frame").alias("bad_frame"),
+        *[bad(name).alias(f"bad_{name}") for name in rule_sets],
     )
 
 
-def summarize_series(qos_minutes: DataFrame, admit_all: bool = False, lenient: bool = False) -> DataFrame:
+def summarize_series(
+    qos_minutes: DataFrame, admit_all: bool = False, lenient: bool = False, rule_sets=R.RULE_SETS
+) -> DataFrame:
     """One row per (series, metric key) with numeric aggregates of its readings.
 
     ``first_minute`` is the key's earliest minute (blank or not); ``admitted`` tells whether the
@@ -143,13 +147,20 @@ def summarize_series(qos_minutes: DataFrame, admit_all: bool = False, lenient: b
     # Rows equal in (series, minute) are exact copies, so de-duplicating the needed columns
     # is the same as de-duplicating whole rows and shuffles fewer bytes.
     needed = qos_minutes.select(*SERIES, "meeting_id", "minute_no", *group_columns(qos_minutes))
-    summary = summarize_samples(flatten(distinct_minutes(needed)), SERIES, lenient)
-    if admit_all:
-        return summary.withColumn("admitted", F.lit(True))
-    series = Window.partitionBy(*SERIES)
-    return summary.withColumn(
-        "admitted", F.col("first_minute") == F.min("first_minute").over(series)
-    )
+    summary = summarize_samples(flatten(distinct_minutes(needed), rule_sets=rule_sets), SERIES, lenient, rule_sets)
+    return summary.withColumn("admitted", F.lit(True)) if admit_all else admit(summary, SERIES)
+
+
+def admit(summary: DataFrame, series: list[str]) -> DataFrame:
+    """``admitted``: whether the key was reported in the first minute of its series."""
+    first = F.min("first_minute").over(Window.partitionBy(*series))
+    return summary.withColumn("admitted", F.col("first_minute") == first)
+
+
+def summarize_decoded(readings: DataFrame) -> DataFrame:
+    """Summary rows from the readings of decoded response pages (meeting_uuid, slot, minute_no, metric_key, raw)."""
+    series = ["meeting_uuid", "slot"]
+    return admit(summarize_samples(readings.withColumn("meeting_id", F.lit(None).cast("long")), series), series)
 
 
 def summarize_archived(series_readings: DataFrame) -> DataFrame:
@@ -185,18 +196,23 @@ def quarantined(summary: DataFrame, lenient: bool = False) -> DataFrame:
     )
 
 
+def bad_ratio(bad_col: str) -> Column:
+    """Share of bad readings of a summary row, rounded."""
+    return R.round_2(F.col(bad_col) / F.col("n_valid"))
+
+
+def poor(bad_col: str, rules) -> Column:
+    """1 when a summary row's series is poor under the rules behind ``bad_col``, else 0; null without readings."""
+    ratio, limit = bad_ratio(bad_col), F.lit(R.POOR_RATIO)
+    over = F.when(R.poor_inclusive(F.col("metric_key"), rules), ratio >= limit).otherwise(ratio > limit)
+    return F.when(F.col("n_valid") > 0, over.cast("int"))
+
+
 def score(rows: DataFrame, bad_col: str, rules) -> DataFrame:
     """Series statistics from summary rows, using the ``bad_col`` count for the given rules."""
     key = F.col("metric_key")
     n = F.col("n_valid")
     has = n > 0
-    ratio = R.round_2(F.col(bad_col) / n)
-    poor = F.when(
-        has,
-        F.when(R.poor_inclusive(key, rules), ratio >= F.lit(R.POOR_RATIO))
-        .otherwise(ratio > F.lit(R.POOR_RATIO))
-        .cast("int"),
-    )
     return rows.select(
         "meeting_uuid",
         "meeting_id",
@@ -209,8 +225,8 @@ def score(rows: DataFrame, bad_col: str, rules) -> DataFrame:
         F.when(has, R.round_2(F.col("vsum").cast("double") / n)).alias("avg_performance"),
         F.when(has, F.col("vmax")).alias("max"),
         F.when(has, F.col(bad_col)).cast("long").alias("bad_mins"),
-        F.when(has, ratio).alias("bad_ratio"),
-        poor.alias("poor_meeting"),
+        F.when(has, bad_ratio(bad_col)).alias("bad_ratio"),
+        poor(bad_col, rules).alias("poor_meeting"),
     )
 
 
@@ -222,10 +238,14 @@ def default_scored(summary: DataFrame) -> DataFrame:
     )
 
 
+def accepted(summary: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Summary rows to score by default, those of quarantined occurrences left out."""
+    return default_scored(summary).join(quarantine.select("meeting_uuid"), "meeting_uuid", "left_anti")
+
+
 def series_stats(summary: DataFrame, quarantine: DataFrame) -> DataFrame:
     """Default statistics per (occurrence, slot, key), quarantined occurrences left out."""
-    rows = default_scored(summary).join(quarantine.select("meeting_uuid"), "meeting_uuid", "left_anti")
-    return score(rows, "bad_default", R.SERIES_RULES)
+    return score(accepted(summary, quarantine), "bad_default", R.SERIES_RULES)
 
 
 def optional_stats(summary: DataFrame, quarantine: DataFrame, contains: str, bad_col: str, rules) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callscope.functions import readings as R
@@ -324,3 +327,34 @@ def qos_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "metric_key", "series", "filled", (F.col("series") - F.col("filled")).alias("nulls"),
         F.try_divide(F.col("series") - F.col("filled"), F.col("series")).cast("double").alias("null_share"),
     )
+
+
+def recommended_range_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences flagged under the thresholds in use, the service's recommended ranges, and both.
+
+    One pass over the readings counts the bad ones under either set of rules.
+    """
+    scorings = {"current": ("bad_default", R.SERIES_RULES), "recommended": ("bad_recommended", R.RECOMMENDED_RULES)}
+    d = MeetingData(
+        spark, data_dir, "recommended_range_impact", rule_sets=R.RULE_SETS | {"recommended": R.RECOMMENDED_RULES}
+    )
+    media = ("audio", "video")
+    levels = {"issues": FT.ISSUE_MIN_SERIES, "severe": FT.SEVERE_MIN_SERIES}
+    poor = Q.accepted(d.series_summary, d.quarantine).groupBy(F.col("meeting_uuid").alias("uuid")).agg(*(
+        F.count_if((Q.poor(*scoring) == 1) & F.col("metric_key").contains(m)).alias(f"{m}_{name}")
+        for m in media for name, scoring in scorings.items()
+    ))
+
+    def flagged(m: str, least: int, *names: str) -> Column:
+        return F.count_if(reduce(and_, (F.col(f"{m}_{name}") >= least for name in names)))
+
+    occurrences = d.listings.select("uuid").join(poor, "uuid", "left").na.fill(0)
+    rows = [
+        F.struct(
+            F.lit(m).alias("media"), F.lit(level).alias("level"), F.count(F.lit(1)).alias("occurrences"),
+            flagged(m, least, "current").alias("current"), flagged(m, least, "recommended").alias("recommended"),
+            flagged(m, least, *scorings).alias("both"),
+        )
+        for m in media for level, least in levels.items()
+    ]
+    return occurrences.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 
 from callscope.functions.text import flag_text
 from callscope.operators import features as FT
+from callscope.operators import meetings as M
+from callscope.operators import quality as Q
 from callscope.operators import signins as S
 from callscope.plans.workspace import MeetingData
+from callscope.sources import pages as P
+from callscope.sources import tables as T
 
 
 def meeting_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,3 +113,28 @@ def meetings_with_participants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences with their sign-ins; an occurrence without sign-ins keeps one null row."""
     d = MeetingData(spark, data_dir, "meetings_with_participants")
     return S.attach_signins(d.meetings, d.signins)
+
+
+def report_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The meeting report straight from the landed response pages.
+
+    Each occurrence is reported from the latest landing day of its listing, of its sign-ins and of
+    its quality series. Stores the decoded sign-ins and series before they are scored, the failed
+    and incomplete requests, and the report.
+    """
+    d = MeetingData(spark, data_dir, "report_from_pages")
+    pages = d.table(T.RESPONSE_PAGES)
+    d.save(P.rejected_requests(pages), "rejected_requests")
+    signins = d.save(P.scan_participants(pages), "decoded_signins")
+    series = d.save(P.decode_qos(pages), "decoded_series")
+    d.listings = d.save(M.latest_record(P.meeting_records(pages)), "meetings_latest_run")
+    d.signins = S.with_host_flag(S.with_connection_failure(_latest_landing(signins)), d.listings)
+    readings = P.series_readings(_latest_landing(series))
+    d.series_summary = d.save(Q.summarize_decoded(readings), "series_summary")
+    return d.report
+
+
+def _latest_landing(rows: DataFrame) -> DataFrame:
+    """The rows of each occurrence that landed on its latest day."""
+    latest = rows.groupBy("meeting_uuid").agg(F.max("run_date").alias("run_date"))
+    return rows.join(latest, ["meeting_uuid", "run_date"], "left_semi")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.context import new_run_dir
+from callscope.functions import readings as R
 from callscope.operators import features as FT
 from callscope.operators import meetings as M
 from callscope.operators import quality as Q
@@ -38,12 +39,13 @@ class MeetingData:
         reader: Callable[[str], DataFrame] | None = None,
         admit_all: bool = False,
         lenient: bool = False,
+        rule_sets: dict[str, tuple] = R.RULE_SETS,
     ):
         """``restrict(name, df)`` narrows each landed table (for example to a landing window);
         ``reader(name)`` replaces the Parquet reader (for example to read a landed store).
         ``admit_all`` scores metric keys first seen after a series' first minute too;
         ``lenient`` accepts decimal unit readings and drops unparseable readings instead of
-        quarantining their occurrence."""
+        quarantining their occurrence. ``rule_sets`` are the rules whose bad readings are counted."""
         self.spark = spark
         self.data_dir = data_dir
         self.run_dir = run_dir or new_run_dir(spark, job)
@@ -51,6 +53,7 @@ class MeetingData:
         self.reader = reader
         self.admit_all = admit_all
         self.lenient = lenient
+        self.rule_sets = rule_sets
 
     def path(self, name: str) -> str:
         return f"{self.run_dir}/{name}"
@@ -88,7 +91,7 @@ class MeetingData:
     @cached_property
     def series_summary(self) -> DataFrame:
         """Per (series, metric key) summary with ``slot``."""
-        summary = Q.summarize_series(self.table(T.QOS_MINUTES), self.admit_all, self.lenient)
+        summary = Q.summarize_series(self.table(T.QOS_MINUTES), self.admit_all, self.lenient, self.rule_sets)
         raw = self.save(summary, "series_summary")
         return raw.join(self.series_slots, Q.SERIES)
 
