@@ -5,6 +5,8 @@ Each constant states in plain SQL what the matching job in :mod:`callscope.plans
 own names. The test suite runs them with DuckDB and compares results with the Spark jobs.
 """
 
+from callscope.plans.ingest_sql import CHAINS, SCAN_MEETINGS
+
 # Metric groups of the per-minute table and their fields.
 QOS_GROUPS = {
     "audio_input": ("bitrate", "latency", "jitter", "avg_loss", "max_loss"),
@@ -46,7 +48,7 @@ signin_hosts AS (
   FROM signins s LEFT JOIN latest l ON l.uuid = s.meeting_uuid
 )"""
 
-SAMPLES = f"""
+LANDED_SAMPLES = f"""
 qm AS (SELECT DISTINCT * FROM qos_minutes),
 series_slots AS (
   SELECT meeting_uuid, page_no, page_pos,
@@ -59,7 +61,9 @@ samples AS (
   FROM (SELECT meeting_uuid, meeting_id, page_no, page_pos, minute_no, date_time, {_FIELDS} FROM qm)
        UNPIVOT (raw FOR metric_key IN ({_KEYS})) u
   JOIN series_slots ss USING (meeting_uuid, page_no, page_pos)
-),
+)"""
+
+SCORING = """
 key_first AS (
   SELECT meeting_uuid, slot, metric_key, min(minute_no) AS first_minute FROM samples GROUP BY ALL
 ),
@@ -139,6 +143,8 @@ qos_stats AS (
   FROM stat_parts p
 )"""
 
+SAMPLES = f"{LANDED_SAMPLES}, {SCORING}"
+
 OCCURRENCE_FLAGS = """
 paired AS (
   SELECT q.*, coalesce(h.is_host, 'No') AS side_is_host
@@ -161,8 +167,7 @@ disc AS (
 
 _YES = "CASE WHEN coalesce({c}, false) THEN 'Yes' ELSE 'No' END"
 
-MEETING_REPORT = f"""
-WITH {LATEST_LISTING}, {SIGNINS}, {SAMPLES}, {OCCURRENCE_FLAGS}
+_REPORT_ROWS = f"""
 SELECT m.uuid, m.meeting_id, m.host_id, m.user_name, m.user_email, m.start_time, m.end_time,
        m.duration, m.total_minutes, m.participants_count, m.visit_id,
        coalesce(d.disconnections, 0)::BIGINT AS disconnections,
@@ -179,6 +184,95 @@ LEFT JOIN disc d ON d.meeting_uuid = m.uuid
 LEFT JOIN flags f ON f.meeting_uuid = m.uuid
 """
 
+MEETING_REPORT = f"WITH {LATEST_LISTING}, {SIGNINS}, {SAMPLES}, {OCCURRENCE_FLAGS} {_REPORT_ROWS}"
+
+_PARTICIPANT = '{"participants": [{"id": "VARCHAR", "leave_reason": "VARCHAR", "user_qos": ["JSON"]}]}'
+
+# The landed tables as far as the report reads them, taken from the response pages instead.
+PAGE_TABLES = f"""
+{CHAINS},
+meeting_arrays AS (
+  SELECT run_date, request_key, page_no, json_transform(body, '{{"meetings": [{{"uuid": "VARCHAR", "user_name": "VARCHAR", "user_email": "VARCHAR"}}]}}').meetings AS arr
+  FROM counted WHERE endpoint = 'meetings'
+),
+people AS (
+  SELECT run_date, request_key AS request_user, page_no, (generate_subscripts(arr, 1) - 1)::INTEGER AS page_pos,
+         unnest(arr).user_name AS user_name, unnest(arr).user_email AS user_email
+  FROM meeting_arrays
+),
+latest AS (
+  SELECT * FROM ({SCAN_MEETINGS}) JOIN people USING (run_date, request_user, page_no, page_pos)
+  WHERE uuid IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY run_date DESC, request_user, page_no, page_pos) = 1
+),
+meetings AS (SELECT *, id AS meeting_id FROM latest),
+records AS (
+  SELECT endpoint, run_date, request_key AS meeting_uuid, page_no, generate_subscripts(arr, 1) AS pos, unnest(arr) AS p
+  FROM (SELECT *, json_transform(body, '{_PARTICIPANT}').participants AS arr FROM counted
+        WHERE endpoint IN ('participants', 'qos'))
+),
+numbered AS (
+  SELECT *, (row_number() OVER (PARTITION BY endpoint, meeting_uuid ORDER BY page_no, pos) - 1)::INTEGER AS slot
+  FROM (SELECT * FROM records QUALIFY run_date = max(run_date) OVER (PARTITION BY endpoint, meeting_uuid))
+),
+signins AS (
+  SELECT meeting_uuid, slot, nullif(p.id, '') AS id, contains(p.leave_reason, 'disconnected')::INTEGER AS connection_failure
+  FROM numbered WHERE endpoint = 'participants'
+),
+signin_hosts AS (
+  SELECT s.*, CASE WHEN s.id = l.host_id THEN 'Yes' ELSE 'No' END AS is_host
+  FROM signins s LEFT JOIN latest l ON l.uuid = s.meeting_uuid
+),
+minutes AS (
+  SELECT meeting_uuid, slot, generate_subscripts(p.user_qos, 1) - 1 AS minute_no, unnest(p.user_qos) AS minute
+  FROM numbered WHERE endpoint = 'qos'
+),
+metric_groups AS (
+  SELECT meeting_uuid, slot, minute_no, grp, json_extract(minute, '/' || grp) AS fields
+  FROM (SELECT *, unnest(json_keys(minute)) AS grp FROM minutes)
+),
+samples AS (
+  SELECT meeting_uuid, NULL::BIGINT AS meeting_id, slot, minute_no, grp || '_' || field AS metric_key,
+         json_extract_string(fields, '/' || field) AS raw
+  FROM (SELECT *, unnest(json_keys(fields)) AS field FROM metric_groups WHERE json_type(fields) = 'OBJECT')
+  WHERE json_extract_string(fields, '/' || field) IS NOT NULL
+)"""
+
+REPORT_FROM_PAGES = f"WITH {PAGE_TABLES}, {SCORING}, {OCCURRENCE_FLAGS} {_REPORT_ROWS}"
+
+RECOMMENDED_RANGE_IMPACT = f"""
+WITH {LATEST_LISTING}, {SAMPLES},
+recommended AS (
+  SELECT k.meeting_uuid, k.slot, k.metric_key, k.rule, count(r.value) AS n,
+         count(*) FILTER (WHERE CASE k.rule
+             WHEN 'loss' THEN r.value > 5 WHEN 'audio_bitrate' THEN r.value < 60
+             WHEN 'video_bitrate' THEN r.value < 600 WHEN 'latency' THEN r.value > 150
+             WHEN 'jitter' THEN r.value > 40 WHEN 'framerate' THEN r.value < 18 END) AS bad
+  FROM scored_keys k JOIN reading_values r USING (meeting_uuid, slot, metric_key)
+  WHERE k.rule IS NOT NULL
+  GROUP BY ALL
+),
+poor AS (
+  SELECT meeting_uuid, metric_key, 'current' AS scoring FROM qos_stats WHERE poor_meeting = 1
+  UNION ALL
+  SELECT meeting_uuid, metric_key, 'recommended' FROM recommended
+  WHERE round_even(bad / n * 100, 0) / 100 > 0.4 OR (rule = 'jitter' AND round_even(bad / n * 100, 0) / 100 = 0.4)
+),
+rows_wanted AS (
+  SELECT * FROM (VALUES ('audio'), ('video')) m(media), (VALUES ('issues', 2), ('severe', 5)) l(level, least_series)
+),
+counts AS (
+  SELECT w.media, w.level, w.least_series, l.uuid,
+         count(*) FILTER (WHERE p.scoring = 'current') >= w.least_series AS current,
+         count(*) FILTER (WHERE p.scoring = 'recommended') >= w.least_series AS recommended
+  FROM rows_wanted w CROSS JOIN latest l LEFT JOIN poor p ON p.meeting_uuid = l.uuid AND contains(p.metric_key, w.media)
+  GROUP BY w.media, w.level, w.least_series, l.uuid
+)
+SELECT media, level, count(*) AS occurrences, count(*) FILTER (WHERE current) AS current,
+       count(*) FILTER (WHERE recommended) AS recommended, count(*) FILTER (WHERE current AND recommended) AS "both"
+FROM counts GROUP BY media, level
+"""
+
 QOS_STATS = f"WITH {SAMPLES} SELECT * FROM qos_stats"
 
 QOS_QUARANTINE = f"WITH {SAMPLES} SELECT meeting_uuid, bad_readings::BIGINT AS bad_readings, example FROM quarantine"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from callscope.operators import quality as Q
 from callscope.plans import report
 from callscope.plans.workspace import MeetingData
+from callscope.sources import pages as P
 from callscope.sources import tables as T
 from helpers import data_dir
 
@@ -30,6 +31,22 @@ def test_series_summary_is_a_hash_aggregate_after_one_series_shuffle(spark):
     assert plan.count("Exchange hashpartitioning(meeting_uuid") == 1
 
 
+def test_page_bodies_are_shuffled_once_and_never_a_key(spark):
+    names = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")
+    before = [spark.conf.get(name) for name in names]
+    try:
+        for name, value in zip(names, ("-1", "false")):
+            spark.conf.set(name, value)
+        pages = T.response_pages(spark, data_dir("sf0.001"))
+        series, chains = _plan(P.scan_qos(pages)), _plan(P.page_chains(pages))
+    finally:
+        for name, value in zip(names, before):
+            spark.conf.set(name, value)
+    shuffles = [line for line in series.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 3 and not any("body" in line for line in shuffles)
+    assert chains.count("Exchange hashpartitioning") == 1
+
+
 def test_scan_reads_only_needed_columns(spark):
     d = MeetingData(spark, data_dir("sf0.001"), "plan-check")
     plan = d.table(T.QOS_MINUTES).select("meeting_uuid", "page_no", "page_pos").distinct()
