@@ -15,7 +15,7 @@ import re
 from collections import Counter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.context import new_run_dir
@@ -76,34 +76,32 @@ def weak_parts(text: str) -> list[tuple[str, int, int]]:
 def link_parts(parts: DataFrame) -> DataFrame:
     """The ``parts`` (``text_key``, ``kind``, ``start``, ``end``) that complement each other.
 
-    An interval join over scopes: every part asks, for the scope-sized bin it lies in and the two
-    beside it, how near the parts of each other kind come. Only the outermost ends per kind and
-    bin matter for that, so a bin full of parts joins as one row. A secret needs an identifier
-    and an endpoint in reach; these need a linked secret in reach.
+    An interval join over scopes: every part lies in all scope-sized bins that it covers, and asks
+    the bins from ``REACH`` before its start to ``REACH`` behind its end how near the parts of each
+    other kind come. Only the outermost ends per kind and bin matter for that, so a bin full of
+    parts joins as one row. A secret needs an identifier and an endpoint in reach; these need a
+    linked secret in reach.
     """
-    bin_of = F.floor(F.col("start") / REACH).cast("int")
+    part = ["text_key", "kind", "start", "end"]
+    bin_of = lambda place: F.floor(place / REACH).cast("int")
 
-    def edges(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("text_key", F.col("bin").alias("at"), F.col("kind").alias("other")).agg(
-            F.min("start").alias("low"), F.max("end").alias("high")
-        )
+    def bins(margin: int) -> Column:
+        return F.explode(F.sequence(bin_of(F.col("start") - margin), bin_of(F.col("end") + margin)))
 
     def near(rows: DataFrame, others: DataFrame) -> DataFrame:
         """``rows`` with ``kinds``: the kinds of ``others`` that come within reach."""
-        asked = rows.withColumn("at", F.explode(F.array(F.col("bin") - 1, F.col("bin"), F.col("bin") + 1)))
-        gap = (
-            F.when(F.col("at") < F.col("bin"), F.col("start") - F.col("high"))
-            .when(F.col("at") > F.col("bin"), F.col("low") - F.col("end")).otherwise(0)
+        edges = others.withColumn("at", bins(0)).groupBy("text_key", "at", F.col("kind").alias("other")).agg(
+            F.min("start").alias("low"), F.max("end").alias("high")
         )
+        gap = F.greatest(F.col("low") - F.col("end"), F.col("start") - F.col("high"))
         return (
-            asked.join(edges(others), ["text_key", "at"]).filter(gap <= REACH)
-            .groupBy("text_key", "kind", "start", "end", "bin").agg(F.collect_set("other").alias("kinds"))
+            rows.withColumn("at", bins(REACH)).join(edges, ["text_key", "at"]).filter(gap <= REACH)
+            .groupBy(*part).agg(F.collect_set("other").alias("kinds"))
         )
 
-    parts = parts.withColumn("bin", bin_of)
     secrets, rest = parts.filter("kind = 'secret'"), parts.filter("kind != 'secret'")
-    linked = near(secrets, rest).filter(F.size("kinds") == 2).drop("kinds")
-    return linked.union(near(rest, linked).drop("kinds")).select("text_key", "kind", "start", "end").distinct()
+    linked = near(secrets, rest).filter(F.size("kinds") == 2).select(*part)
+    return linked.union(near(rest, linked).select(*part)).distinct()
 
 
 def scan(docs: DataFrame, columns: str = "doc_id long") -> DataFrame:

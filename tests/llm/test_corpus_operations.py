@@ -116,6 +116,25 @@ def test_certain_secrets_and_linked_ones(spark):
     assert clean[(4, "[secret] and token: ab")] == clean[(5, "[secret] [secret]")] == clean[(6, None)] == 1
 
 
+def test_parts_are_linked_by_their_true_distance(spark):
+    rng = random.Random(2)
+    rows = [("far", "identifier", 600, 610), ("far", "endpoint", 350, 410), ("far", "secret", 800, 830),
+            ("long", "identifier", 0, 10), ("long", "secret", 20, 1300), ("long", "endpoint", 1301, 1330),
+            ("inside", "endpoint", 0, 5000), ("inside", "secret", 2500, 2530), ("inside", "identifier", 2931, 2940)]
+    for key in range(40):
+        for kind in ("identifier", "endpoint", "secret") * 2:
+            start = rng.randrange(3000)
+            rows.append((str(key), kind, start, start + rng.choice([10, 30, 900])))
+    near = lambda a, b: a[0] == b[0] and max(a[2] - b[3], b[2] - a[3]) <= credentials.REACH
+    secrets = {a for a in rows if a[1] == "secret" and len({b[1] for b in rows if near(a, b)} - {"secret"}) == 2}
+    want = secrets | {a for a in rows if a[1] != "secret" and any(near(a, b) for b in secrets)}
+    assert {r[0] for r in rows[:6]} <= {r[0] for r in want} and "inside" not in {r[0] for r in want}
+    for front in (0, 130, 399):
+        moved = [(k, kind, a + front, b + front) for k, kind, a, b in rows]
+        found = credentials.link_parts(spark.createDataFrame(moved, "text_key string, kind string, start int, end int"))
+        assert {(k, kind, a - front, b - front) for k, kind, a, b in found.collect()} == want
+
+
 def test_mix_meets_targets(spark, folder):
     found = mixing.mixed_documents(spark, folder).collect()
     assert sorted(map(tuple, found), key=str) == sorted(map(tuple, mixing.mixed_documents(spark, folder).collect()), key=str)
