@@ -42,7 +42,12 @@ ENDPOINT = re.compile(
     r"""[a-z]{2,10}://[A-Za-z0-9][^\s"'<>]+"""
     r"""|(?<![A-Za-z0-9-])(?<![A-Za-z0-9-]\.)[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+:[0-9]{2,5}"""
 )
-TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}")
+#: Scheme, user-info, host and path, rest of a URL. A password may hold slashes, unlike what follows a port.
+URL = re.compile(r"([a-z]+://)((?:[^/?#]*|[^/?#@:]*:(?![0-9]{2,5}/)[^?#@]*)@)?([^?#]*)(.*)")
+#: At least 20 characters; plus signs and slashes may be escaped as in URLs.
+TOKEN = re.compile(
+    r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_%-]{20})(?:[A-Za-z0-9+/_-]++|%2[BFbf])++(?<=[A-Za-z0-9+/_%-]{20})"
+)
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
@@ -55,22 +60,39 @@ def certain_spans(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda s: (s[1], CERTAIN.index(s[0])))
 
 
+def is_mixed(token: str) -> bool:
+    """Digits, small and capital letters together."""
+    return bool(re.search("[0-9]", token) and re.search("[a-z]", token) and re.search("[A-Z]", token))
+
+
 def looks_random(token: str) -> bool:
     """Digits, small and capital letters together, spread over many different characters."""
-    if not (re.search("[0-9]", token) and re.search("[a-z]", token) and re.search("[A-Z]", token)):
-        return False
     n = len(token)
-    return -sum(c / n * math.log2(c / n) for c in Counter(token).values()) >= MIN_ENTROPY
+    return is_mixed(token) and -sum(c / n * math.log2(c / n) for c in Counter(token).values()) >= MIN_ENTROPY
+
+
+def without_address(endpoint: str) -> str:
+    """``endpoint`` with blanks for all but its user-info, query and fragment, which may hold secrets."""
+    url = URL.fullmatch(endpoint)
+    if not url:
+        return " " * len(endpoint)
+    scheme, user, address, rest = url.groups("")
+    return " " * len(scheme) + user + " " * len(address) + rest
 
 
 def weak_parts(text: str) -> list[tuple[str, int, int]]:
-    """Identifiers, endpoints and random-looking tokens, none of which is telling alone."""
-    if not any(looks_random(m[0]) for m in TOKEN.finditer(text)):
+    """Identifiers, endpoints and random-looking tokens, none of which is telling alone.
+
+    A token may lie inside an endpoint, but not in its host or path.
+    """
+    if not any(is_mixed(m[0]) for m in TOKEN.finditer(text)):
+        return []
+    apart = ENDPOINT.sub(lambda m: without_address(m[0]), text)
+    secrets = [("secret", *m.span()) for m in TOKEN.finditer(apart) if looks_random(m[0])]
+    if not secrets:
         return []
     found = [("identifier", *m.span()) for p in (IDENTIFIER, ACCESS) for m in p.finditer(text)]
-    found += [("endpoint", *m.span()) for m in ENDPOINT.finditer(text)]
-    apart = ENDPOINT.sub(lambda m: " " * len(m[0]), text)
-    return found + [("secret", *m.span()) for m in TOKEN.finditer(apart) if looks_random(m[0])]
+    return found + [("endpoint", *m.span()) for m in ENDPOINT.finditer(text)] + secrets
 
 
 def link_parts(parts: DataFrame) -> DataFrame:

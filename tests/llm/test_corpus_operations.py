@@ -135,6 +135,22 @@ def test_parts_are_linked_by_their_true_distance(spark):
         assert {(k, kind, a - front, b - front) for k, kind, a, b in found.collect()} == want
 
 
+def test_secrets_inside_endpoints(spark):
+    # Made-up credentials.
+    token = "q9Zr4TmX81LwVb6KsPf3Yd7HcN"
+    urls = [
+        "postgres://bob:{}@db.example.com:5432/x", "https://{}@db.example.com/x", "https://db.example.com/x?page=2&sig={}&z=1",
+        "postgres://bob:ab/{}@db.example.com:5432/x", "https://db.example.com/x?sig={}%2Fa", "https://db.example.com:8080/{}/@x",
+    ]
+    docs = spark.createDataFrame([(i, f"login: bob {u.format(token)}") for i, u in enumerate(urls)], "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in credentials.redact(spark, docs).collect()}
+    assert [clean[i].removeprefix("login: bob ") for i in range(6)] == [
+        *(u.format("[secret]") for u in urls[:3]), "postgres://bob:[secret]@db.example.com:5432/x",
+        "https://db.example.com/x?sig=[secret]", urls[5].format(token),
+    ]
+    assert credentials.weak_parts(urls[0].format(token)) == [("endpoint", 0, 63), ("secret", 15, 41)]
+
+
 def test_mix_meets_targets(spark, folder):
     found = mixing.mixed_documents(spark, folder).collect()
     assert sorted(map(tuple, found), key=str) == sorted(map(tuple, mixing.mixed_documents(spark, folder).collect()), key=str)
