@@ -1,9 +1,10 @@
 """Threshold-scaled document fingerprints.
 
 The fingerprint of a text keeps every word-shingle hash below a fixed fraction of the hash range,
-so its size follows the text. Fingerprints of texts of very unequal length stay comparable, and
-the fingerprint of a union is the union of fingerprints. The smallest hash is always kept, so a
-text with words never has an empty fingerprint.
+so its size follows the text. Where these are few, it keeps the smallest ``LEAST`` hashes: a text
+with fewer has all of them in its fingerprint, and two such texts compare exactly. Two
+fingerprints are compared over the part of the hash range that both cover, so texts of very
+unequal length stay comparable. The fingerprint of a union follows from the fingerprints.
 """
 
 from __future__ import annotations
@@ -20,32 +21,53 @@ from callscope.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 #: One hash in so many is kept.
-SCALE = 8
+SCALE = 2
+#: Hashes that are kept at least, if the text has as many.
+LEAST = 64
+
+
+def _keep(hashes: np.ndarray, scale: int) -> np.ndarray:
+    return hashes[: max(int(np.searchsorted(hashes, np.uint64((1 << 64) // scale))), LEAST)]
 
 
 def sketch(text: bytes, shingle_words: int = SHINGLE_WORDS, scale: int = SCALE) -> np.ndarray:
     """Sorted distinct kept hashes of a UTF-8 text; empty for a text without words."""
-    hashes = np.unique(shingle_hashes(text.split(), shingle_words))
-    kept = hashes[: np.searchsorted(hashes, np.uint64((1 << 64) // scale))]
-    return kept if len(kept) else hashes[:1]
+    return _keep(np.unique(shingle_hashes(text.split(), shingle_words)), scale)
 
 
 def merge(a: np.ndarray, b: np.ndarray, scale: int = SCALE) -> np.ndarray:
     """The fingerprint of both texts' shingles together."""
-    both = np.union1d(a, b)
-    kept = both[: np.searchsorted(both, np.uint64((1 << 64) // scale))]
-    return kept if len(kept) else both[:1]
+    return _keep(np.union1d(a, b), scale)
+
+
+def _covered(a: np.ndarray, scale: int) -> int:
+    """The fingerprint holds all hashes of its text up to this one."""
+    return (1 << 64) - 1 if len(a) < LEAST else max((1 << 64) // scale - 1, int(a[-1]))
 
 
-def likeness(a: np.ndarray, b: np.ndarray) -> float:
+def _comparable(a: np.ndarray, b: np.ndarray, scale: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of both fingerprints in the range that both cover."""
+    last = np.uint64(min(_covered(a, scale), _covered(b, scale)))
+    return a[: np.searchsorted(a, last, "right")], b[: np.searchsorted(b, last, "right")]
+
+
+def likeness(a: np.ndarray, b: np.ndarray, scale: int = SCALE) -> float:
     """Estimated share of common shingles among all of both texts; 1 for two texts without words."""
+    a, b = _comparable(a, b, scale)
     common = len(np.intersect1d(a, b, assume_unique=True))
     return common / (len(a) + len(b) - common) if len(a) or len(b) else 1.0
 
 
-def containment(a: np.ndarray, b: np.ndarray) -> float:
-    """Estimated share of the first text's shingles that the second holds; 1 if it has none."""
-    return len(np.intersect1d(a, b, assume_unique=True)) / len(a) if len(a) else 1.0
+def containment(a: np.ndarray, b: np.ndarray, scale: int = SCALE) -> float | None:
+    """Estimated share of the first text's shingles that the second holds; 1 if it has none.
+
+    None if it can't be told: a text of very few shingles may have none in the range that the
+    fingerprint of a long text covers.
+    """
+    if not len(a):
+        return 1.0
+    a, b = _comparable(a, b, scale)
+    return len(np.intersect1d(a, b, assume_unique=True)) / len(a) if len(a) else None
 
 
 def to_text(a: np.ndarray) -> str:

@@ -220,6 +220,25 @@ def test_fingerprints_of_edited_and_next_texts(spark, folder):
     assert sketches.merge(a, b).tolist() == both.tolist() == sketches.from_text(sketches.to_text(both)).tolist()
 
 
+def test_fingerprints_of_short_texts():
+    rng = random.Random(3)
+    shingles = lambda words: {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))}
+    inside, halves, exact = [], [], []
+    for n in [*range(10, 61)] * 4:
+        words = [str(rng.random()) for _ in range(3000)]
+        short, edited = words[:n], words[: n - n // 4] + words[-(n // 4) :]
+        a, b, long = (sketches.sketch(" ".join(w).encode()) for w in (short, edited, words))
+        common = len(shingles(short) & shingles(edited))
+        assert sketches.likeness(a, b) == common / len(shingles(short) | shingles(edited)) > 0
+        assert sketches.containment(a, b) == common / len(shingles(short))
+        inside.append(sketches.containment(a, long))
+        half = short + [str(rng.random()) for _ in range(n)]
+        halves.append(sketches.containment(sketches.sketch(" ".join(half).encode()), long))
+        exact.append(len(shingles(short)) / len(shingles(half)))
+    assert set(inside) <= {1.0, None} and inside.count(None) <= 4
+    assert abs(np.mean(halves) - np.mean(exact)) < 0.03
+
+
 def test_archives_round_trip(spark, folder):
     sha1 = lambda t: base64.b32encode(hashlib.sha1(t.encode()).digest()).decode()
     row = lambda page, text, original=None: (page, len(text.encode()), sha1(text), "revisit" if original else "response", original)
