@@ -31,14 +31,13 @@ MAX_ERROR = 0.01
 #: Characters handled at a time, so a very long text needs little memory.
 SLICE = 1 << 20
 
-_LETTERS = np.array([chr(c).isalpha() for c in range(1 << 16)])
+_LETTERS = np.array([chr(c).isalpha() for c in range(0x110000)])
 
 
 def subwords(text: str) -> np.ndarray:
     """Embedding numbers of the two- and three-character runs of a text's words."""
     codes = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
-    letter = (codes >= 1 << 16) | _LETTERS[np.minimum(codes, (1 << 16) - 1)]
-    codes = np.concatenate([[0], np.where(letter, codes, 0), [0]]).astype(np.uint32)
+    codes = np.concatenate([[0], np.where(_LETTERS[codes], codes, 0), [0]]).astype(np.uint32)
     letter = codes > 0
     first = codes * np.uint32(0x9E3779B1)
     two = (first[:-1] ^ codes[1:]) * np.uint32(0x85EBCA6B)

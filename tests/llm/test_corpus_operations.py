@@ -256,6 +256,7 @@ def test_language_model_on_held_out_texts():
     model = language_id.train([text(s) for s in labels], labels)
     assert all(model.predict(text(s))[0] == s for s in labels)
     assert model.predict(None) == model.predict("12 !") == ("und", 0.0, False)
+    assert model.predict("😀 🎉🎉 12 𝟙") == ("und", 0.0, False) and model.predict("𠀀𠀁")[0] != "und"
 
 
 def test_endpoints_in_very_long_words():
