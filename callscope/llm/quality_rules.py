@@ -24,6 +24,12 @@ MAX_REPEATED_PERCENT = 50
 #: Documents on which the costs and rejections of the rules are estimated.
 SAMPLE_ROWS = 1000
 
+#: Scripts that put no spaces between words, so that a run between spaces is a phrase or a sentence.
+UNSPACED = "".join(rf"\p{{Is{name}}}" for name in (
+    "Han", "Hiragana", "Katakana", "Bopomofo", "Yi", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan",
+    "Javanese", "Balinese", "Tai_Tham", "New_Tai_Lue",
+))
+
 GAP = r"[\x20\x09-\x0D]+"
 
 
@@ -92,12 +98,15 @@ def rules(text: Column, words: Column) -> dict[str, Column]:
     shouted = F.length(F.regexp_replace(text, r"[^\p{Lu}]+", ""))
     # Vowel signs are marks: in some scripts these are as frequent as letters.
     letters = F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", ""))
+    unspaced = F.length(F.regexp_replace(text, rf"[^{UNSPACED}]+", ""))
     return {
         "too_few_words": n < MIN_WORDS,
         "repeated_words": 100 * repeated_words(words) > MAX_REPEATED_PERCENT * n,
         "many_symbols": 5 * symbol_count(text) > n,
         "repeated_lines": 2 * repeated_lines(text) > F.size(F.split(text, "\n")),
-        "odd_word_length": ~word_chars(words).between(2 * n, 15 * n),
+        "odd_word_length": bind(word_chars(words), lambda chars: (
+            (chars < 2 * n) | ((chars > 15 * n) & (2 * unspaced <= letters))
+        )),
         "mostly_capitals": 2 * shouted > letters,
         "few_letters": 2 * letters < word_chars(words),
     }

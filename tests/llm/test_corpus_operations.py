@@ -272,6 +272,14 @@ def test_quality_keeps_scripts_with_vowel_signs(spark):
     assert quality_rules.keep_good(spark, docs).count() == 1
 
 
+def test_quality_keeps_scripts_without_spaces(spark):
+    rng = random.Random(5)
+    alphabets = [[chr(c) for c in range(*r)] for r in ((0x4E00, 0x9000), (0x3042, 0x3094), (0x0E01, 0x0E2F), (0x61, 0x7B))]
+    rows = [(i, " ".join("".join(rng.choices(a, k=30)) for _ in range(60))) for i, a in enumerate(alphabets)]
+    kept = quality_rules.keep_good(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in kept) == [0, 1, 2]
+
+
 @pytest.mark.parametrize("text", [
     "It's Été, naïve ÿŸ ß'LL x7 ...'re", "a\x1cb\x00 \x7f \x85c d", "İx é ½ µ ’s 你好", "a<|endoftext|>b <| c",
 ])
