@@ -64,18 +64,27 @@ def repeated_words(words: Column) -> Column:
 
     Each window becomes one number: its hash in the upper bits, its position in the lower ones
     (just as many as the text needs). Sorting brings equal windows together without comparing
-    pairs, so the cost grows with n log n. Two different windows of an n-word text pass for
-    equal with a chance below n^3 / 2^64.
+    pairs, so the cost grows with n log n. Different windows can share the upper bits, so those
+    that look equal are sorted once more by their words.
     """
     zero, three = F.lit(0).cast("long"), F.lit(3).cast("long")
 
+    def window(place: Column) -> Column:
+        three_words = F.struct(*(F.get(words, place.cast("int") + i).alias(f"word_{i}") for i in range(3)))
+        return F.struct(three_words.alias("words"), place.alias("place"))
+
     def covered(hashes: Column, room: Column) -> Column:
         same = lambda a, b: F.coalesce(a.bitwiseAND(-room) == b, F.lit(False))
         keys = F.sort_array(F.transform(hashes, lambda x, i: x.bitwiseAND(-room).bitwiseOR(i.cast("long"))))
         twice = bind(keys, lambda k: F.filter(k, lambda x, i: bind(x.bitwiseAND(-room), lambda y: (
             same(F.get(k, i + 1), y) | same(F.get(k, i - 1), y)
         ))))
-        places = F.sort_array(F.transform(twice, lambda x: x.bitwiseAND(room - 1)))
+        alike = F.sort_array(F.transform(twice, lambda x: bind(x.bitwiseAND(room - 1), window)))
+        equal = lambda a, b: F.coalesce(a["words"] == b["words"], F.lit(False))
+        places = F.sort_array(F.transform(
+            bind(alike, lambda k: F.filter(k, lambda x, i: equal(F.get(k, i + 1), x) | equal(F.get(k, i - 1), x))),
+            lambda x: x["place"],
+        ))
         reach = bind(places, lambda p: F.transform(
             p, lambda x, i: F.least(three, F.coalesce(F.get(p, i + 1) - x, three))
         ))

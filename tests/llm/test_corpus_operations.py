@@ -14,6 +14,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from callscope.llm import (
@@ -78,6 +79,14 @@ def test_quality_measures(spark, folder):
         assert not (r.base_failed and r.kept)
 
 
+def test_windows_with_like_hashes_are_no_repeats(spark):
+    # The hashes of "46680567 a b" and "67079856 a b" differ in their last 15 bits only.
+    fill = [f"w{i}" for i in range(17000)]
+    text = " ".join(["46680567 a b", *fill[:9000], "x y z", *fill[9000:], "67079856 a b . x y z"])
+    docs = spark.createDataFrame([(text,)], "text string").select(quality_rules.words_of(F.col("text")).alias("words"))
+    assert docs.select(quality_rules.repeated_words(F.col("words"))).first()[0] == measures(text)[4] == 6
+
+
 def test_quality_verdict_does_not_depend_on_rule_order(spark):
     clean = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(80))
     rows = [(1, clean, "x"), (2, clean.upper(), "x"), (3, clean.replace(" ", "$$$ "), "x"), (4, None, "x"), (5, "short", "x")]
