@@ -72,17 +72,22 @@ def write_raw_archive(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
-def read_qos_archive(spark: SparkSession, data_dir: str, legacy: bool = False) -> DataFrame:
-    """Load the stored archive (line-per-record, or the legacy whole-file copy) into reading series."""
+def read_qos_archive(spark: SparkSession, data_dir: str, legacy: bool | None = None) -> DataFrame:
+    """Load the stored archive into reading series.
+
+    By default both forms are written and read, line-per-record and the legacy whole-file copy, and
+    every series found in either is returned once. ``legacy`` restricts the result to one form.
+    """
     d = MeetingData(spark, data_dir, "read_qos_archive")
     path = build_archive(d)
-    if legacy:
-        legacy_path = d.path("qos_archive_legacy")
-        A.write_legacy_archive(A.read_archive(spark, path), legacy_path)
-        records = A.read_legacy_archive(spark, legacy_path)
-    else:
-        records = A.read_archive(spark, path)
-    return A.record_series(records).select("meeting_uuid", "slot", "metric_key", "readings")
+    series = lambda records: A.record_series(records).select("meeting_uuid", "slot", "metric_key", "readings")
+    lines = series(A.read_archive(spark, path))
+    if legacy is False:
+        return lines
+    legacy_path = d.path("qos_archive_legacy")
+    A.write_legacy_archive(A.read_archive(spark, path), legacy_path)
+    copy = series(A.read_legacy_archive(spark, legacy_path))
+    return copy if legacy else lines.union(copy).distinct()
 
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,6 +115,18 @@ def test_archive_forms_and_replay_agree(spark):
     assert_same(stored.replay_qos_archive(spark, folder), duck(folder), stored_sql.REPLAY_QOS_ARCHIVE)
 
 
+def test_archive_is_read_in_both_forms(spark, monkeypatch):
+    from callscope.plans import stored
+
+    copies, write = [], A.write_legacy_archive
+    monkeypatch.setattr(A, "write_legacy_archive", lambda records, path: (copies.append(path), write(records, path)))
+    folder = data_dir("odd")
+    both = stored.read_qos_archive(spark, folder)
+    assert rows_of_spark(both) == rows_of_spark(stored.read_qos_archive(spark, folder, legacy=False))
+    sizes = [len(json.loads(r.value)) for r in spark.read.text(copies[0], wholetext=True).collect()]
+    assert len(copies) == 1 and len(sizes) > 1 and max(sizes) <= 128
+
+
 def test_file_manifest_covers_every_landing_day(spark):
     from callscope.plans import stored
 
