@@ -38,8 +38,8 @@ SPACE = "▁"
 CHUNK = 1 << 16
 #: Chunks whose maps are composed together at first; a Spark string holds fewer such runs than 2 ** 10.
 RUN = 1 << 10
-#: A process that holds so many states starts afresh (about half a kilobyte each).
-MAX_STATES = 500_000
+#: A process that holds so many states starts afresh (about a kilobyte each).
+MAX_STATES = 300_000
 TOKEN_LIMIT = 4096
 
 
@@ -49,6 +49,12 @@ def read_model(folder: str | None = None) -> bytes:
         return file.read()
 
 
+class Node(dict):
+    """Next nodes by character, and under ``""`` the piece that ends here. Every node is a key of its own."""
+
+    __hash__, __eq__ = object.__hash__, object.__eq__
+
+
 class State(dict):
     """Next states by character.
 
@@ -79,12 +85,12 @@ class TokenCounter:
             self.library.id_to_piece(i): self.library.get_score(i) for i in pieces if not any(f(i) for f in special)
         }
         self.longest = max(map(len, self.score))
-        self.tree: dict = {}
+        self.tree = Node()
         for piece in self.score:
             # Pieces of several spaces only join what is left over in the end, see `spaces`.
             if not piece.startswith(SPACE * 2) and self.merged(piece) == [piece]:
-                reduce(lambda node, char: node.setdefault(char, {}), piece, self.tree)[""] = piece
-        self.apart = lru_cache(1 << 20)(lambda a, b: self.merged(a + b) == [a, b])
+                reduce(lambda node, char: node.setdefault(char, Node()), piece, self.tree)[""] = piece
+        self.apart = lru_cache(1 << 18)(lambda a, b: self.merged(a + b) == [a, b])
         self.spaces = lru_cache(1 << 10)(lambda n: len(self.library.encode(SPACE * (n - 1))) if n > 1 else n)
         self.restart()
 
@@ -92,7 +98,7 @@ class TokenCounter:
         self.states: dict[tuple, State] = {}
         self.build = self.follow
         self.start = self.state(0, None, (), False)
-        self.word = self.state(1, SPACE, ((self.tree.get(SPACE, {}), None, -1, False),), True)
+        self.word = self.state(1, SPACE, ((self.tree.get(SPACE, Node()), None, -1, False),), True)
 
     def merged(self, text: str) -> list[str]:
         """The tokens of a short text, by joining the best pair again and again (the leftmost of equals)."""
@@ -105,7 +111,7 @@ class TokenCounter:
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
 
     def state(self, gain: int, token: str | None, unfinished: tuple, lone: bool) -> State:
-        key = (gain, token, lone, tuple((id(node), *rest) for node, *rest in unfinished))
+        key = (gain, token, lone, unfinished)
         found = self.states.get(key)
         if found is None:
             self.states[key] = found = State()
