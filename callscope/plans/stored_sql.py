@@ -32,13 +32,13 @@ stored AS (
 SELECT run_date, meeting_uuid, count(DISTINCT slot) AS series, sum(readings)::BIGINT AS readings
 FROM stored GROUP BY run_date, meeting_uuid"""
 
-_REPORT_COLS = """uuid, meeting_id, host_id, start_time, visit_id, disconnections, audio_issues,
+_MERGED_COLS = """uuid, meeting_id, host_id, start_time, visit_id, disconnections, audio_issues,
        severe_audio_issues, host_audio_issues, attendee_audio_issues, video_issues,
        severe_video_issues, host_video_issues, attendee_video_issues"""
 
 INCREMENTAL_REPORT = f"""WITH rep AS ({MEETING_REPORT}),
 lat AS (SELECT uuid, max(run_date) AS report_date FROM past_meetings GROUP BY uuid)
-SELECT report_date, {_REPORT_COLS} FROM rep JOIN lat USING (uuid)"""
+SELECT lat.report_date, rep.* FROM rep JOIN lat USING (uuid)"""
 
 STREAM_QOS_FLAGS = f"""WITH {SAMPLES}
 SELECT meeting_uuid, slot, metric_key, n, bad_mins, bad_ratio FROM qos_stats WHERE poor_meeting = 1"""
@@ -65,6 +65,6 @@ qos_cut AS (SELECT * FROM qos_minutes WHERE run_date {op} (SELECT d FROM day)){b
 DAILY_REPORT_RUN = f"""WITH rep AS ({_report_upto("<=")}),
 lat AS (SELECT uuid, max(run_date) AS m FROM past_meetings
         WHERE run_date <= {_MEDIAN_DAY} GROUP BY uuid)
-SELECT m AS report_date, {_REPORT_COLS} FROM rep JOIN lat USING (uuid) WHERE m = {_MEDIAN_DAY}"""
+SELECT lat.m AS report_date, rep.* FROM rep JOIN lat USING (uuid) WHERE m = {_MEDIAN_DAY}"""
 
-REPORT_UPSERT = f"SELECT {_REPORT_COLS} FROM ({_report_upto('<=')})"
+REPORT_UPSERT = f"SELECT {_MERGED_COLS} FROM ({_report_upto('<=')})"

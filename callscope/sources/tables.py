@@ -43,30 +43,56 @@ def response_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, RESPONSE_PAGES)
 
 
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop path and its file system, whichever of those that Spark knows."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path, fs = _file_system(spark, path)
+    return fs.exists(hadoop_path)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a folder exists, in any file system that Spark knows."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+    hadoop_path, fs = _file_system(spark, path)
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a table as Parquet, replacing what is there (dynamic partition overwrite)."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def list_folder(spark: SparkSession, path: str) -> set[str]:
+    """Names of the files and folders directly in a folder; none if there is no such folder."""
+    hadoop_path, fs = _file_system(spark, path)
+    return {status.getPath().getName() for status in fs.listStatus(hadoop_path)} if fs.exists(hadoop_path) else set()
 
 
-def overwrite_partitions(rows: DataFrame, path: str, column: str, values: list) -> None:
-    """Replace the partitions ``values`` of the table at ``path`` by ``rows``, also where none are left."""
-    write_table(rows, path, [column])
-    present = {str(r[0]) for r in rows.select(column).distinct().collect()}
-    empty = rows.drop(column).filter(F.lit(False))
-    for value in values:
-        if str(value) not in present:
-            empty.write.mode("overwrite").parquet(f"{path}/{column}={value}")
+def write_table(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, file_format: str = "parquet", **options: str
+) -> None:
+    """Write a table, replacing what is there (of a partitioned one, only the partitions that have rows)."""
+    writer = df.write.format(file_format).options(partitionOverwriteMode="dynamic", **options).mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
+
+
+def overwrite_partitions(
+    rows: DataFrame, path: str, column: str, values: list, file_format: str = "parquet", **options: str
+) -> None:
+    """Replace the partitions ``values`` of the table at ``path`` by ``rows``, also where none are left.
+
+    ``rows`` are written once. A partition that existed before and still holds the same files got no
+    rows, so it is emptied. A table without any rows gets one empty partition, so that it has a schema.
+    """
+    spark = rows.sparkSession
+    folders = {f"{column}={value}" for value in values}
+    before = {folder: list_folder(spark, f"{path}/{folder}") for folder in folders & list_folder(spark, path)}
+    write_table(rows, path, [column], file_format, **options)
+    stale = [folder for folder, files in before.items() if files == list_folder(spark, f"{path}/{folder}")]
+    if not any(name.startswith(f"{column}=") for name in list_folder(spark, path)):
+        stale = sorted(folders)[:1]
+    for folder in stale:
+        write_table(spark.createDataFrame([], rows.drop(column).schema), f"{path}/{folder}", None, file_format)
 
 
 def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

@@ -2,42 +2,26 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from callscope.context import new_run_dir
-from callscope.operators import meetings as M
-from callscope.plans.daily import REPORT_COLUMNS
+from callscope.plans.daily import REPORT_COLUMNS, REPORT_SCHEMA
 from callscope.plans.workspace import MeetingData
 from callscope.sources import pages as P
 from callscope.sources import tables as T
+from callscope.sources.versions import VersionedTable
 from callscope.streaming import landing as L
 
-REPORT_SCHEMA = (
-    "report_date date, uuid string, meeting_id bigint, host_id string, start_time timestamp_ntz, "
-    "visit_id bigint, disconnections bigint, audio_issues string, severe_audio_issues string, "
-    "host_audio_issues string, attendee_audio_issues string, video_issues string, "
-    "severe_video_issues string, host_video_issues string, attendee_video_issues string"
-)
-
 _REPORT_KEYS = {T.PAST_MEETINGS: "uuid", T.ATTENDEES: "meeting_uuid", T.QOS_MINUTES: "meeting_uuid"}
 
 
-def _store_reader(spark: SparkSession, store: str, schemas: dict, buckets: list[int] | None = None):
-    where = F.col("bucket").isin(*buckets) if buckets is not None else None
-    return lambda name: L.read_store(spark, f"{store}/{name}", schemas[name], where)
-
-
-def _occurrence_filter(occurrences: DataFrame):
-    def restrict(name: str, df: DataFrame) -> DataFrame:
-        key = _REPORT_KEYS.get(name)
-        if key is None:
-            return df
-        return df.join(occurrences.select(F.col("uuid").alias(key)), key, "left_semi")
-
-    return restrict
-
-
 def incremental_report(
     spark: SparkSession,
     data_dir: str,
@@ -48,53 +32,55 @@ def incremental_report(
     """Stream landed listings, sign-ins and samples into a report partitioned by report date.
 
     ``report_date`` is the occurrence's latest listing run date. Whenever any row of an
-    occurrence lands, its report row is recomputed from everything landed for it so far (the
-    landed store is bucketed by occurrence, so only the touched buckets are read) and merged
-    into the partitions of its old and new report date. Reading resumes from the checkpoint,
-    so a restart or a repeated run with the same ``out_dir`` leaves the stored report
+    occurrence lands, its report row is recomputed from everything landed for it so far, read from
+    the days on which its rows landed. The new rows form a version of the report; at the end of the
+    run the partitions of their old and new report dates are replaced. Reading resumes from the
+    checkpoint, so a restart or a repeated run with the same ``out_dir`` leaves the stored report
     unchanged. Without ``out_dir`` the job starts afresh.
     """
     source = landing_dir or data_dir
     out = out_dir or new_run_dir(spark, "incremental_report")
-    store, table = f"{out}/landed", f"{out}/report"
     schemas = {n: L.landed_schema(spark, data_dir, n) for n in _REPORT_KEYS}
+    store = L.LandedStore(spark, f"{out}/landed", _REPORT_KEYS, schemas)
+    schema = StructType.fromDDL(f"report_date date, {REPORT_SCHEMA}")
+    report = VersionedTable(spark, f"{out}/report_versions", schema, ["uuid"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        parts = {name: L.split_source(batch, name, schemas[name]) for name in _REPORT_KEYS}
-        for name, rows in parts.items():
-            L.land(rows, f"{store}/{name}", batch_id, key=_REPORT_KEYS[name])
-        work = new_run_dir(spark, "incremental_report_batch")
-        keys = [rows.select(F.col(_REPORT_KEYS[name]).alias("uuid")) for name, rows in parts.items()]
-        changed = T.materialize(spark, keys[0].unionByName(keys[1]).unionByName(keys[2]).distinct(), f"{work}/changed")
-        reader = _store_reader(spark, store, schemas, L.buckets_of(changed, "uuid"))
-        scoped = _occurrence_filter(changed)
-        listings = M.latest_listing(scoped(T.PAST_MEETINGS, reader(T.PAST_MEETINGS)).select("uuid", "run_date"))
-        report_date = T.materialize(spark, listings.withColumnRenamed("run_date", "report_date"), f"{work}/dates")
-        d = MeetingData(spark, data_dir, run_dir=f"{work}/report", restrict=scoped, reader=reader)
-        fresh = d.report.join(report_date, "uuid").select("report_date", *REPORT_COLUMNS)
-        dates = report_date.select(F.col("report_date").alias("d"))
-        kept = None
-        if T.is_folder(spark, table):
-            current = spark.read.schema(REPORT_SCHEMA).parquet(table)
-            dates = dates.unionByName(current.join(changed, "uuid", "left_semi").select(F.col("report_date").alias("d")))
-            touched = sorted({r[0] for r in dates.distinct().collect()})
-            kept = (
-                current.filter(F.col("report_date").isin(*touched))
-                .join(changed, "uuid", "left_anti")
-                .select("report_date", *REPORT_COLUMNS)
-            )
-        else:
-            touched = sorted({r[0] for r in dates.distinct().collect()})
-        if not touched:
-            return
-        rows = fresh if kept is None else kept.unionByName(fresh)
-        L.replace_partitions(spark, rows, table, "report_date", touched, f"{out}/staged/{batch_id}")
+        changed = store.land(batch_id, {name: L.split_source(batch, name, schemas[name]) for name in _REPORT_KEYS})
+        d = MeetingData(spark, data_dir, "incremental_report_batch", reader=store.reader(changed))
+        dates = d.listings.select("uuid", F.col("run_date").alias("report_date"))
+        report.add(batch_id, d.report.join(dates, "uuid"), changed.select(F.col("key").alias("uuid")))
 
     streams = {name: L.file_stream(spark, source, name, schemas[name], files_per_batch) for name in _REPORT_KEYS}
     L.run_available(L.union_sources(streams), on_batch, f"{out}/checkpoint")
-    if not T.is_folder(spark, table):
-        return spark.createDataFrame([], REPORT_SCHEMA)
-    return spark.read.schema(REPORT_SCHEMA).parquet(table).select("report_date", *REPORT_COLUMNS)
+    report.publish(f"{out}/report", "report_date")
+    if not T.is_folder(spark, f"{out}/report"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{out}/report").select("report_date", *REPORT_COLUMNS)
+
+
+SERIES_ROWS = "run_date date, meeting_uuid string, slot int, participant_id string, minutes int"
+
+
+def request_series(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """All quality series of a request whenever one of its pages lands.
+
+    The state holds what the rows need of each page landed so far: whether it ends the chain, and its
+    series' participants and minutes. A request without series gives one row with no slot.
+    """
+    pages = json.loads(state.get[0]) if state.exists else {}
+    for batch in batches:
+        for number, is_last, series in zip(batch["page_no"], batch["is_last"], batch["series"]):
+            pages.setdefault(str(number), [bool(is_last), json.loads(series)])
+    state.update((json.dumps(pages),))
+    end = min((int(n) for n, (is_last, _) in pages.items() if is_last), default=None)
+    kept = sorted(int(n) for n in pages if end is None or int(n) <= end)
+    series = (one for n in kept for one in pages[str(n)][1])
+    found = [(slot, one.get("id"), max(one["minutes"], 0)) for slot, one in enumerate(series)]
+    rows = pd.DataFrame(found or [(None, None, None)], columns=["slot", "participant_id", "minutes"])
+    yield rows.astype({"slot": "Int32", "minutes": "Int32"}).assign(run_date=key[0], meeting_uuid=key[1])[
+        ["run_date", "meeting_uuid", "slot", "participant_id", "minutes"]
+    ]
 
 
 def stream_ingest_pages(
@@ -106,34 +92,29 @@ def stream_ingest_pages(
 ) -> DataFrame:
     """Decode quality pages as they land into per-series rows, partitioned by run date.
 
-    Each batch's pages join the landed store; the run dates it touches are decoded again
-    from all their landed pages (exact repeats once, chain ends applied across batches).
+    Every page is decoded once. What chains need to know of earlier pages is kept as state per request,
+    so a page that ends a chain, fills a gap or comes again corrects the rows of its request alone.
     """
     source = landing_dir or data_dir
     out = out_dir or new_run_dir(spark, "stream_ingest_pages")
-    store, table = f"{out}/landed_pages", f"{out}/qos_series"
     schema = L.landed_schema(spark, data_dir, T.RESPONSE_PAGES)
+    table = VersionedTable(
+        spark, f"{out}/qos_series", StructType.fromDDL(SERIES_ROWS), ["run_date", "meeting_uuid"], ["run_date"]
+    )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        L.land(batch, store, batch_id, by="run_date")
-        touched = sorted(
-            {r[0] for r in batch.filter(F.col("endpoint") == "qos").select("run_date").distinct().collect()}
-        )
-        if not touched:
-            return
-        pages = L.read_store(spark, store, schema, F.col("run_date").isin(*touched))
-        work = new_run_dir(spark, "stream_ingest_pages_batch")
-        L.replace_partitions(spark, P.scan_qos(pages), table, "run_date", touched, f"{out}/staged/{batch_id}")
-
-    L.run_available(L.file_stream(spark, source, T.RESPONSE_PAGES, schema, files_per_batch), on_batch, f"{out}/checkpoint")
-    nothing = P.scan_qos(spark.createDataFrame([], schema))
-    if not T.is_folder(spark, table):
-        return nothing
-    return spark.read.schema(nothing.schema).parquet(table).select("run_date", "meeting_uuid", "slot", "participant_id", "minutes")
+        rows = T.materialize(spark, batch, f"{new_run_dir(spark, 'stream_ingest_pages_batch')}/rows")
+        table.add(batch_id, rows.filter("slot IS NOT NULL"), rows.select(*table.key).distinct())
+
+    pages = L.file_stream(spark, source, T.RESPONSE_PAGES, schema, files_per_batch)
+    requests = P.series_of_pages(pages).groupBy("run_date", "request_key").applyInPandasWithState(
+        request_series, SERIES_ROWS, "pages string", "update", GroupStateTimeout.NoTimeout
+    )
+    L.run_available(requests, on_batch, f"{out}/checkpoint", "update")
+    return table.read()
 
 
 ALERT_SCHEMA = "meeting_uuid string, slot int, metric_key string, n bigint, bad_mins bigint, bad_ratio double"
-ALERT_COLUMNS = ["meeting_uuid", "slot", "metric_key", "n", "bad_mins", "bad_ratio"]
 
 
 def stream_qos_flags(
@@ -142,46 +123,25 @@ def stream_qos_flags(
     landing_dir: str | None = None,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
-    buckets: int = 64,
 ) -> DataFrame:
     """Keep the current set of poor-series alerts while quality samples stream in.
 
-    The alert table is bucketed by a hash of the occurrence. Each batch recomputes the series
-    statistics of the occurrences it touches from all their landed samples and replaces
-    their alerts in the touched buckets, so late or repeated samples, alerts that stop being
-    poor, and occurrences that become quarantined all end up right.
+    Each batch recomputes the series statistics of the occurrences it touches from all their landed
+    samples, and their alerts replace earlier ones. So late or repeated samples, alerts that stop
+    being poor, and occurrences that become quarantined all end up right.
     """
     source = landing_dir or data_dir
     out = out_dir or new_run_dir(spark, "stream_qos_flags")
-    store, table = f"{out}/landed_minutes", f"{out}/alerts"
-    schema = L.landed_schema(spark, data_dir, T.QOS_MINUTES)
-    bucket = F.pmod(F.xxhash64("meeting_uuid"), F.lit(buckets)).cast("int")
+    schemas = {T.QOS_MINUTES: L.landed_schema(spark, data_dir, T.QOS_MINUTES)}
+    store = L.LandedStore(spark, f"{out}/landed", {T.QOS_MINUTES: "meeting_uuid"}, schemas)
+    alerts = VersionedTable(spark, f"{out}/alerts", StructType.fromDDL(ALERT_SCHEMA), ["meeting_uuid"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        L.land(batch, store, batch_id, key="meeting_uuid")
-        work = new_run_dir(spark, "stream_qos_flags_batch")
-        changed = T.materialize(
-            spark, batch.select("meeting_uuid").distinct().withColumn("bucket", bucket), f"{work}/changed"
-        )
-        scope = changed.select(F.col("meeting_uuid").alias("uuid"))
-        in_buckets = F.col("bucket").isin(*L.buckets_of(changed, "meeting_uuid"))
-        d = MeetingData(
-            spark, data_dir, run_dir=f"{work}/stats", restrict=_occurrence_filter(scope),
-            reader=lambda name: L.read_store(spark, store, schema, in_buckets),
-        )
-        fresh = d.stats.filter(F.col("poor_meeting") == 1).select(*ALERT_COLUMNS)
-        touched = sorted({r[0] for r in changed.select("bucket").distinct().collect()})
-        rows = fresh
-        if T.is_folder(spark, table):
-            kept = (
-                spark.read.schema(f"{ALERT_SCHEMA}, bucket int").parquet(table).filter(F.col("bucket").isin(*touched))
-                .join(changed.select("meeting_uuid"), "meeting_uuid", "left_anti")
-                .select(*ALERT_COLUMNS)
-            )
-            rows = kept.unionByName(fresh)
-        L.replace_partitions(spark, rows.withColumn("bucket", bucket), table, "bucket", touched, f"{out}/staged/{batch_id}")
-
-    L.run_available(L.file_stream(spark, source, T.QOS_MINUTES, schema, files_per_batch), on_batch, f"{out}/checkpoint")
-    if not T.is_folder(spark, table):
-        return spark.createDataFrame([], ALERT_SCHEMA)
-    return spark.read.schema(f"{ALERT_SCHEMA}, bucket int").parquet(table).select(*ALERT_COLUMNS)
+        changed = store.land(batch_id, {T.QOS_MINUTES: batch})
+        d = MeetingData(spark, data_dir, "stream_qos_flags_batch", reader=store.reader(changed))
+        poor = d.stats.filter(F.col("poor_meeting") == 1).select(*alerts.schema.fieldNames())
+        alerts.add(batch_id, poor, changed.select(F.col("key").alias("meeting_uuid")))
+
+    stream = L.file_stream(spark, source, T.QOS_MINUTES, schemas[T.QOS_MINUTES], files_per_batch)
+    L.run_available(stream, on_batch, f"{out}/checkpoint")
+    return alerts.read()

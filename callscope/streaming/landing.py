@@ -6,12 +6,12 @@ resumes without loss or double counting). In ``foreachBatch`` a micro-batch is
 
 1. landed: its rows are written to a store folder named by the batch id (overwrite), so a
    batch replayed after a failure replaces its own earlier copy instead of adding to it;
-2. scoped: the keys it touches (occurrences, requests) are collected as a small table;
-3. recomputed: the affected output partitions are rebuilt from the whole landed store and
-   replaced with dynamic partition overwrite.
+2. scoped: the keys it touches are listed, and the store's index tells the days they landed on;
+3. recomputed: the results of these keys are rebuilt from those days and added to the output as a
+   version of their rows (see :mod:`callscope.sources.versions`).
 
-No keyed state is kept in the stream: repeated or late rows simply land again, and the
-recomputation from the de-duplicated store makes their effect idempotent.
+Repeated or late rows simply land again, and the recomputation from the de-duplicated store makes
+their effect idempotent.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from callscope.context import table_path
-from callscope.sources.tables import is_folder, overwrite_partitions
+from callscope.sources.tables import is_folder
 
 
 #: Files may carry timestamps this much older than the newest one and still be read: a backfill
@@ -46,57 +46,72 @@ def landed_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
     return spark.read.parquet(table_path(data_dir, name)).schema
 
 
-STORE_BUCKETS = 64
+#: Hash values of a landed store's keys; rows of one value lie together in the files.
+STORE_BUCKETS = 1024
 
 
-def bucket_of(key: str, buckets: int = STORE_BUCKETS) -> F.Column:
-    """Hash bucket of a key column, used to lay out landed stores and keyed tables."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+def bucket_of(key: str) -> F.Column:
+    return F.pmod(F.xxhash64(key), F.lit(STORE_BUCKETS)).cast("int")
 
 
-def land(batch: DataFrame, store: str, batch_id: int, key: str | None = None, by: str | None = None) -> None:
-    """Write one micro-batch into the landed store; a replayed batch replaces its own copy.
+class LandedStore:
+    """Landed rows of several tables by landing day, with an index of the days on which each key landed.
 
-    Rows are laid out by the hash bucket of ``key`` (or by the column ``by``), so a later
-    recompute for a few keys reads only their buckets.
+    ``keys`` names the key column of each table, ``schemas`` its columns (``run_date`` among them). A
+    reader that asks for a few keys looks up their days, reads only these days, and skips the parts of
+    their files that hold other hash values.
     """
-    rows = batch
-    part = by
-    if key is not None:
-        rows = batch.withColumn("bucket", bucket_of(key))
-        part = "bucket"
-    if part is not None:
-        rows = rows.repartition(part)
-    writer = rows.write.mode("overwrite")
-    if part is not None:
-        writer = writer.partitionBy(part)
-    writer.parquet(f"{store}/batch={batch_id}")
-
-
-def read_store(
-    spark: SparkSession, store: str, schema: StructType, where: F.Column | None = None
-) -> DataFrame:
-    """Landed rows so far (exact repeats left for the jobs to remove), optionally pruned by ``where``
-    on the layout columns (``bucket`` or the ``by`` column of :func:`land`)."""
-    if not is_folder(spark, store):
-        return spark.createDataFrame([], schema)
-    # Named here, since a store into which only empty batches have landed has no bucket folders.
-    laid_out = StructType([*schema.fields, StructField("bucket", IntegerType())])
-    rows = spark.read.schema(laid_out).option("basePath", store).parquet(store)
-    if where is not None:
-        rows = rows.filter(where)
-    return rows.select(*schema.fieldNames())
-
-
-def buckets_of(keys: DataFrame, key: str) -> list[int]:
-    """The distinct store buckets of a (small) key table."""
-    return sorted(r[0] for r in keys.select(bucket_of(key).alias("b")).distinct().collect())
-
-
-def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+
+    def __init__(self, spark: SparkSession, path: str, keys: dict[str, str], schemas: dict[str, StructType]):
+        self.spark, self.path, self.keys, self.schemas = spark, path, keys, schemas
+
+    def land(self, batch_id: int, parts: dict[str, DataFrame]) -> DataFrame:
+        """Store one micro-batch, a table's rows by its name; returns its distinct keys (column ``key``).
+
+        A replayed batch replaces its own copy.
+        """
+        days = None
+        for name, rows in parts.items():
+            rows = rows.withColumn("bucket", bucket_of(self.keys[name]))
+            laid_out = rows.hint("rebalance", "run_date").sortWithinPartitions("run_date", "bucket")
+            folder = f"{self.path}/{name}/batch={batch_id}"
+            laid_out.write.mode("overwrite").partitionBy("run_date").parquet(folder)
+            stored = self.spark.read.schema(self._stored(name)).parquet(folder)
+            found = stored.select(F.col(self.keys[name]).alias("key"), "bucket", "run_date").distinct()
+            days = found if days is None else days.union(found)
+        index = f"{self.path}/index/batch={batch_id}"
+        days.distinct().sortWithinPartitions("bucket").write.mode("overwrite").parquet(index)
+        return self.spark.read.schema(INDEX_SCHEMA).parquet(index).select("key").distinct()
+
+    def _stored(self, name: str) -> StructType:
+        return StructType([*self.schemas[name].fields, StructField("bucket", IntegerType())])
+
+    def reader(self, keys: DataFrame) -> Callable[[str], DataFrame]:
+        """Reads a table's landed rows of ``keys`` (column ``key``), from the days on which they landed."""
+        buckets = sorted(r[0] for r in keys.select(bucket_of("key")).distinct().collect())
+        in_buckets = F.col("bucket").isin(*buckets) if len(buckets) < STORE_BUCKETS // 4 else F.lit(True)
+        index = self.spark.read.schema(INDEX_SCHEMA).parquet(f"{self.path}/index")
+        landed = index.filter(in_buckets).join(keys, "key", "left_semi").select("run_date").distinct()
+        days = sorted(r[0] for r in landed.collect())
+
+        def read(name: str) -> DataFrame:
+            rows = self.spark.read.schema(self._stored(name)).parquet(f"{self.path}/{name}")
+            found = rows.filter(F.col("run_date").isin(*days)).filter(in_buckets)
+            wanted = keys.withColumnRenamed("key", self.keys[name])
+            return found.join(wanted, self.keys[name], "left_semi").select(*self.schemas[name].fieldNames())
+
+        return read
+
+
+INDEX_SCHEMA = "key string, bucket int, run_date date"
+
+
+def run_available(
+    stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append"
+) -> None:
     """Process everything landed so far, batch by batch, then stop."""
     query = (
-        stream.writeStream.foreachBatch(handler)
+        stream.writeStream.foreachBatch(handler).outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -104,23 +119,6 @@ def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
     query.awaitTermination()
 
 
-def replace_partitions(
-    spark: SparkSession, rows: DataFrame, table: str, column: str, touched: list, staging: str
-) -> None:
-    """Replace the partitions ``touched`` of ``table`` (partitioned by ``column``) with ``rows``.
-
-    The new partitions are staged first, in a folder that belongs to the batch. If a run breaks
-    off while the table is being replaced, the batch comes again and finishes from the staged
-    copy: by then the table itself may lack rows that it would be computed from.
-    """
-    if not is_folder(spark, f"{staging}/done"):
-        rows.write.mode("overwrite").parquet(f"{staging}/rows")
-        days = spark.createDataFrame([(str(v),) for v in touched], "value string")
-        days.coalesce(1).write.mode("overwrite").parquet(f"{staging}/done")
-    staged = spark.read.schema(rows.schema).parquet(f"{staging}/rows")
-    overwrite_partitions(staged, table, column, [r.value for r in spark.read.parquet(f"{staging}/done").collect()])
-
-
 def prefixed(df: DataFrame, source: str) -> DataFrame:
     """Columns of one landed table renamed ``{source}__{column}``, with a ``_source`` tag."""
     return df.select(F.lit(source).alias("_source"), *[F.col(c).alias(f"{source}__{c}") for c in df.columns])
