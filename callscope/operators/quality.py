@@ -86,6 +86,34 @@ def flatten_some(qos_minutes: DataFrame, keys, keep: list[str] | None = None) ->
     return flatten(distinct_minutes(projected), keep)
 
 
+def gather_minutes(qos_minutes: DataFrame, key_filter=lambda key: True) -> DataFrame:
+    """Readings of each (series, metric key) in minute order, without blank ones: ``readings``.
+
+    Each series' minutes are gathered once, exact repeats once, and every key's array is taken from
+    them. Keys that the series did not report in its first minute are left out. ``key_filter``
+    chooses the keys; only their fields are gathered.
+    """
+    schema = qos_minutes.schema
+    fields = {g: schema[g].dataType.names for g in group_columns(qos_minutes)}
+    chosen = {g: [f for f in names if key_filter(f"{g}_{f}")] for g, names in fields.items()}
+    chosen = {g: names for g, names in chosen.items() if names}
+    reports = F.coalesce(*[F.col(g)[f].cast("string") for g, names in fields.items() for f in names]).isNotNull()
+    groups = [F.struct(*[F.col(g)[f].cast("string").alias(f) for f in names]).alias(g) for g, names in chosen.items()]
+    series = qos_minutes.filter(reports).groupBy(*SERIES).agg(
+        F.max("meeting_id").alias("meeting_id"),
+        F.array_sort(F.collect_set(F.struct("minute_no", *groups))).alias("_minutes"),
+    )
+    entries = [
+        F.struct(
+            F.lit(f"{g}_{f}").alias("metric_key"),
+            F.get("_minutes", F.lit(0))[g][f].isNotNull().alias("_admitted"),
+            F.array_remove(F.array_compact(F.col(f"_minutes.{g}.{f}")), "").alias("readings"),
+        )
+        for g, names in chosen.items() for f in names
+    ]
+    return series.select(*SERIES, "meeting_id", F.inline(F.array(*entries))).filter("_admitted").drop("_admitted")
+
+
 def summarize_samples(
     samples: DataFrame, series: list[str], lenient: bool = False, rule_sets=R.RULE_SETS
 ) -> DataFrame:

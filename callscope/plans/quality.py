@@ -75,39 +75,13 @@ def qos_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _series_readings(d: MeetingData, key_filter=None) -> DataFrame:
-    """Admitted (series, key) rows with their non-blank readings in minute order."""
-    if key_filter is None:
-        flat = Q.flatten(Q.distinct_minutes(d.table(T.QOS_MINUTES)))
-    else:
-        flat = Q.flatten_some(d.table(T.QOS_MINUTES), key_filter)
-    blank = F.col("raw") == F.lit("")
-    grouped = flat.groupBy(*Q.SERIES_KEY).agg(
-        F.max("meeting_id").alias("meeting_id"),
-        F.min("minute_no").alias("first_minute"),
-        F.collect_list(F.when(~blank, F.struct("minute_no", "raw"))).alias("_r"),
-    )
-    if key_filter is None:
-        series_first = F.min("first_minute").over(Window.partitionBy(*Q.SERIES))
-        admitted = grouped.withColumn("_ok", F.col("first_minute") == series_first)
-    else:
-        series_first = d.series_summary.groupBy(*Q.SERIES).agg(
-            F.min("first_minute").alias("_series_first")
-        )
-        admitted = grouped.join(series_first, Q.SERIES).withColumn(
-            "_ok", F.col("first_minute") == F.col("_series_first")
-        )
-    return (
-        admitted.filter("_ok")
-        .join(d.series_slots, Q.SERIES)
-        .select(
-            "meeting_uuid",
-            "meeting_id",
-            "slot",
-            "metric_key",
-            F.transform(F.array_sort("_r"), lambda x: x["raw"]).alias("readings"),
-        )
-    )
+def _series_readings(d: MeetingData, key_filter=lambda key: True) -> DataFrame:
+    """Admitted (series, key) rows with their non-blank readings in minute order.
+
+    ``key_filter`` chooses among the metric keys; whether a key is admitted depends on all of them.
+    """
+    series = Q.gather_minutes(d.table(T.QOS_MINUTES), key_filter)
+    return series.join(d.series_slots, Q.SERIES).select("meeting_uuid", "meeting_id", "slot", "metric_key", "readings")
 
 
 def qos_series(spark: SparkSession, data_dir: str) -> DataFrame:

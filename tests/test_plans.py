@@ -38,7 +38,7 @@ def test_page_bodies_are_shuffled_once_and_never_a_key(spark):
         for name, value in zip(names, ("-1", "false")):
             spark.conf.set(name, value)
         pages = T.response_pages(spark, data_dir("sf0.001"))
-        series, chains = _plan(P.scan_qos(pages)), _plan(P.page_chains(pages))
+        series, chains = _plan(P.scan_qos(pages)), _plan(P.page_chains(P.chain_status(pages)))
     finally:
         for name, value in zip(names, before):
             spark.conf.set(name, value)
