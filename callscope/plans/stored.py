@@ -32,6 +32,8 @@ SIGNIN_ATTRS = [
     "status", "role", "leave_reason",
 ]
 WIDE_SLOTS = [0, 1, 2]
+#: Slots side by side in a stored wide table that holds every slot.
+BAND_SLOTS = 32
 
 
 # -- raw quality archive -------------------------------------------------------------------------
@@ -116,6 +118,26 @@ def replay_qos_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return _archived_stats(spark, build_archive(d), listed)
 
 
+# -- raw sign-in archive -------------------------------------------------------------------------
+
+
+def replay_signin_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the raw sign-in records as a JSON archive, and rebuild the joined sign-in table from it.
+
+    The archive has a partition per landing day below ``out_dir`` (the run folder by default), exact
+    repeats once; a rerun replaces its days. One row per sign-in of a listed occurrence, and one with
+    null sign-in columns for an occurrence without any. Sign-ins of occurrences that were never listed
+    stay in the archive only.
+    """
+    d = MeetingData(spark, data_dir, "replay_signin_archive")
+    raw = d.table(TB.ATTENDEES)
+    path = f"{out_dir or d.run_dir}/signin_archive"
+    A.write_signins(raw.distinct(), path, [r[0] for r in raw.select("run_date").distinct().collect()])
+    signins = S.number_signins(A.read_signins(spark, path, raw.schema))
+    meetings = d.listings.select("uuid", F.col("id").alias("meeting_id"), "host_id")
+    return meetings.join(signins.select(F.col("meeting_uuid").alias("uuid"), "slot", *SIGNIN_ATTRS), "uuid", "left")
+
+
 # -- CSV exports -------------------------------------------------------------------------------
 
 
@@ -182,9 +204,9 @@ def _resolutions(d: MeetingData) -> DataFrame:
     )
 
 
-def _quality_columns(scored: list[str], resolutions: list[str]) -> list:
+def _quality_columns(scored: list[str], resolutions: list[str], slots: list[int] = WIDE_SLOTS) -> list:
     cols = []
-    for s in WIDE_SLOTS:
+    for s in slots:
         cols += [f"{k}_{stat}_{s}" for k in scored for stat in W.STAT_NAMES]
         cols += [F.col("_res")[f"{s}|{k}"].alias(f"{k}_{s}") for k in resolutions]
     return cols
@@ -212,19 +234,19 @@ def _signin_columns(slot: int) -> list[str]:
     return cols
 
 
-def build_report_wide(d: MeetingData) -> DataFrame:
-    """Constants, the nine features, sign-in columns for slots 0-2, then quality columns."""
+def build_report_wide(d: MeetingData, slots: list[int] = WIDE_SLOTS) -> DataFrame:
+    """Constants, the nine features, sign-in columns of the given slots, then their quality columns."""
     attrs = [a for a in SIGNIN_ATTRS if a != "leave_reason"] + ["connection_failure", "is_host"]
 
     def rename(a: str, s: int) -> str:
         return f"id_{s}_is_host" if a == "is_host" else f"{a}_{s}"
 
-    signins = _signin_wide(d, WIDE_SLOTS, attrs, rename)
+    signins = _signin_wide(d, slots, attrs, rename)
     scored, resolutions = _quality_keys(d)
-    quality = W.spread_series(d.stats, scored, WIDE_SLOTS).withColumnRenamed("meeting_uuid", "uuid")
+    quality = W.spread_series(d.stats, scored, slots).withColumnRenamed("meeting_uuid", "uuid")
     wide = d.report.join(signins, "uuid", "left").join(quality, "uuid", "left").join(_resolutions(d), "uuid", "left")
-    quality_cols = _quality_columns(scored, resolutions)
-    signin_cols = [c for s in WIDE_SLOTS for c in _signin_columns(s)]
+    quality_cols = _quality_columns(scored, resolutions, slots)
+    signin_cols = [c for s in slots for c in _signin_columns(s)]
     return wide.select(*REPORT_CONSTANTS, *FT.FEATURES, *signin_cols, *quality_cols)
 
 
@@ -266,20 +288,48 @@ def read_wide_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.read_wide_csv(spark, path, wide.schema)
 
 
+def export_wide_slots(
+    spark: SparkSession, data_dir: str, first: int = 0, last: int = 8, out_dir: str | None = None
+) -> DataFrame:
+    """Store the wide report table for the slots ``first`` to ``last``, and read its slots back.
+
+    The table has a row per occurrence and the same columns whether a slot is in use or not; its features
+    count all slots. It is kept as CSV below ``out_dir`` (the run folder by default). The result has a
+    row per occurrence and slot in the range with a sign-in or a scored quality series.
+    """
+    d = MeetingData(spark, data_dir, "export_wide_slots")
+    wide = build_report_wide(d, list(range(first, last + 1)))
+    path = f"{out_dir or d.run_dir}/report_slots_{first}_to_{last}"
+    C.write_csv(wide, path)
+    stored = C.read_csv(spark, path, wide.schema)
+    scored, _ = _quality_keys(d)
+    attrs = ["id", "user_name", "join_time", "device", "version", "connection_failure", "is_host"]
+    slots = []
+    for slot in range(first, last + 1):
+        has_readings = [F.col(f"{k}_min_{slot}").isNotNull().cast("long") for k in scored]
+        poor = [F.coalesce(F.col(f"{k}_poor_meeting_{slot}"), F.lit(0)).cast("long") for k in scored]
+        own = {a: F.col(f"id_{slot}_is_host" if a == "is_host" else f"{a}_{slot}") for a in attrs}
+        own["is_host"] = F.coalesce(own["is_host"], F.lit("No"))
+        signed_in = F.coalesce(*[F.col(c).cast("string") for c in _signin_columns(slot)]).isNotNull()
+        slots.append(F.struct(
+            F.lit(slot).alias("slot"), *[column.alias(a) for a, column in own.items()],
+            sum(has_readings, F.lit(0).cast("long")).alias("series"), sum(poor, F.lit(0).cast("long")).alias("poor_series"),
+            signed_in.alias("_signed_in"),
+        ))
+    return stored.select("uuid", F.inline(F.array(*slots))).filter("_signed_in OR series > 0").drop("_signed_in")
+
+
 # -- stored-batch transform ----------------------------------------------------------------------
 
 
 def _wide_signin_schema(columns: list[str], meetings: T.StructType, attendees: T.StructType) -> T.StructType:
     """Declared types of a stored wide sign-in table, by column name."""
     types = {f.name: f.dataType for f in attendees.fields}
+    known = {f.name: f.dataType for f in meetings.fields} | {"first_slot": T.IntegerType()}
     fields = []
     for c in columns:
-        if c in meetings.fieldNames():
-            fields.append(T.StructField(c, meetings[c].dataType))
-            continue
-        parsed = W.slot_of_column(c)
-        dt = types.get(parsed[0], T.StringType()) if parsed else T.StringType()
-        fields.append(T.StructField(c, dt))
+        parsed = None if c in known else W.slot_of_column(c)
+        fields.append(T.StructField(c, types.get(parsed[0], T.StringType()) if parsed else known.get(c, T.StringType())))
     return T.StructType(fields)
 
 
@@ -289,26 +339,25 @@ def score_stored_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     Builds the stored inputs (the JSON archive, and every listed occurrence with all its
     sign-ins as a wide CSV), reads both back, scores the archived series, derives
     disconnections, hosts and flags, and writes the final table as CSV.
+
+    The wide table is split by ``first_slot`` into bands of slots, so that an occurrence may have any
+    number of sign-ins.
     """
     d = MeetingData(spark, data_dir, "score_stored_batch")
     archive_path = build_archive(d)
-    max_slot = d.signins.agg(F.max("slot")).first()[0]
-    slots = list(range(0, (max_slot if max_slot is not None else -1) + 1))
-    wide = d.meetings.join(_signin_wide(d, slots, SIGNIN_ATTRS), "uuid", "left") if slots else d.meetings
+    bands = W.spread_bands(d.signins.withColumnRenamed("meeting_uuid", "uuid"), "uuid", SIGNIN_ATTRS, BAND_SLOTS)
+    wide = d.meetings.join(bands, "uuid", "left").withColumn("first_slot", F.coalesce("first_slot", F.lit(0)))
     wide_path = d.path("signins_wide_csv")
-    C.write_csv(wide, wide_path)
+    C.write_csv(wide, wide_path, ["first_slot"])
 
-    header = spark.read.option("header", "true").csv(wide_path).columns
-    schema = _wide_signin_schema(header, d.meetings.schema, d.table(TB.ATTENDEES).schema)
+    schema = _wide_signin_schema(wide.columns, d.meetings.schema, d.table(TB.ATTENDEES).schema)
     stored = C.read_wide_csv(spark, wide_path, schema)
 
-    meetings = stored.select(*REPORT_CONSTANTS)
-    signins = W.wide_to_long(stored, "uuid", ["id", "user_name", "join_time", "leave_reason"]).join(
-        stored.select("uuid", "host_id"), "uuid"
-    )
-    signins = signins.select(
+    meetings = stored.filter("first_slot = 0").select(*REPORT_CONSTANTS)
+    constants = ["uuid", "host_id", "first_slot"]
+    signins = W.wide_to_long(stored, constants, ["id", "user_name", "join_time", "leave_reason"]).select(
         F.col("uuid").alias("meeting_uuid"),
-        "slot",
+        (F.col("first_slot") + F.col("slot")).alias("slot"),
         connection_failure(F.col("leave_reason")).alias("connection_failure"),
         flag_text(F.col("id") == F.col("host_id")).alias("is_host"),
     )

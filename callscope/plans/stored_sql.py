@@ -18,6 +18,26 @@ WIDE_TO_LONG = f"""WITH {LATEST_LISTING}, {SIGNINS}
 SELECT m.uuid, h.slot, h.id, h.device, h.version, h.connection_failure, h.is_host
 FROM meetings m JOIN signin_hosts h ON h.meeting_uuid = m.uuid WHERE h.slot <= 2"""
 
+_SIGNIN_COLUMNS = """id user_id user_name device ip_address internal_ip_addresses location network_type microphone
+speaker camera data_center full_data_center connection_type join_time leave_time share_application share_desktop
+share_whiteboard recording pc_name domain mac_addr harddisk_id version status role leave_reason""".split()
+
+REPLAY_SIGNIN_ARCHIVE = f"""WITH {LATEST_LISTING}, {SIGNINS}
+SELECT m.uuid, m.meeting_id, m.host_id, s.slot, {", ".join(f"s.{c}" for c in _SIGNIN_COLUMNS)}
+FROM meetings m LEFT JOIN signins s ON s.meeting_uuid = m.uuid"""
+
+EXPORT_WIDE_SLOTS = f"""WITH {LATEST_LISTING}, {SIGNINS}, {SAMPLES},
+series AS (
+  SELECT meeting_uuid, slot, count(*) AS series, count(*) FILTER (poor_meeting = 1) AS poor_series
+  FROM qos_stats WHERE n > 0 AND slot <= 8 GROUP BY ALL
+),
+slots AS (SELECT * FROM signin_hosts WHERE slot <= 8)
+SELECT m.uuid, coalesce(h.slot, q.slot) AS slot, h.id, h.user_name, h.join_time, h.device, h.version,
+       h.connection_failure, coalesce(h.is_host, 'No') AS is_host, coalesce(series, 0) AS series,
+       coalesce(poor_series, 0) AS poor_series
+FROM slots h FULL JOIN series q ON q.meeting_uuid = h.meeting_uuid AND q.slot = h.slot
+JOIN meetings m ON m.uuid = coalesce(h.meeting_uuid, q.meeting_uuid)"""
+
 WRITE_RAW_ARCHIVE = f"""WITH {SAMPLES},
 series_day AS (
   SELECT ss.meeting_uuid, ss.slot, max(q.run_date) AS run_date
