@@ -111,3 +111,28 @@ SELECT uuid, id, host_id, start_time, duration, type, 'table' AS origin FROM pas
 UNION ALL
 SELECT uuid, id, host_id, start_time, duration, NULL::INTEGER AS type, 'pages' AS origin
 FROM ({SCAN_MEETINGS})"""
+
+_BOTH_SOURCES = CHAINS.replace("pg AS (SELECT DISTINCT * FROM response_pages)", """
+pg AS (
+  SELECT run_date, endpoint, 'daily ' || request_key AS request_key, page_no, body FROM response_pages
+  UNION SELECT run_date, endpoint, 'backfill ' || request_key, page_no, body FROM backfill_pages
+)""")
+
+MERGE_BACKFILL = f"""WITH {_BOTH_SOURCES},
+attempts AS (
+  SELECT r.endpoint, r.run_date, split_part(r.request_key, ' ', 1) AS source,
+         substr(r.request_key, strpos(r.request_key, ' ') + 1) AS request_key,
+         CASE WHEN r.status = 'complete' AND bool_or(NOT m.has_array AND m.page_no <= r.end_page) THEN 'incomplete'
+              ELSE r.status END AS status,
+         coalesce(sum(json_array_length(m.body, '$.participants')) FILTER (
+           m.has_array AND (r.end_page IS NULL OR m.page_no <= r.end_page)), 0)::BIGINT AS records
+  FROM req_status r JOIN marked m USING (run_date, endpoint, request_key)
+  WHERE r.endpoint IN ('participants', 'qos') GROUP BY r.endpoint, r.run_date, r.request_key, r.status
+),
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY endpoint, request_key) AS attempts, row_number() OVER (
+    PARTITION BY endpoint, request_key
+    ORDER BY list_position(['complete', 'incomplete', 'failed'], status), run_date DESC, source) AS place
+  FROM attempts
+)
+SELECT endpoint, request_key, attempts, status, source, run_date, records FROM ranked WHERE place = 1"""
