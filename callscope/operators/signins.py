@@ -44,11 +44,14 @@ def disconnections_per_occurrence(signins: DataFrame) -> DataFrame:
     )
 
 
-def attach_signins(meetings: DataFrame, signins: DataFrame) -> DataFrame:
-    """Left join of occurrences to their sign-ins; occurrences without sign-ins keep one null row."""
+def attach_signins(meetings: DataFrame, signins: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Left join of occurrences to their sign-ins; occurrences without sign-ins keep one null row.
+
+    ``keep`` names further columns of the occurrences to keep.
+    """
     cols = ["slot", "id", "device", "version", "connection_failure", "is_host"]
     right = signins.select(F.col("meeting_uuid").alias("uuid"), *cols)
-    return meetings.select("uuid", "meeting_id", "host_id", "visit_id").join(right, "uuid", "left")
+    return meetings.select("uuid", "meeting_id", "host_id", "visit_id", *(keep or [])).join(right, "uuid", "left")
 
 
 def drop_slot_range(rows: DataFrame, minim: int, maxim: int | None = None) -> DataFrame:

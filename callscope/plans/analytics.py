@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from callscope.functions import readings as R
 from callscope.functions.text import is_unknown_device, month_start, version_major_minor
+from callscope.functions.times import micros
 from callscope.operators import identity as I
 from callscope.operators import profiles as P
 from callscope.operators import quality as Q
@@ -19,9 +20,7 @@ from callscope.sources import tables as T
 
 
 def _with_participants(d: MeetingData) -> DataFrame:
-    rows = S.attach_signins(d.meetings, d.signins)
-    starts = d.meetings.select("uuid", "start_time")
-    return rows.join(starts, "uuid")
+    return S.attach_signins(d.meetings, d.signins, ["start_time"])
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,7 +248,7 @@ def attendee_waits(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min(F.when(~host, F.col("join_time"))).alias("first_attendee"),
         F.min(F.when(host, F.col("join_time"))).alias("host_joined"),
     ).filter("attendees > 0")
-    wait = F.floor((F.unix_micros(F.col("host_joined").cast("timestamp")) - F.unix_micros(F.col("first_attendee").cast("timestamp"))) / 1_000_000)
+    wait = F.floor((micros("host_joined") - micros("first_attendee")) / 1_000_000)
     return d.listings.select("uuid", "host_id").join(joins, "uuid").select(
         "uuid", "host_id", "first_attendee", "host_joined",
         F.when(wait.isNotNull(), F.greatest(wait, F.lit(0))).cast("long").alias("wait_seconds"),

@@ -78,7 +78,7 @@ def read_qos_archive(spark: SparkSession, data_dir: str, legacy: bool | None = N
     """Load the stored archive into reading series.
 
     By default both forms are written and read, line-per-record and the legacy whole-file copy, and
-    every series found in either is returned once. ``legacy`` restricts the result to one form.
+    the series that both hold are returned, so a loss in either form shows. ``legacy`` reads one form.
     """
     d = MeetingData(spark, data_dir, "read_qos_archive")
     path = build_archive(d)
@@ -89,7 +89,7 @@ def read_qos_archive(spark: SparkSession, data_dir: str, legacy: bool | None = N
     legacy_path = d.path("qos_archive_legacy")
     A.write_legacy_archive(A.read_archive(spark, path), legacy_path)
     copy = series(A.read_legacy_archive(spark, legacy_path))
-    return copy if legacy else lines.union(copy).distinct()
+    return copy if legacy else lines.intersect(copy)
 
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
