@@ -154,11 +154,20 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
     first = (
         printed.join(groups, "print").filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
         .groupBy("root").agg(F.min(F.struct("doc_id", "text_key")).alias("pick")).select("pick.*")
-        .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
+        .select(*_place(F.col("doc_id"), F.col("text_key")))
     )
     whole = docs.select(F.struct(*docs.columns).alias("doc"))
-    same = F.col("_id").eqNullSafe(F.col("doc.doc_id")) & (F.col("_key") == F.xxhash64("doc.text"))
-    return whole.join(first, same, "left_semi").select("doc.*").dropDuplicates(["doc_id", "text"])
+    whole = whole.select("doc", *_place(F.col("doc.doc_id").cast("long"), F.xxhash64("doc.text")))
+    # Repeated rows lie side by side after the join, so the texts are shuffled once.
+    return whole.join(first, PLACE, "left_semi").dropDuplicates(PLACE).select("doc.*")
+
+
+PLACE = ["_id", "_unknown", "_text"]
+
+
+def _place(doc_id: Column, text_key: Column) -> list[Column]:
+    """Columns ``PLACE``, never null, that are equal for rows with equal ids and texts."""
+    return [F.coalesce(doc_id, F.lit(0)).alias("_id"), doc_id.isNull().alias("_unknown"), text_key.alias("_text")]
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: Documents on which the costs and rejections of the rules are estimated.
 SAMPLE_ROWS = 1000
+#: Shorter times can't be told apart.
+LEAST_SECONDS = 0.001
 
 #: Scripts that put no spaces between words, so that a run between spaces is a phrase or a sentence.
 UNSPACED = "".join(rf"\p{{Is{name}}}" for name in (
@@ -128,19 +130,29 @@ def _with_words(docs: DataFrame, text: str) -> DataFrame:
 def cascade_order(spark: SparkSession, docs: DataFrame, text: str = "text", sample_rows: int = SAMPLE_ROWS) -> list[str]:
     """Rule names by falling rejections per second, measured on at most ``sample_rows`` documents.
 
-    Documents are picked by hash. The sample is written once, then every rule runs alone over it.
+    Documents are picked by hash and written once with their words. Every rule runs alone over them,
+    twice, since the first run also compiles it. What an empty rule takes is not the rule's own cost.
     """
     path = f"{new_run_dir(spark, 'quality_rules')}/sample"
     share = sample_rows / max(docs.count(), 1)
     draw = F.pmod(F.xxhash64(*docs.columns), F.lit(1 << 30)) / float(1 << 30)
     picked = docs.filter(draw < share).select(F.col(text).alias("text")).limit(sample_rows)
-    picked.write.parquet(path)
-    sample = _with_words(spark.read.parquet(path), "text")
+    _with_words(picked, "text").select("_text", "_words").write.parquet(path)
+    sample = spark.read.parquet(path)
+
+    def run(fails: Column) -> tuple[int, float]:
+        found = []
+        for _ in range(2):
+            start = time.perf_counter()
+            rejected = sample.agg(F.count_if(fails)).first()[0]
+            found.append((rejected, time.perf_counter() - start))
+        return found[-1]
+
+    _, idle = run((F.size("_words") < 0) & (F.col("_text") == ""))
     worth = {}
     for name, fails in rules(F.col("_text"), F.col("_words")).items():
-        start = time.perf_counter()
-        rejected = sample.agg(F.count_if(fails)).first()[0]
-        worth[name] = rejected / (time.perf_counter() - start)
+        rejected, seconds = run(fails)
+        worth[name] = rejected / max(seconds - idle, LEAST_SECONDS)
     return sorted(worth, key=lambda name: -worth[name])
 
 
@@ -180,11 +192,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     rest = [name for name in order if name not in ("too_few_words", "repeated_words")]
     return (
         measured.withColumn("base_failed", base_failed)
-        .withColumn("rejected_by", F.when(F.col("base_failed"), F.lit("base")).otherwise(
-            first_failure(F.col("_text"), F.col("_words"), rest)
+        .withColumn("kept", F.when(F.col("base_failed"), F.lit(False)).otherwise(
+            first_failure(F.col("_text"), F.col("_words"), rest).isNull()
         ))
         .select(
             "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-            "base_failed", F.col("rejected_by").isNull().alias("kept"), "rejected_by",
+            "base_failed", "kept",
         )
     )

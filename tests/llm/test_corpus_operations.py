@@ -94,6 +94,15 @@ def test_quality_verdict_does_not_depend_on_rule_order(spark):
     assert [r.doc_id for r in quality_rules.keep_good(spark, docs).collect()] == [1]
 
 
+def test_quality_rows_do_not_depend_on_rule_order(spark, folder, monkeypatch):
+    names = list(quality_rules.rules(F.lit(""), quality_rules.words_of(F.lit(""))))
+    found = []
+    for order in (names, names[::-1]):
+        monkeypatch.setattr(quality_rules, "cascade_order", lambda *_, order=order: order)
+        found.append(Counter(map(tuple, quality_rules.document_quality(spark, folder).collect())))
+    assert found[0] == found[1]
+
+
 @pytest.mark.parametrize("crowd", [1000, 1])
 def test_near_copy_groups(spark, folder, monkeypatch, crowd):
     monkeypatch.setattr(near_copies, "CROWD", crowd)
