@@ -103,7 +103,9 @@ def stream_ingest_pages(
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = T.materialize(spark, batch, f"{new_run_dir(spark, 'stream_ingest_pages_batch')}/rows")
+        path = f"{new_run_dir(spark, 'stream_ingest_pages_batch')}/rows"
+        T.write_table(batch, path)
+        rows = spark.read.schema(table.schema).parquet(path)
         table.add(batch_id, rows.filter("slot IS NOT NULL"), rows.select(*table.key).distinct())
 
     pages = L.file_stream(spark, source, T.RESPONSE_PAGES, schema, files_per_batch)

@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql.types import StructType
 
-from callscope.plans import daily, report
+from callscope.plans import daily, report, stored
 from callscope.sources import versions
 from callscope.streaming import jobs
 from helpers import rows_of_spark
@@ -102,10 +102,11 @@ def test_daily_run_has_the_whole_report_and_empties_a_day_without_rows(spark, sc
     assert {r.run_date for r in spark.read.json(f"{out}/qos_archive").select("run_date").distinct().collect()} == {NEXT}
 
 
-def test_daily_jobs_on_empty_tables(spark, scratch):
-    source = write_tables(spark, scratch, {})
-    assert daily.daily_report_run(spark, source).collect() == []
-    assert daily.report_upsert(spark, source).collect() == []
+@pytest.mark.parametrize("job", [
+    daily.daily_report_run, daily.report_upsert, jobs.incremental_report, jobs.stream_ingest_pages, stored.score_stored_batch,
+])
+def test_jobs_that_keep_tables_start_from_empty_ones(spark, scratch, job):
+    assert job(spark, write_tables(spark, scratch, {})).collect() == []
 
 
 def test_upsert_leaves_untouched_files_and_catches_up(spark, scratch):
