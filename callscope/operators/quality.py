@@ -86,19 +86,16 @@ def flatten_some(qos_minutes: DataFrame, keys, keep: list[str] | None = None) ->
     return flatten(distinct_minutes(projected), keep)
 
 
-def gather_minutes(qos_minutes: DataFrame, key_filter=lambda key: True) -> DataFrame:
+def gather_minutes(qos_minutes: DataFrame) -> DataFrame:
     """Readings of each (series, metric key) in minute order, without blank ones: ``readings``.
 
     Each series' minutes are gathered once, exact repeats once, and every key's array is taken from
-    them. Keys that the series did not report in its first minute are left out. ``key_filter``
-    chooses the keys; only their fields are gathered.
+    them. Keys that the series did not report in its first minute are left out.
     """
     schema = qos_minutes.schema
     fields = {g: schema[g].dataType.names for g in group_columns(qos_minutes)}
-    chosen = {g: [f for f in names if key_filter(f"{g}_{f}")] for g, names in fields.items()}
-    chosen = {g: names for g, names in chosen.items() if names}
     reports = F.coalesce(*[F.col(g)[f].cast("string") for g, names in fields.items() for f in names]).isNotNull()
-    groups = [F.struct(*[F.col(g)[f].cast("string").alias(f) for f in names]).alias(g) for g, names in chosen.items()]
+    groups = [F.struct(*[F.col(g)[f].cast("string").alias(f) for f in names]).alias(g) for g, names in fields.items()]
     series = qos_minutes.filter(reports).groupBy(*SERIES).agg(
         F.max("meeting_id").alias("meeting_id"),
         F.array_sort(F.collect_set(F.struct("minute_no", *groups))).alias("_minutes"),
@@ -109,13 +106,13 @@ def gather_minutes(qos_minutes: DataFrame, key_filter=lambda key: True) -> DataF
             F.get("_minutes", F.lit(0))[g][f].isNotNull().alias("_admitted"),
             F.array_remove(F.array_compact(F.col(f"_minutes.{g}.{f}")), "").alias("readings"),
         )
-        for g, names in chosen.items() for f in names
+        for g, names in fields.items() for f in names
     ]
     return series.select(*SERIES, "meeting_id", F.inline(F.array(*entries))).filter("_admitted").drop("_admitted")
 
 
 def summarize_samples(
-    samples: DataFrame, series: list[str], lenient: bool = False, rule_sets=R.RULE_SETS
+    samples: DataFrame, series: list[str], lenient: bool = False, rule_sets=R.RULE_SETS, extra: tuple[str, ...] = ()
 ) -> DataFrame:
     """Numeric aggregates per (``series`` columns, metric key) of flattened readings.
 
@@ -123,7 +120,8 @@ def summarize_samples(
     ``meeting_id``, and optionally the rule bounds (``lo_*``/``hi_*``, see
     :func:`metric_entries`); without them the bounds are derived from the key. Only numeric
     buffers are used, so the aggregate stays a hash aggregate. ``lenient`` accepts decimal
-    numbers in unit readings. Each of ``rule_sets`` gives a count ``bad_{name}``.
+    numbers in unit readings. Each of ``rule_sets`` gives a count ``bad_{name}``. Columns of
+    ``samples`` named in ``extra`` are grouped by too.
     """
     if "lo_default" not in samples.columns:
         samples = samples.select("*", *R.bound_columns(F.col("metric_key"), rule_sets))
@@ -135,7 +133,7 @@ def summarize_samples(
     # Parse every reading once in a projection; the aggregate then reads plain columns
     # instead of re-evaluating the parse for each of its buffers.
     parsed = samples.select(
-        *series, "metric_key", "meeting_id", "minute_no", *bounds,
+        *series, "metric_key", *extra, "meeting_id", "minute_no", *bounds,
         nonblank.alias("nonblank"), valid.alias("valid"),
         F.when(valid, parts["number"]).alias("number"),
     ).select(
@@ -148,7 +146,7 @@ def summarize_samples(
     def bad(name):
         return F.count_if(valid & R.breaks_bounds(value, F.col(f"lo_{name}"), F.col(f"hi_{name}")))
 
-    return parsed.groupBy(*series, "metric_key").agg(
+    return parsed.groupBy(*series, "metric_key", *extra).agg(
         F.max("meeting_id").alias("meeting_id"),
         F.min("minute_no").alias("first_minute"),
         F.count_if(nonblank).alias("n"),
@@ -166,6 +164,8 @@ def summarize_series(
 ) -> DataFrame:
     """One row per (series, metric key) with numeric aggregates of its readings.
 
+    Resolutions are texts: their keys have a row per distinct reading, kept as ``resolution`` (null for
+    all other keys). As a grouping column it leaves the aggregate with numeric buffers.
     ``first_minute`` is the key's earliest minute (blank or not); ``admitted`` tells whether the
     key was reported in the series' first minute. ``n`` counts non-blank readings, ``n_valid``
     parseable ones; ``vmin``/``vmax``/``vsum`` are over parseable values (``vsum`` exact
@@ -175,14 +175,29 @@ def summarize_series(
     # Rows equal in (series, minute) are exact copies, so de-duplicating the needed columns
     # is the same as de-duplicating whole rows and shuffles fewer bytes.
     needed = qos_minutes.select(*SERIES, "meeting_id", "minute_no", *group_columns(qos_minutes))
-    summary = summarize_samples(flatten(distinct_minutes(needed), rule_sets=rule_sets), SERIES, lenient, rule_sets)
+    resolution = F.when(F.col("metric_key").contains("resolution"), F.col("raw"))
+    samples = flatten(distinct_minutes(needed), rule_sets=rule_sets).withColumn("resolution", resolution)
+    summary = summarize_samples(samples, SERIES, lenient, rule_sets, ("resolution",))
     return summary.withColumn("admitted", F.lit(True)) if admit_all else admit(summary, SERIES)
 
 
 def admit(summary: DataFrame, series: list[str]) -> DataFrame:
     """``admitted``: whether the key was reported in the first minute of its series."""
+    of_key = F.min("first_minute").over(Window.partitionBy(*series, "metric_key"))
     first = F.min("first_minute").over(Window.partitionBy(*series))
-    return summary.withColumn("admitted", F.col("first_minute") == first)
+    return summary.withColumn("_of_key", of_key).withColumn("admitted", F.col("_of_key") == first).drop("_of_key")
+
+
+def first_resolutions(summary: DataFrame) -> DataFrame:
+    """``(meeting_uuid, slot, metric_key, resolution)``: the earliest usable reading of each resolution key.
+
+    Keys with blank readings only have null.
+    """
+    usable = F.when(F.col("resolution") != F.lit(""), F.struct("first_minute", "resolution"))
+    return (
+        summary.filter(F.col("admitted") & F.col("metric_key").contains("resolution"))
+        .groupBy("meeting_uuid", "slot", "metric_key").agg(F.min(usable)["resolution"].alias("resolution"))
+    )
 
 
 def summarize_decoded(readings: DataFrame) -> DataFrame:

@@ -75,12 +75,9 @@ def qos_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _series_readings(d: MeetingData, key_filter=lambda key: True) -> DataFrame:
-    """Admitted (series, key) rows with their non-blank readings in minute order.
-
-    ``key_filter`` chooses among the metric keys; whether a key is admitted depends on all of them.
-    """
-    series = Q.gather_minutes(d.table(T.QOS_MINUTES), key_filter)
+def _series_readings(d: MeetingData) -> DataFrame:
+    """Admitted (series, key) rows with their non-blank readings in minute order."""
+    series = Q.gather_minutes(d.table(T.QOS_MINUTES))
     return series.join(d.series_slots, Q.SERIES).select("meeting_uuid", "meeting_id", "slot", "metric_key", "readings")
 
 
@@ -96,11 +93,7 @@ def qos_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qos_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """First usable resolution of each video series (null when all blank)."""
-    d = MeetingData(spark, data_dir, "qos_resolution")
-    rows = _series_readings(d, lambda key: "resolution" in key)
-    return rows.join(d.quarantine.select("meeting_uuid"), "meeting_uuid", "left_anti").select(
-        "meeting_uuid", "slot", "metric_key", F.get("readings", 0).alias("resolution")
-    )
+    return MeetingData(spark, data_dir, "qos_resolution").resolutions
 
 
 def qos_stats_with_units(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -191,35 +191,24 @@ def _quality_keys(d: MeetingData) -> tuple[list[str], list[str]]:
     return scored, resolutions
 
 
-def _resolutions(d: MeetingData) -> DataFrame:
-    """Per occurrence: map of ``slot|key`` to the series' first usable resolution."""
-    rows = _series_readings(d, lambda key: "resolution" in key).select(
-        F.col("meeting_uuid").alias("uuid"), "slot", "metric_key", F.get("readings", 0).alias("resolution")
-    )
-    rows = rows.join(d.quarantine.select(F.col("meeting_uuid").alias("uuid")), "uuid", "left_anti")
-    return rows.groupBy("uuid").agg(
-        F.map_from_entries(
-            F.collect_list(F.struct(F.concat_ws("|", F.col("slot").cast("string"), "metric_key"), "resolution"))
-        ).alias("_res")
-    )
-
-
-def _quality_columns(scored: list[str], resolutions: list[str], slots: list[int] = WIDE_SLOTS) -> list:
-    cols = []
+def _quality_wide(d: MeetingData, slots: list[int]) -> tuple[DataFrame, list[str]]:
+    """Series statistics and resolutions of ``slots`` side by side per ``uuid``, and their columns in order."""
+    scored, resolutions = _quality_keys(d)
+    stats = W.spread_series(d.stats, scored, slots)
+    texts = W.spread_series(d.resolutions, resolutions, slots, ["resolution"])
+    texts = texts.withColumnsRenamed({f"{k}_resolution_{s}": f"{k}_{s}" for k in resolutions for s in slots})
+    columns = []
     for s in slots:
-        cols += [f"{k}_{stat}_{s}" for k in scored for stat in W.STAT_NAMES]
-        cols += [F.col("_res")[f"{s}|{k}"].alias(f"{k}_{s}") for k in resolutions]
-    return cols
+        columns += [f"{k}_{stat}_{s}" for k in scored for stat in W.STAT_NAMES] + [f"{k}_{s}" for k in resolutions]
+    return stats.join(texts, "meeting_uuid", "full").withColumnRenamed("meeting_uuid", "uuid"), columns
 
 
 def qos_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each occurrence's series statistics for slots 0 to 2: ``{key}_{stat}_{slot}`` columns, and
     the first resolution of each video series as ``{key}_{slot}``."""
     d = MeetingData(spark, data_dir, "qos_wide")
-    scored, resolutions = _quality_keys(d)
-    wide = W.spread_series(d.stats, scored, WIDE_SLOTS).withColumnRenamed("meeting_uuid", "uuid")
-    joined = d.meetings.select("uuid", "meeting_id").join(wide, "uuid", "left").join(_resolutions(d), "uuid", "left")
-    return joined.select("uuid", "meeting_id", *_quality_columns(scored, resolutions))
+    wide, columns = _quality_wide(d, WIDE_SLOTS)
+    return d.meetings.select("uuid", "meeting_id").join(wide, "uuid", "left").select("uuid", "meeting_id", *columns)
 
 
 def _signin_columns(slot: int) -> list[str]:
@@ -242,10 +231,8 @@ def build_report_wide(d: MeetingData, slots: list[int] = WIDE_SLOTS) -> DataFram
         return f"id_{s}_is_host" if a == "is_host" else f"{a}_{s}"
 
     signins = _signin_wide(d, slots, attrs, rename)
-    scored, resolutions = _quality_keys(d)
-    quality = W.spread_series(d.stats, scored, slots).withColumnRenamed("meeting_uuid", "uuid")
-    wide = d.report.join(signins, "uuid", "left").join(quality, "uuid", "left").join(_resolutions(d), "uuid", "left")
-    quality_cols = _quality_columns(scored, resolutions, slots)
+    quality, quality_cols = _quality_wide(d, slots)
+    wide = d.report.join(signins, "uuid", "left").join(quality, "uuid", "left")
     signin_cols = [c for s in slots for c in _signin_columns(s)]
     return wide.select(*REPORT_CONSTANTS, *FT.FEATURES, *signin_cols, *quality_cols)
 

@@ -90,7 +90,7 @@ class MeetingData:
 
     @cached_property
     def series_summary(self) -> DataFrame:
-        """Per (series, metric key) summary with ``slot``."""
+        """Per (series, metric key) summary with ``slot``; resolutions have a row per distinct reading."""
         summary = Q.summarize_series(self.table(T.QOS_MINUTES), self.admit_all, self.lenient, self.rule_sets)
         raw = self.save(summary, "series_summary")
         return raw.join(self.series_slots, Q.SERIES)
@@ -117,7 +117,7 @@ class MeetingData:
     @cached_property
     def admitted_keys(self) -> DataFrame:
         """(series, metric key) pairs reported in the series' first minute, with ``slot``."""
-        return self.series_summary.filter("admitted").select(*Q.SERIES_KEY, "slot")
+        return self.series_summary.filter("admitted").select(*Q.SERIES_KEY, "slot").distinct()
 
     def samples(self, keep: list[str] | None = None) -> DataFrame:
         """Flattened readings (blank ones included) with ``slot``; exact repeats once."""
@@ -140,6 +140,12 @@ class MeetingData:
         """Series statistics under the default rules, stored for reuse by reports."""
         return self.save(Q.series_stats(self.series_summary, self.quarantine), "qos_stats")
 
+    @cached_property
+    def resolutions(self) -> DataFrame:
+        """First usable resolution per slot and key, without quarantined occurrences."""
+        found = Q.first_resolutions(self.series_summary)
+        return found.join(self.quarantine.select("meeting_uuid"), "meeting_uuid", "left_anti")
+
     # -- report -----------------------------------------------------------------------------
 
     @cached_property
