@@ -3,7 +3,8 @@
 Only headers are shuffled to find repeated payloads: records meet by payload digest, the one with
 the smallest page id stays a response, and the others become revisit records that refer to it.
 The archives are written by Spark's text writer, so any file system it knows will do and a lost
-executor leaves no half file. A record is its header lines, an empty line, the HTTP header and
+executor leaves no half file. Files are cut by bytes, whatever the number of records, so a reader's
+memory is bounded by ``FILE_BYTES`` or the largest record. A record is its header lines, an empty line, the HTTP header and
 (for responses) the payload. Revisits keep the HTTP header and with it the payload's length.
 """
 
@@ -27,8 +28,8 @@ from callscope.sources.tables import materialize, read_table
 
 #: Smaller payloads are always written in full.
 MIN_BYTES = 0
-#: Records per archive file.
-FILE_RECORDS = 2000
+#: Uncompressed bytes after which an archive file ends; a larger record has a file of its own.
+FILE_BYTES = 16 << 20
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 LINE = "\r\n"
 
@@ -85,15 +86,31 @@ def record_text(written: str) -> Column:
     return F.concat(header, F.lit(LINE * 2), block)
 
 
-def write_archives(spark: SparkSession, pages: DataFrame, folder: str, min_bytes: int = MIN_BYTES) -> None:
+def fill_files(records: Iterator[tuple[str]], file_bytes: int) -> Iterator[tuple[str]]:
+    """Join consecutive records to texts of at most ``file_bytes`` bytes, one for each file."""
+    held, size = [], 0
+    for (record,) in records:
+        n = len(record.encode()) + 2 * len(LINE)
+        if held and size + n > file_bytes:
+            yield ((LINE * 2).join(held),)
+            held, size = [], 0
+        held.append(record)
+        size += n
+    if held:
+        yield ((LINE * 2).join(held),)
+
+
+def write_archives(
+    spark: SparkSession, pages: DataFrame, folder: str, min_bytes: int = MIN_BYTES, file_bytes: int = FILE_BYTES
+) -> None:
     """Write gzip-compressed archives of ``pages`` (``page_id``, ``url``, ``html``) to a new folder."""
     taken = materialize(spark, captures(pages), f"{new_run_dir(spark, 'web_archives')}/captures")
     decided = resolve_revisits(taken.drop("html", "url"), min_bytes)
     written = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    records = taken.join(decided, "record_id").select(record_text(written).alias("value"))
     (
-        taken.join(decided, "record_id").select(record_text(written).alias("value"))
-        .write.option("lineSep", LINE * 2).option("compression", "gzip")
-        .option("maxRecordsPerFile", FILE_RECORDS).text(folder)
+        map_rows(records, "value string", lambda found: fill_files(found, file_bytes), batch_rows=1)
+        .write.option("lineSep", LINE * 2).option("compression", "gzip").option("maxRecordsPerFile", 1).text(folder)
     )
 
 

@@ -7,7 +7,9 @@ repeated rows and ids, and extra columns whose names clash with internal ones.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 import random
 import re
 from collections import Counter
@@ -266,6 +268,18 @@ def test_archives_round_trip(spark, folder):
     ])
 
 
+def test_archive_files_are_cut_by_bytes(spark, tmp_path):
+    limit, folder = 20_000, str(tmp_path / "archives")
+    texts = {i: f"é{i} " * (5000 if i == 7 else 20 * (i % 9)) for i in range(200)}
+    pages = spark.createDataFrame([(i, "u", t) for i, t in texts.items()], "page_id long, url string, html string")
+    web_archives.write_archives(spark, pages.coalesce(2), folder, min_bytes=1 << 20, file_bytes=limit)
+    files = [gzip.decompress(p.read_bytes()) for p in (tmp_path / "archives").glob("*.gz")]
+    records = [len(list(web_archives.parse_records(io.BytesIO(f)))) for f in files]
+    assert sum(records) == 200 and max(records) > 10
+    assert [n for n, f in zip(records, files) if len(f) > limit] == [1]
+    assert {r.page_id: r.html for r in web_archives.read_archives(spark, folder).collect()} == texts
+
+
 def test_language_model_on_held_out_texts():
     rng = random.Random(1)
     parts = {"xx": ["ka", "lo", "mi", "tu"], "yy": ["sch", "ung", "ein", "der"]}
