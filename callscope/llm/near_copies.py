@@ -1,11 +1,13 @@
 """Near-duplicate documents by SimHash fingerprints and multi-index hashing.
 
 A fingerprint has 64 bits; two documents are linked when theirs differ in few bits. Exact copies
-share a fingerprint, so the search runs over distinct fingerprints. These are cut into three
-segments. If two differ in at most four bits, then the first or the second segment differs in at
-most one bit, or the third is equal: otherwise they would differ in five. So each fingerprint
-looks up the one-bit neighbourhood of its first two segments and its third segment itself in a
-table of segment values, and full distances are checked on what it meets.
+share a fingerprint, so the search runs over distinct fingerprints. These are cut into two segments
+of 32 bits, wide enough that billions of fingerprints spread thinly over the segment values. If two
+differ in at most four bits, then the first segment differs in at most two, or the second in at most
+one: otherwise they would differ in five. Each fingerprint looks up the one-bit neighbourhoods of
+both segments in a table of segment values. In the first segment the table lists one-bit
+neighbourhoods too, so that two differing bits meet halfway. Full distances are checked on what a
+fingerprint meets.
 
 Segment values that very many fingerprints share (large groups of near copies) would meet in
 quadratically many pairs. For fingerprints that look up such a value, the whole fingerprint's
@@ -28,8 +30,8 @@ from callscope.sources.tables import materialize, read_table
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
-#: First bit and width of each segment.
-SEGMENTS = ((0, 22), (22, 21), (43, 21))
+#: Bits of each of the two segments.
+SEGMENT_BITS = 32
 #: Segment values held by more distinct fingerprints are searched by whole neighbourhoods.
 CROWD = 1000
 
@@ -56,32 +58,16 @@ def fingerprints(docs: DataFrame, columns: str = "doc_id long") -> DataFrame:
     return map_batches(docs.select(*names, "text"), f"{columns}, print long", convert)
 
 
-def _segment(value: Column, k: int) -> Column:
-    first, width = SEGMENTS[k]
-    return F.shiftrightunsigned(value, first).bitwiseAND(F.lit((1 << width) - 1).cast("long"))
-
-
-def _flips(value: Column, width: int) -> Column:
-    """``value`` itself and with each single bit flipped."""
-    masks = F.array(*(F.lit(m).cast("long") for m in (0, *(1 << b for b in range(width)))))
-    return F.transform(masks, lambda m: value.bitwiseXOR(m))
-
-
-def _table(prints: DataFrame) -> DataFrame:
-    """``(seg, value, print)``: the segment table of the fingerprints."""
-    entries = F.array(*(
-        F.struct(F.lit(k).alias("seg"), _segment(F.col("print"), k).alias("value")) for k in range(3)
-    ))
-    return prints.select("print", F.inline(entries))
-
-
-def _lookups(prints: DataFrame) -> DataFrame:
-    """``(seg, value, print)``: the segment values that a fingerprint looks up."""
-    balls = []
-    for k, (_, width) in enumerate(SEGMENTS):
-        values = _flips(_segment(F.col("print"), k), 0 if k == 2 else width)
-        balls.append(F.transform(values, lambda v, k=k: F.struct(F.lit(k).alias("seg"), v.alias("value"))))
-    return prints.select("print", F.inline(F.concat(*balls)))
+def _entries(prints: DataFrame, flipped: tuple[bool, bool]) -> DataFrame:
+    """``(seg, value, print)``: both segments of each fingerprint, where ``flipped`` also with any one bit changed."""
+    entries = []
+    for seg, flips in enumerate(flipped):
+        own = F.shiftrightunsigned("print", seg * SEGMENT_BITS).bitwiseAND(F.lit((1 << SEGMENT_BITS) - 1))
+        masks = [0, *(1 << b for b in range(SEGMENT_BITS if flips else 0))]
+        entries += [
+            F.struct(F.lit(seg).alias("seg"), own.bitwiseXOR(F.lit(m).cast("long")).alias("value")) for m in masks
+        ]
+    return prints.select("print", F.inline(F.array(*entries)))
 
 
 def _common_neighbours(prints: DataFrame) -> DataFrame:
@@ -107,16 +93,16 @@ def near_links(spark: SparkSession, prints: DataFrame, folder: str) -> DataFrame
     Pairs are listed fully outside crowded segment values; inside them enough links are listed
     to connect the same fingerprints.
     """
-    table = _table(prints)
+    table = _entries(prints, (True, False))
     crowded = table.groupBy("seg", "value").agg(F.count("*").alias("n")).filter(F.col("n") > CROWD)
     crowded = materialize(spark, crowded.select("seg", "value"), f"{folder}/crowded")
-    lookups = _lookups(prints)
+    lookups = _entries(prints, (True, True))
     distance = F.bit_count(F.col("t.print").bitwiseXOR(F.col("l.print")))
     sparse = (
         lookups.join(crowded, ["seg", "value"], "left_anti").alias("l")
         .join(table.alias("t"), (F.col("l.seg") == F.col("t.seg")) & (F.col("l.value") == F.col("t.value"))
-              & (F.col("l.print") != F.col("t.print")) & (distance <= MAX_DISTANCE))
-        .select(F.least("l.print", "t.print").alias("a"), F.greatest("l.print", "t.print").alias("b"))
+              & (F.col("l.print") < F.col("t.print")) & (distance <= MAX_DISTANCE))
+        .select(F.col("l.print").alias("a"), F.col("t.print").alias("b")).distinct()
     )
     in_crowds = lookups.join(crowded, ["seg", "value"], "left_semi").select("print").distinct()
     return sparse.union(_common_neighbours(in_crowds))

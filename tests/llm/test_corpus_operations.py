@@ -120,6 +120,23 @@ def test_near_copy_groups(spark, folder, monkeypatch, crowd):
     assert len(kept) == len(set(group.values())) == len({group[near_copies.fingerprint(r.text)] for r in kept})
 
 
+def test_links_wherever_the_bits_differ(spark, tmp_path):
+    """Up to four differing bits are found however they spread over the halves, five never."""
+    rng = random.Random(12)
+    signed = lambda x: x - (1 << 64) if x >> 63 else x
+    want, prints = set(), set()
+    for low, high in [(a, b) for a in range(6) for b in range(6) if 0 < a + b < 6] * 5:
+        one = rng.getrandbits(64)
+        two = one ^ sum(1 << b for b in rng.sample(range(32), low) + rng.sample(range(32, 64), high))
+        pair = sorted((signed(one), signed(two)))
+        prints.update(pair)
+        if low + high <= 4:
+            want.add(tuple(pair))
+    frame = spark.createDataFrame([(p,) for p in prints], "print long")
+    found = near_copies.near_links(spark, frame, str(tmp_path)).collect()
+    assert Counter(map(tuple, found)) == Counter(want)
+
+
 def test_certain_secrets_and_linked_ones(spark):
     token = "q9Zr4TmX81LwVb6KsPf3"
     rows = [
