@@ -3,28 +3,29 @@
 A fingerprint has 64 bits; two documents are linked when theirs differ in few bits. Exact copies
 share a fingerprint, so the search runs over distinct fingerprints. These are cut into two segments
 of 32 bits, wide enough that billions of fingerprints spread thinly over the segment values. If two
-differ in at most four bits, then the first segment differs in at most two, or the second in at most
-one: otherwise they would differ in five. Each fingerprint looks up the one-bit neighbourhoods of
-both segments in a table of segment values. In the first segment the table lists one-bit
-neighbourhoods too, so that two differing bits meet halfway. Full distances are checked on what a
-fingerprint meets.
-
-Segment values that very many fingerprints share (large groups of near copies) would meet in
-quadratically many pairs. For fingerprints that look up such a value, the whole fingerprint's
-two-bit neighbourhood is listed instead: two fingerprints differ in at most four bits exactly if
-these neighbourhoods meet, and a common neighbour links all that list it at once.
+differ in at most four bits, then one of the segments differs in at most two. Each fingerprint is
+listed under both of its segments and under their one-bit neighbourhoods, so that two differing bits
+meet halfway. Full distances are checked among the fingerprints listed under the same value, and
+each connected set of them leaves a link per member rather than one per pair.
+
+Comparing all fingerprints under a value that very many share (large groups of near copies) would
+take quadratically long. For these, the whole fingerprint's two-bit neighbourhood is listed instead:
+two fingerprints differ in at most four bits exactly if these neighbourhoods meet, and a common
+neighbour links all that list it at once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.context import new_run_dir
-from callscope.llm.text import map_batches, shingle_hashes, utf8
+from callscope.llm.text import arrow_schema, map_batches, shingle_hashes, utf8
 from callscope.operators.components import connected_components
 from callscope.sources.tables import materialize, read_table
 
@@ -32,7 +33,7 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 #: Bits of each of the two segments.
 SEGMENT_BITS = 32
-#: Segment values held by more distinct fingerprints are searched by whole neighbourhoods.
+#: Segment values that list more distinct fingerprints are searched by whole neighbourhoods.
 CROWD = 1000
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -58,16 +59,66 @@ def fingerprints(docs: DataFrame, columns: str = "doc_id long") -> DataFrame:
     return map_batches(docs.select(*names, "text"), f"{columns}, print long", convert)
 
 
-def _entries(prints: DataFrame, flipped: tuple[bool, bool]) -> DataFrame:
-    """``(seg, value, print)``: both segments of each fingerprint, where ``flipped`` also with any one bit changed."""
-    entries = []
-    for seg, flips in enumerate(flipped):
-        own = F.shiftrightunsigned("print", seg * SEGMENT_BITS).bitwiseAND(F.lit((1 << SEGMENT_BITS) - 1))
-        masks = [0, *(1 << b for b in range(SEGMENT_BITS if flips else 0))]
-        entries += [
-            F.struct(F.lit(seg).alias("seg"), own.bitwiseXOR(F.lit(m).cast("long")).alias("value")) for m in masks
-        ]
-    return prints.select("print", F.inline(F.array(*entries)))
+def _entries(prints: DataFrame) -> DataFrame:
+    """``(value, print)``: each fingerprint under both segments and those with any one bit changed.
+
+    Values of the second segment are negative, so they never meet those of the first.
+    """
+    low = F.col("print").bitwiseAND(F.lit((1 << SEGMENT_BITS) - 1))
+    high = F.bitwise_not(F.shiftrightunsigned("print", SEGMENT_BITS))
+    masks = [0, *(1 << b for b in range(SEGMENT_BITS))]
+    values = [own.bitwiseXOR(F.lit(m).cast("long")) for own in (low, high) for m in masks]
+    return prints.select(F.explode(F.array(*values)).alias("value"), "print")
+
+
+def _star_links(prints: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Links of the smallest member of each connected set of ``prints`` to its other members."""
+    left = np.sort(prints)
+    while len(left) > 1:
+        first, left = left[0], left[1:]
+        edge = np.array([first])
+        while len(edge) and len(left):
+            near = (np.bitwise_count((left[:, None] ^ edge).view(np.uint64)) <= MAX_DISTANCE).any(axis=1)
+            edge, left = left[near], left[~near]
+            yield np.full(len(edge), first), edge
+
+
+def _value_links(values: np.ndarray, prints: np.ndarray, crowd: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links ``(a, b)`` among the ``prints`` of each of the sorted ``values``; ``a = b`` marks those in a crowd."""
+    starts = np.flatnonzero(np.diff(values, prepend=~values[:1]))
+    sizes = np.diff(starts, append=len(values))
+    pairs = starts[(sizes == 2) & (crowd > 1)]
+    one, two = prints[pairs], prints[pairs + 1]
+    near = np.bitwise_count((one ^ two).view(np.uint64)) <= MAX_DISTANCE
+    links = [(np.minimum(one, two)[near], np.maximum(one, two)[near])]
+    for start, size in zip(starts[sizes > min(crowd, 2)], sizes[sizes > min(crowd, 2)]):
+        members = prints[start : start + size]
+        links += [(members, members)] if size > crowd else _star_links(members)
+    return tuple(map(np.concatenate, zip(*links)))
+
+
+def _links_of(crowd: int, schema: pa.Schema) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Finds the links in batches of ``(value, print)`` in the order of ``value``."""
+
+    def table(links):
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in links], schema=schema)
+
+    def run(batches):
+        values = prints = np.empty(0, np.int64)
+        for batch in filter(len, batches):
+            values = np.concatenate([values, batch.column("value").to_numpy()])
+            prints = np.concatenate([prints, batch.column("print").to_numpy()])
+            # The last value may go on in the next batch. Of a crowd, enough members wait to show that it is one.
+            last = np.searchsorted(values, values[-1])
+            if last:
+                yield table(_value_links(values[:last], prints[:last], crowd))
+            rest = prints[last:][crowd + 1 :]
+            yield table((rest, rest))
+            values, prints = values[last:][: crowd + 1], prints[last:][: crowd + 1]
+        if len(values):
+            yield table(_value_links(values, prints, crowd))
+
+    return run
 
 
 def _common_neighbours(prints: DataFrame) -> DataFrame:
@@ -90,22 +141,15 @@ def _common_neighbours(prints: DataFrame) -> DataFrame:
 def near_links(spark: SparkSession, prints: DataFrame, folder: str) -> DataFrame:
     """``(a, b)``: links that connect all distinct fingerprints within ``MAX_DISTANCE`` bits.
 
-    Pairs are listed fully outside crowded segment values; inside them enough links are listed
-    to connect the same fingerprints.
+    Their number grows with that of the fingerprints: a group of near copies has links enough to
+    connect it, not one for every pair.
     """
-    table = _entries(prints, (True, False))
-    crowded = table.groupBy("seg", "value").agg(F.count("*").alias("n")).filter(F.col("n") > CROWD)
-    crowded = materialize(spark, crowded.select("seg", "value"), f"{folder}/crowded")
-    lookups = _entries(prints, (True, True))
-    distance = F.bit_count(F.col("t.print").bitwiseXOR(F.col("l.print")))
-    sparse = (
-        lookups.join(crowded, ["seg", "value"], "left_anti").alias("l")
-        .join(table.alias("t"), (F.col("l.seg") == F.col("t.seg")) & (F.col("l.value") == F.col("t.value"))
-              & (F.col("l.print") < F.col("t.print")) & (distance <= MAX_DISTANCE))
-        .select(F.col("l.print").alias("a"), F.col("t.print").alias("b")).distinct()
-    )
-    in_crowds = lookups.join(crowded, ["seg", "value"], "left_semi").select("print").distinct()
-    return sparse.union(_common_neighbours(in_crowds))
+    schema = "a long, b long"
+    listed = _entries(prints).repartition("value").sortWithinPartitions("value")
+    found = listed.mapInArrow(_links_of(CROWD, arrow_schema(schema)), schema).distinct()
+    found = materialize(spark, found, f"{folder}/links")
+    in_crowds = found.filter("a = b").select(F.col("a").alias("print"))
+    return found.filter("a < b").union(_common_neighbours(in_crowds))
 
 
 def near_groups(spark: SparkSession, printed: DataFrame) -> DataFrame:

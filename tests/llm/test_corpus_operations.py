@@ -22,6 +22,7 @@ from tokenizers import Tokenizer
 from callscope.llm import (
     byte_pairs, credentials, language_id, mixing, near_copies, quality_rules, sketches, token_files, web_archives,
 )
+from callscope.operators.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -336,3 +337,13 @@ def test_token_ids_of_odd_characters(text):
     definition = token_files.read_tokenizer()
     want = Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
     assert token_files.WordEncoder(definition).encode(text.encode()).tolist() == want
+
+
+def test_links_of_a_large_group_grow_with_its_members(spark, tmp_path):
+    """Fingerprints around a common one are all connected, by at most one link per listed value instead of all pairs."""
+    center = 0x1234_5678_9ABC_DEF0
+    prints = [center ^ (1 << a) ^ (1 << b) for a in range(64) for b in range(a)][::2]
+    frame = spark.createDataFrame([(p - (1 << 64) if p >> 63 else p,) for p in prints], "print long")
+    links = near_copies.near_links(spark, frame, str(tmp_path))
+    assert len({r.component for r in connected_components(spark, links, "a", "b").collect()}) == 1
+    assert links.count() <= 2 * 33 * len(prints)
