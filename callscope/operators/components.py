@@ -18,9 +18,10 @@ def connected_components(spark: SparkSession, edges: DataFrame, a: str, b: str)
     Each round first points all larger neighbours of a node at its smallest neighbour, then
     all smaller ones. Paths shorten by a constant factor per round, so a chain of n nodes
     takes about log(n) rounds. Neighbour minima are aggregated before they are shuffled and
-    joined back, so a node with very many edges is never gathered into one task. Every round
-    is a table in the shared checkpoint folder. Edges
-    with a null end and edges from a node to itself are ignored.
+    joined back, so a node with very many edges is never gathered into one task. They are joined
+    by sorting, since a broadcast in every round would pile up in the driver's memory. Every round
+    is a table in the shared checkpoint folder. Edges with a null end and edges from a node to
+    itself are ignored.
     """
     folder = new_run_dir(spark, "components")
     links = (
@@ -33,12 +34,12 @@ def connected_components(spark: SparkSession, edges: DataFrame, a: str, b: str)
     while True:
         both = links.union(links.select("other", "node"))
         up = (
-            both.join(_smallest_neighbour(both), "node").filter("other > node")
+            both.join(_smallest_neighbour(both).hint("merge"), "node").filter("other > node")
             .select(F.col("other").alias("node"), F.least("node", "low").alias("other")).distinct()
         )
         low = _smallest_neighbour(up)
         down = (
-            up.join(low, "node").filter("other > low").select(F.col("other").alias("node"), F.col("low").alias("other"))
+            up.join(low.hint("merge"), "node").filter("other > low").select(F.col("other").alias("node"), F.col("low").alias("other"))
             .union(low).distinct()
         )
         rounds += 1
