@@ -31,6 +31,16 @@ def test_series_summary_is_a_hash_aggregate_after_one_series_shuffle(spark):
     assert plan.count("Exchange hashpartitioning(meeting_uuid") == 1
 
 
+def test_single_readings_are_never_shuffled(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = _plan(MeetingData(spark, data_dir("sf0.001"), "plan-check").valid_samples())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "metric_key" in line]
+
+
 def test_page_bodies_are_shuffled_once_and_never_a_key(spark):
     names = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")
     before = [spark.conf.get(name) for name in names]
