@@ -179,10 +179,7 @@ def metric_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000)
     a metric with billions of readings never gathers them in one task.
     """
     d = MeetingData(spark, data_dir, "metric_quantiles")
-    key = F.col("metric_key")
-    values = d.valid_samples().filter(
-        Q.is_parsed_key(key) & R.rule_index(key, R.SERIES_RULES).isNotNull()
-    )
+    values = d.valid_samples(R.is_default_scored_key)
     parts = R.reading_parts(F.col("raw"))
     values = values.filter(parts["valid"]).select(
         "metric_key", R.reading_value(parts["number"]).alias("value")
