@@ -31,6 +31,11 @@ def test_series_summary_is_a_hash_aggregate_after_one_series_shuffle(spark):
     assert plan.count("Exchange hashpartitioning(meeting_uuid") == 1
 
 
+def test_series_summary_is_stored_with_slots(spark):
+    plan = _plan(MeetingData(spark, data_dir("sf0.001"), "plan-check").series_summary)
+    assert "Join" not in plan and "Exchange" not in plan
+
+
 def test_single_readings_are_never_shuffled(spark):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     try:
