@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from callscope.operators import quality as Q
-from callscope.plans import report
+from callscope.plans import quality, report
 from callscope.plans.workspace import MeetingData
 from callscope.sources import pages as P
 from callscope.sources import tables as T
@@ -36,6 +36,11 @@ def test_series_summary_is_stored_with_slots(spark):
     assert "Join" not in plan and "Exchange" not in plan
 
 
+def test_processor_keys_are_left_out_before_readings_become_rows(spark):
+    plan = _plan(quality.qos_without_cpu(spark, data_dir("sf0.001")))
+    assert "cpu_usage_system_max_cpu_usage" not in plan
+
+
 def test_single_readings_are_never_shuffled(spark):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     try:
