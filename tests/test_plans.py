@@ -5,6 +5,7 @@ from __future__ import annotations
 from callscope.operators import quality as Q
 from callscope.plans import quality, report
 from callscope.plans.workspace import MeetingData
+from callscope.sources import archive as A
 from callscope.sources import pages as P
 from callscope.sources import tables as T
 from helpers import data_dir
@@ -41,6 +42,14 @@ def test_processor_keys_are_left_out_before_readings_become_rows(spark):
     assert "cpu_usage_system_max_cpu_usage" not in plan
 
 
+def test_archived_readings_are_grouped_by_one_shuffle(spark):
+    series = spark.createDataFrame(
+        [("2024-01-01", "a", 1, 0, "audio_input_bitrate", ["62 kbps"])],
+        "run_date string, meeting_uuid string, meeting_id long, slot int, metric_key string, readings array<string>",
+    )
+    assert _plan(A.archive_records(series)).count("Exchange hashpartitioning") == 1
+
+
 def test_single_readings_are_never_shuffled(spark):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     try:
