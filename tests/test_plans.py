@@ -37,6 +37,27 @@ def test_series_summary_is_stored_with_slots(spark):
     assert "Join" not in plan and "Exchange" not in plan
 
 
+def test_readings_of_a_minute_are_shuffled_as_one_text(spark):
+    minutes = Q.distinct_minutes(T.qos_minutes(spark, data_dir("sf0.001")), ["meeting_id", "minute_no"])
+    assert Q.group_columns(minutes) == []
+
+
+def test_packed_readings_keep_blank_missing_and_non_ascii_ones_apart(spark):
+    # Readings made up for this test.
+    rows = [("a", 1, 0, 7, 0, ("62 kbps", None, "")), ("a", 1, 0, 7, 1, (None, "é", "3%")), ("b", 1, 0, 7, 0, None)]
+    minutes = spark.createDataFrame(
+        rows * 2,
+        "meeting_uuid string, page_no int, page_pos int, meeting_id long, minute_no int, "
+        "audio struct<input_x: string, input_y: string, input_z: string>",
+    )
+    slots = minutes.select(*Q.SERIES).distinct().selectExpr("*", "0 AS slot")
+    taken = Q.take_readings(minutes, slots, ["meeting_uuid", "minute_no"])
+    assert sorted(map(tuple, taken.select("meeting_uuid", "minute_no", "metric_key", "raw").collect())) == [
+        ("a", 0, "audio_input_x", "62 kbps"), ("a", 0, "audio_input_z", ""),
+        ("a", 1, "audio_input_y", "é"), ("a", 1, "audio_input_z", "3%"),
+    ]
+
+
 def test_processor_keys_are_left_out_before_readings_become_rows(spark):
     plan = _plan(quality.qos_without_cpu(spark, data_dir("sf0.001")))
     assert "cpu_usage_system_max_cpu_usage" not in plan
