@@ -113,7 +113,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _input_series_with_signins(d: MeetingData, extra: list[str]) -> DataFrame:
     key = F.col("metric_key")
-    series = d.stats.filter(
+    series = d.scores.filter(
         (F.col("n") > 0) & key.contains("input") & (key.contains("audio") | key.contains("video"))
     )
     signins = d.signins.select("meeting_uuid", "slot", *extra)

@@ -49,7 +49,7 @@ def disconnections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _occurrence_counts(d: MeetingData) -> DataFrame:
-    counts = FT.media_counts(d.stats).withColumnRenamed("meeting_uuid", "uuid")
+    counts = FT.media_counts(d.scores).withColumnRenamed("meeting_uuid", "uuid")
     return d.listings.select("uuid").join(counts, "uuid", "left").select(
         "uuid",
         F.coalesce(F.col("audio_poor"), F.lit(0)).cast("long").alias("audio_poor"),
@@ -83,7 +83,7 @@ def severe_media_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _side_flag(spark: SparkSession, data_dir: str, name: str, flag: str) -> DataFrame:
     d = MeetingData(spark, data_dir, name)
-    sides = FT.side_flags(d.stats, d.signins).withColumnRenamed("meeting_uuid", "uuid")
+    sides = FT.side_flags(d.scores, d.signins).withColumnRenamed("meeting_uuid", "uuid")
     return d.listings.select("uuid").join(sides.select("uuid", flag), "uuid", "left").select(
         "uuid", flag_text(F.col(flag)).alias(name)
     )

@@ -58,6 +58,11 @@ def test_packed_readings_keep_blank_missing_and_non_ascii_ones_apart(spark):
     ]
 
 
+def test_report_stores_no_statistics_of_single_series(spark):
+    d = MeetingData(spark, data_dir("sf0.001"), "plan-check")
+    assert d.report.columns and not T.path_exists(spark, d.path("qos_stats"))
+
+
 def test_processor_keys_are_left_out_before_readings_become_rows(spark):
     plan = _plan(quality.qos_without_cpu(spark, data_dir("sf0.001")))
     assert "cpu_usage_system_max_cpu_usage" not in plan
